@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from regiocusto import tables
 from regiocusto.operators import fuel
+from regiocusto.plans import sqlbits
 from regiocusto.sources import grids
 
 
@@ -151,14 +152,8 @@ def survey_output_readback(spark: SparkSession, data_dir: str, out_dir: str | No
 # DuckDB statements stating what the survey jobs return, over the raw tables
 # registered as views under their own names.  Tests compare the jobs with them.
 
-# Unicode whitespace as Java's and Python's Unicode '\s' define it.
-_WS = r"[\s\p{Z}\x{85}\x{0B}]"
-
-
-def _price_sql(col: str) -> str:
-    t = f"replace(regexp_replace({col}, '({_WS}|R|\\$)', '', 'g'), ',', '.')"
-    return (f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
-            f"THEN CAST({t} AS DOUBLE) END")
+_WS = sqlbits.WS
+_price_sql = sqlbits.price
 
 
 def _clean_sql(x: str) -> str:
