@@ -13,6 +13,8 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
+        if abs(v) < 1e-9:
+            return 0.0
         return float(f"{v:.9g}")
     if isinstance(v, bool):
         return v
