@@ -123,14 +123,14 @@ def header_names(grid: DataFrame) -> DataFrame:
                     clean_header(F.col("original")).alias("limpo"))
 
 
-def survey_table(grid: DataFrame, kind: str) -> DataFrame:
+def survey_table(grid: DataFrame, kind: str, carry: tuple = ()) -> DataFrame:
     """Typed survey table of one kind ('resumo' or 'revendas').
 
     One output row per data row: rows after the header row that are not all
     null, cells placed under the column their cleaned header names.  Listed
     columns a file lacks are null; other columns are dropped.  Files without a
     date pair in the base name are skipped.  Provenance columns come from the
-    file name.
+    file name.  ``carry`` names extra grid columns passed through to the output.
     """
     markers, columns = SURVEY_KINDS[kind]
     rows = files_of_kind(grid, kind)
@@ -142,7 +142,7 @@ def survey_table(grid: DataFrame, kind: str) -> DataFrame:
     positions = headers.select(
         "file", "header_row_idx", "p",
         *[(F.array_position("names", c).cast("int") - 1).alias(f"pos_{c}") for c in columns])
-    data = rows.select("file", "row_idx", "cells").where(F.exists("cells", lambda x: x.isNotNull()))
+    data = rows.select("file", "row_idx", "cells", *carry).where(F.exists("cells", lambda x: x.isNotNull()))
     joined = data.join(positions, "file").where(F.col("row_idx") > F.col("header_row_idx"))
     return joined.select(
         *[F.get("cells", F.col(f"pos_{c}")).alias(c) for c in columns],
@@ -154,6 +154,7 @@ def survey_table(grid: DataFrame, kind: str) -> DataFrame:
         F.col("p.periodo_string").alias("periodo_string"),
         F.lit(kind).alias("tipo_dados"),
         base_name(F.col("file")).alias("arquivo_origem"),
+        *carry,
     )
 
 
