@@ -199,3 +199,9 @@ SELECT run_id, count(*) AS total_periodos, count(*) FILTER (WHERE st = 'sucesso'
        strftime(min(ts), '%Y-%m-%dT%H:%M:%S') AS inicio_coleta, strftime(max(ts), '%Y-%m-%dT%H:%M:%S') AS fim_coleta
 FROM a GROUP BY run_id
 """
+
+
+def read_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode every landed workbook into cell-grid rows; unreadable files give an error row."""
+    from regiocusto.sources import workbooks
+    return workbooks.read_sheets(_payloads(spark, data_dir))

@@ -309,3 +309,53 @@ CLEAN_COLUMN_NAMES_SQL = f"""
 SELECT file, CAST(i - 1 AS INTEGER) AS posicao, header[i] AS original, {_clean_sql('header[i]')} AS limpo
 FROM ({HEADER_ROWS_SQL}) h, range(1, len(h.header) + 1) r(i)
 """
+
+
+def detect_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roles of every distinct cleaned survey column name, by keyword."""
+    return grids.column_roles(_grid(spark, data_dir))
+
+
+def file_structure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Structure of every survey workbook as read with row 0 as header."""
+    return grids.file_structure(_grid(spark, data_dir))
+
+
+def _roles_sql() -> str:
+    def any_of(words):
+        return " OR ".join(f"contains(lower(nome), '{w}')" for w in words)
+    roles = ", ".join(f"({any_of(w)}) AS {r}" for r, w in grids.ROLE_KEYWORDS.items())
+    return f"""
+WITH n AS (SELECT file, limpo AS nome FROM ({CLEAN_COLUMN_NAMES_SQL}) WHERE limpo <> '')
+SELECT nome, {roles}, count(DISTINCT file) AS arquivos FROM n GROUP BY nome
+"""
+
+
+DETECT_COLUMN_ROLES_SQL = _roles_sql()
+
+
+def _structure_sql() -> str:
+    geo = " OR ".join(f"contains(lower(x), '{w}')" for w in grids.STRUCTURE_GEO)
+    price = " OR ".join(f"contains(lower(x), '{w}')" for w in grids.STRUCTURE_PRICE)
+    return f"""
+WITH s AS (SELECT file, CAST(max(len(cells)) AS INTEGER) AS colunas, count(*) FILTER (WHERE row_idx > 0) AS linhas
+           FROM survey_cells GROUP BY file),
+h AS (SELECT file, cells AS header FROM survey_cells WHERE row_idx = 0),
+f AS (SELECT file, list(cells ORDER BY row_idx) AS primeiras FROM (
+        SELECT *, row_number() OVER (PARTITION BY file ORDER BY row_idx) AS k FROM survey_cells WHERE row_idx > 0)
+      WHERE k <= 3 GROUP BY file),
+p AS (SELECT s.file, j FROM s, range(0, s.colunas) t(j)),
+nn AS (SELECT p.file, p.j, count(c.cells[p.j + 1]) AS n FROM p LEFT JOIN survey_cells c ON c.file = p.file AND c.row_idx > 0
+       GROUP BY p.file, p.j),
+agg AS (SELECT nn.file, list(coalesce(h.header[nn.j + 1], 'Unnamed: ' || CAST(nn.j AS VARCHAR)) ORDER BY nn.j) AS nomes,
+               list(s.linhas - nn.n ORDER BY nn.j) AS nulos
+        FROM nn JOIN s ON s.file = nn.file LEFT JOIN h ON h.file = nn.file GROUP BY nn.file)
+SELECT s.file, s.linhas, s.colunas, coalesce(agg.nomes, []) AS nomes, CAST(coalesce(agg.nulos, []) AS BIGINT[]) AS nulos,
+       coalesce(f.primeiras, []) AS primeiras,
+       list_filter(coalesce(agg.nomes, []), lambda x: {geo}) AS geograficas,
+       list_filter(coalesce(agg.nomes, []), lambda x: {price}) AS precos
+FROM s LEFT JOIN agg ON agg.file = s.file LEFT JOIN f ON f.file = s.file
+"""
+
+
+FILE_STRUCTURE_SQL = _structure_sql()

@@ -12,7 +12,7 @@ to a skew-split sort-merge join when it is large.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regiocusto.functions.periods import period_from_name
@@ -172,3 +172,66 @@ def summary_survey(grid: DataFrame) -> DataFrame:
 
 def station_survey(grid: DataFrame) -> DataFrame:
     return survey_table(grid, "revendas")
+
+
+# Keywords that tag a cleaned, lower-cased column name (accent-sensitive).
+ROLE_KEYWORDS = {
+    "geografica": ("estado", "uf", "município", "regiao", "cidade"),
+    "preco": ("preço", "preco", "valor", "media"),
+    "combustivel": ("gasolina", "etanol", "diesel", "gnv"),
+}
+
+# Keywords of a plain reader's structure report.
+STRUCTURE_GEO = ("estado", "uf", "município", "regiao")
+STRUCTURE_PRICE = ("preço", "preco", "valor")
+
+
+def _contains_any(c: Column, words) -> Column:
+    out = None
+    for w in words:
+        hit = c.contains(w)
+        out = hit if out is None else (out | hit)
+    return out
+
+
+def column_roles(grid: DataFrame) -> DataFrame:
+    """Each distinct non-empty cleaned header name with its roles and the number of files using it."""
+    names = header_names(grid).where(F.col("limpo") != "")
+    per = names.groupBy(F.col("limpo").alias("nome")).agg(F.count_distinct("file").alias("arquivos"))
+    low = F.lower(F.col("nome"))
+    return per.select("nome", *[_contains_any(low, words).alias(role) for role, words in ROLE_KEYWORDS.items()],
+                      "arquivos")
+
+
+def file_structure(grid: DataFrame, first_rows: int = 3) -> DataFrame:
+    """Per file as a plain reader sees it with row 0 as header.
+
+    Shape, column names (null or missing header cells named 'Unnamed: j'),
+    nulls per column among the data rows, the first data rows and the
+    geographic and price columns.  Per-position counts come from one
+    ``posexplode`` aggregation; the first rows from a per-file
+    ``row_number`` limit, which Spark applies before the shuffle.
+    """
+    shape = grid.groupBy("file").agg(
+        F.max(F.size("cells")).cast("int").alias("colunas"),
+        F.count_if(F.col("row_idx") > 0).alias("linhas"),
+        F.min_by("cells", F.when(F.col("row_idx") == 0, F.lit(0))).alias("header"))
+    filled = (grid.where(F.col("row_idx") > 0).select("file", F.posexplode("cells").alias("pos", "c"))
+              .where(F.col("c").isNotNull()).groupBy("file", "pos").agg(F.count(F.lit(1)).alias("n"))
+              .groupBy("file").agg(F.map_from_entries(F.collect_list(F.struct("pos", "n"))).alias("filled")))
+    w = Window.partitionBy("file").orderBy("row_idx")
+    firsts = (grid.where(F.col("row_idx") > 0).withColumn("_k", F.row_number().over(w))
+              .where(F.col("_k") <= first_rows)
+              .groupBy("file").agg(F.array_sort(F.collect_list(F.struct("row_idx", "cells"))).alias("_f")))
+    df = shape.join(filled, "file", "left").join(firsts, "file", "left")
+    positions = F.sequence(F.lit(0), F.col("colunas") - 1)
+    nomes = F.transform(positions, lambda j: F.coalesce(F.get(F.col("header"), j),
+                                                        F.concat(F.lit("Unnamed: "), j.cast("string"))))
+    nulos = F.transform(positions, lambda j: F.col("linhas") - F.coalesce(F.element_at(F.col("filled"), j), F.lit(0)))
+    df = df.withColumn("nomes", F.when(F.col("colunas") > 0, nomes).otherwise(F.array().cast("array<string>")))
+    df = df.withColumn("nulos", F.when(F.col("colunas") > 0, nulos).otherwise(F.array().cast("array<bigint>")))
+    return df.select(
+        "file", "linhas", "colunas", "nomes", F.col("nulos").cast("array<bigint>").alias("nulos"),
+        F.coalesce(F.transform("_f", lambda s: s["cells"]), F.array().cast("array<array<string>>")).alias("primeiras"),
+        F.filter("nomes", lambda x: _contains_any(F.lower(x), STRUCTURE_GEO)).alias("geograficas"),
+        F.filter("nomes", lambda x: _contains_any(F.lower(x), STRUCTURE_PRICE)).alias("precos"))

@@ -18,6 +18,8 @@ CASES = [
     (fuel.fuel_family, fuel.FUEL_FAMILY_SQL),
     (fuel.promote_header, fuel.PROMOTE_HEADER_SQL),
     (fuel.clean_column_names, fuel.CLEAN_COLUMN_NAMES_SQL),
+    (fuel.detect_column_roles, fuel.DETECT_COLUMN_ROLES_SQL),
+    (fuel.file_structure, fuel.FILE_STRUCTURE_SQL),
 ]
 
 
