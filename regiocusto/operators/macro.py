@@ -96,32 +96,38 @@ def ar2_forecast(index: DataFrame, keys=("combustivel", "estado"), min_points: i
     """Second-order autoregression per series and a one-month-ahead forecast.
 
     y_t = a + b1 y_(t-1) + b2 y_(t-2) by least squares over months where all
-    three values exist.  The fit uses centred sums (two passes: means, then
-    co-moments) and Cramer's rule on the 2x2 system; series with fewer than
-    ``min_points`` months or a singular system are left out.
+    three values exist.  Lagged values come from windows partitioned by
+    series over the monthly index (one row per series and month), checked
+    against the calendar so a gap never pairs non-adjacent months.  The fit
+    uses centred co-moments and Cramer's rule on the 2x2 system; series
+    with fewer than ``min_points`` months or a singular system are left out.
     """
     keys = list(keys)
     y = index.select(*keys, month_index("ano", "mes").alias("m"), F.col("preco_medio").alias("y"))
-    lag1 = y.select(*keys, (F.col("m") + 1).alias("m"), F.col("y").alias("y1"))
-    lag2 = y.select(*keys, (F.col("m") + 2).alias("m"), F.col("y").alias("y2"))
-    pts = y.join(lag1, [*keys, "m"]).join(lag2, [*keys, "m"])
-    means = pts.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.avg("y").alias("my"),
-                                   F.avg("y1").alias("m1"), F.avg("y2").alias("m2"))
-    c = pts.join(means, keys)
+    w = Window.partitionBy(*keys).orderBy("m")
+    m1, m2 = F.lag("m", 1).over(w), F.lag("m", 2).over(w)
+    v1, v2 = F.lag("y", 1).over(w), F.lag("y", 2).over(w)
+    lagged = y.select(
+        *keys, "m", "y",
+        F.when(m1 == F.col("m") - 1, v1).alias("y1"),
+        F.when(m1 == F.col("m") - 2, v1).when(m2 == F.col("m") - 2, v2).alias("y2"),
+        F.max("m").over(Window.partitionBy(*keys)).alias("last"))
+    pts = lagged.where(F.col("y1").isNotNull() & F.col("y2").isNotNull())
+    s = Window.partitionBy(*keys)
+    c = pts.select(*keys, "y", "y1", "y2", F.count(F.lit(1)).over(s).alias("n"), F.avg("y").over(s).alias("my"),
+                   F.avg("y1").over(s).alias("m1"), F.avg("y2").over(s).alias("m2"))
     d1, d2, dy = F.col("y1") - F.col("m1"), F.col("y2") - F.col("m2"), F.col("y") - F.col("my")
     mom = c.groupBy(*keys, "n", "my", "m1", "m2").agg(
         F.sum(d1 * d1).alias("s11"), F.sum(d2 * d2).alias("s22"), F.sum(d1 * d2).alias("s12"),
         F.sum(d1 * dy).alias("s1y"), F.sum(d2 * dy).alias("s2y"))
     det = F.col("s11") * F.col("s22") - F.col("s12") * F.col("s12")
     scale = F.col("s11") * F.col("s22")
-    fit = mom.where((F.col("n") >= min_points) & (F.abs(det) > F.lit(1e-12) * scale) & (scale > 0))
+    fit = mom.where((F.col("n") >= min_points) & (scale > 0) & (F.abs(det) > F.lit(1e-12) * scale))
     fit = fit.withColumn("b1", (F.col("s1y") * F.col("s22") - F.col("s2y") * F.col("s12")) / det) \
         .withColumn("b2", (F.col("s2y") * F.col("s11") - F.col("s1y") * F.col("s12")) / det) \
         .withColumn("a", F.col("my") - F.col("b1") * F.col("m1") - F.col("b2") * F.col("m2"))
-    last = y.groupBy(*keys).agg(F.max("m").alias("last"))
-    ylast = y.withColumnRenamed("m", "last").withColumnRenamed("y", "y_last")
-    yprev = y.select(*keys, (F.col("m") + 1).alias("last"), F.col("y").alias("y_prev"))
-    tail = last.join(ylast, [*keys, "last"]).join(yprev, [*keys, "last"], "left")
+    tail = lagged.where(F.col("m") == F.col("last")).select(*keys, "last", F.col("y").alias("y_last"),
+                                                             F.col("y1").alias("y_prev"))
     out = fit.join(tail, keys)
     nxt = F.col("last") + 1
     return out.select(

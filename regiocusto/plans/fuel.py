@@ -96,13 +96,15 @@ def write_survey_tables(spark: SparkSession, data_dir: str, out_dir: str) -> dic
     return out
 
 
-def write_fuel_indices(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
+def write_fuel_indices(spark: SparkSession, data_dir: str, out_dir: str, survey: DataFrame | None = None) -> dict:
     """Write survey rows and the monthly index, each partitioned by category.
 
     Survey rows carry ``combustivel_principal`` and are written in one pass
     with ``partitionBy``; the index is partitioned by ``combustivel``.
+    ``survey`` may be an already written survey table, so the grids are not
+    promoted again.
     """
-    survey = survey_summary_ingest(spark, data_dir)
+    survey = survey_summary_ingest(spark, data_dir) if survey is None else survey
     rows_path = f"{out_dir}/survey_by_category"
     (fuel.survey_by_category(survey).repartition("combustivel_principal", "ano")
      .write.mode("overwrite").partitionBy("combustivel_principal").parquet(rows_path))
@@ -112,9 +114,10 @@ def write_fuel_indices(spark: SparkSession, data_dir: str, out_dir: str) -> dict
     return {"survey_by_category": rows_path, "monthly_index": index_path}
 
 
-def write_regional_index(spark: SparkSession, data_dir: str, out_dir: str) -> str:
+def write_regional_index(spark: SparkSession, data_dir: str, out_dir: str, survey: DataFrame | None = None) -> str:
     path = f"{out_dir}/regional_index"
-    regional_price_index(spark, data_dir).write.mode("overwrite").parquet(path)
+    survey = survey_summary_ingest(spark, data_dir) if survey is None else survey
+    fuel.regional_price_index(survey).write.mode("overwrite").parquet(path)
     return path
 
 
@@ -130,9 +133,10 @@ def survey_output_readback(spark: SparkSession, data_dir: str, out_dir: str | No
     import uuid
     if out_dir is None:
         out_dir = scratch_dir(spark, f"survey-outputs-{uuid.uuid4().hex}")
-        write_survey_tables(spark, data_dir, out_dir)
-        write_fuel_indices(spark, data_dir, out_dir)
-        write_regional_index(spark, data_dir, out_dir)
+        written = write_survey_tables(spark, data_dir, out_dir)
+        survey = spark.read.parquet(written["survey_summary"])
+        write_fuel_indices(spark, data_dir, out_dir, survey)
+        write_regional_index(spark, data_dir, out_dir, survey)
     parts = []
     for name in ("survey_summary", "survey_station", "survey_by_category", "monthly_index", "regional_index"):
         df = spark.read.parquet(f"{out_dir}/{name}")

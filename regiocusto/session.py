@@ -26,6 +26,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": BROADCAST_LIMIT,
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     # Streaming state (the attempts de-duplication) lives on local disk in
     # RocksDB rather than on the executor heap, and is backed up to the checkpoint.
     "spark.sql.streaming.stateStore.providerClass":

@@ -49,7 +49,7 @@ def test_period_from_name(spark):
 
 def test_year_and_kinds(spark):
     assert _eval(spark, ["a/cesta_basica_dieese_2019_012019_122019.xls", "cesta_basica_dieese_ano_1_2.xls",
-                         "cesta_basica_dieese_2020.xls"], fx.year_from_name) == [2019, None, None]
+                         "cesta_basica_dieese_2020.xls", "cesta_basica.xls"], fx.year_from_name) == [2019, None, 2020, None]
     assert _eval(spark, ["x/RESUMO_1.xlsx", "revendas.xlsx", "cesta.xls", "nota.txt"], fx.file_kind) == [
         "resumo", "revenda", "cesta", "desconhecido"]
     assert _eval(spark, ["GASOLINA COMUM", "ÓLEO DIESEL", "OLEO DIESEL", "Etanol hidratado ", "QUEROSENE", None],
