@@ -173,3 +173,79 @@ def portfolio_drift(book: DataFrame, reference_year: int = 2018, first_month=(20
         F.sum((F.col("a") - F.col("e")) * F.log(F.col("a") / F.col("e"))).alias("psi"))
     return psi.select(F.col("ano").cast("int"), F.col("mes").cast("int"), "contratos", "psi",
                       (F.col("psi") > threshold).alias("deriva"))
+
+
+# Five payment profiles, from punctual payer to total default, with the
+# spectrum region each occupies.
+PROFILES = (
+    (1, "adimplente_pontual"),
+    (2, "adimplente_lucrativo"),
+    (3, "abandono_precoce"),
+    (4, "inadimplente_parcial"),
+    (5, "inadimplente_total"),
+)
+# A loan is a profitable payer when more than this share of its paid
+# instalments were paid 6-30 days late.
+LATE_PAYER_SHARE = 0.7
+# Early abandonment: the first 1..EARLY_STOP instalments paid, none after.
+EARLY_STOP = 3
+# Partial default recovers at least this share of the amount due.
+PARTIAL_RECOVERY = 0.3
+
+
+def payment_profiles(clean: DataFrame) -> DataFrame:
+    """Label each loan with one of five payment profiles.
+
+    Rules, in order: every instalment paid -> 'adimplente_lucrativo' when
+    more than 70% of them were paid 6-30 days late, else
+    'adimplente_pontual'; otherwise, when exactly the first 1-3 instalments
+    were paid and none after -> 'abandono_precoce'; otherwise by the share of
+    the amount due that was paid: at least 30% -> 'inadimplente_parcial',
+    below -> 'inadimplente_total'.  One aggregation per loan.
+    """
+    paid = F.col("paid_at").isNotNull()
+    g = clean.groupBy("loan_id").agg(
+        F.count(F.lit(1)).alias("parcelas"),
+        F.count_if(paid).alias("pagas"),
+        F.count_if(F.col("estado") == "atraso").alias("_late"),
+        F.max(F.when(paid, F.col("instalment_no"))).alias("_last_paid"),
+        F.min(F.when(~paid, F.col("instalment_no"))).alias("_first_unpaid"),
+        F.min("instalment_no").alias("_first"),
+        F.sum("amount_due").alias("valor_devido"),
+        F.coalesce(F.sum("amount_paid"), F.lit(0.0)).alias("valor_pago"))
+    recovery = F.try_divide(F.col("valor_pago"), F.col("valor_devido"))
+    early = ((F.col("pagas") >= 1) & (F.col("pagas") <= EARLY_STOP)
+             & (F.col("_last_paid") - F.col("_first") + 1 == F.col("pagas"))
+             & (F.col("_first_unpaid") == F.col("_last_paid") + 1))
+    profile = (F.when(F.col("pagas") == F.col("parcelas"),
+                      F.when(F.col("_late") > LATE_PAYER_SHARE * F.col("pagas"), F.lit("adimplente_lucrativo"))
+                      .otherwise(F.lit("adimplente_pontual")))
+               .when(early, F.lit("abandono_precoce"))
+               .when(F.coalesce(recovery, F.lit(0.0)) >= PARTIAL_RECOVERY, F.lit("inadimplente_parcial"))
+               .otherwise(F.lit("inadimplente_total")))
+    region = F.create_map(*[F.lit(x) for r, name in PROFILES for x in (name, r)])
+    out = g.withColumn("perfil", profile)
+    return out.select("loan_id", "perfil", F.element_at(region, F.col("perfil")).alias("regiao"),
+                      "parcelas", "pagas", "valor_devido", "valor_pago", recovery.alias("taxa_pagamento"))
+
+
+def recovery_rates(clean: DataFrame, book: DataFrame) -> DataFrame:
+    """Recovery rate of defaulted loans: amount paid on instalments from the default point on,
+    over the amount due on them.
+
+    The default point is a loan's first instalment that was not paid or was
+    paid more than 30 days late.  Defaulted loans without such an
+    instalment get a null rate.
+    """
+    defaulted = book.where(F.col("defaulted") == 1).select(F.col("row_id").alias("loan_id"))
+    c = clean.join(defaulted, "loan_id", "left_semi")
+    bad = F.col("estado").isin("nao_pago", "atraso_longo")
+    start = c.groupBy("loan_id").agg(F.min(F.when(bad, F.col("instalment_no"))).alias("inicio_default"))
+    after = c.join(start, "loan_id").where(F.col("instalment_no") >= F.col("inicio_default"))
+    agg = after.groupBy("loan_id", "inicio_default").agg(
+        F.sum("amount_due").alias("valor_devido"), F.coalesce(F.sum("amount_paid"), F.lit(0.0)).alias("valor_recuperado"))
+    raw = F.try_divide(F.col("valor_recuperado"), F.col("valor_devido"))
+    rate = F.when(raw.isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(0.0), raw)))
+    out = defaulted.join(agg, "loan_id", "left")
+    return out.select("loan_id", F.col("inicio_default").cast("int"), "valor_devido", "valor_recuperado",
+                      rate.alias("taxa_recuperacao"))

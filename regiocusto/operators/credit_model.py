@@ -70,3 +70,24 @@ def train_and_score(features: DataFrame, train_filter: Column | None = None,
     model = Pipeline(stages=[assembler, lr]).fit(labelled.withColumn("label", F.col("defaulted").cast("double")))
     scored = model.transform(features)
     return scored.select("row_id", vector_to_array("probability")[1].alias("prob_default"))
+
+
+def recovery_regression(features: DataFrame, rates: DataFrame, train_filter: Column | None = None,
+                        reg_param: float = 0.01) -> DataFrame:
+    """Linear model of the recovery rate (one minus loss given default) of defaulted loans.
+
+    Trained on defaulted loans with a known rate; predictions are clipped to
+    [0, 1] and returned with the implied loss given default.
+    """
+    from pyspark.ml.regression import LinearRegression
+    data = features.join(rates.select(F.col("loan_id").alias("row_id"), "taxa_recuperacao"), "row_id")
+    train = data.where(F.col("taxa_recuperacao").isNotNull())
+    if train_filter is not None:
+        train = train.where(train_filter)
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")
+    lr = LinearRegression(labelCol="taxa_recuperacao", featuresCol="features", regParam=reg_param)
+    model = Pipeline(stages=[assembler, lr]).fit(train)
+    pred = F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("prediction")))
+    return model.transform(data).select(
+        F.col("row_id").alias("loan_id"), "taxa_recuperacao", pred.alias("taxa_prevista"),
+        (F.lit(1.0) - pred).alias("lgd_prevista"))

@@ -113,3 +113,21 @@ SELECT CAST(ano AS INTEGER) AS ano, CAST(mes AS INTEGER) AS mes, contratos, sum(
        sum((a - e) * ln(a / e)) > 0.15 AS deriva
 FROM f GROUP BY ano, mes, contratos
 """
+
+
+def payment_state_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One of five payment profiles per loan, from punctual payer to total default."""
+    return credit.payment_profiles(_clean(spark, data_dir))
+
+
+def recovery_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recovery rate of defaulted loans from their default point on."""
+    return credit.recovery_rates(_clean(spark, data_dir), tables.load(spark, data_dir, "loan_book"))
+
+
+def lgd_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted recovery rate and loss given default for defaulted loans."""
+    clean = _clean(spark, data_dir)
+    book = tables.load(spark, data_dir, "loan_book")
+    feats = credit_model.loan_features(book, clean)
+    return credit_model.recovery_regression(feats, credit.recovery_rates(clean, book))

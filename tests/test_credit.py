@@ -80,3 +80,47 @@ def test_default_classifier_holdout_auc(spark, sf_dir):
     assert all_scores.count() == book.count()
     assert all_scores.where(F.col("prob_default").isNull() | (F.col("prob_default") < 0)
                             | (F.col("prob_default") > 1)).count() == 0
+
+
+def _clean_rows(spark, rows):
+    df = spark.createDataFrame(rows, "payment_id long, loan_id long, instalment_no int, due_date date, "
+                                     "paid_at timestamp_ntz, amount_due double, amount_paid double")
+    return credit.clean_repayments(df)
+
+
+def _inst(pid, loan, k, late, due=100.0, paid=None):
+    d = dt.date(2020, 1, 1) + dt.timedelta(days=30 * k)
+    at = None if late is None else dt.datetime.combine(d, dt.time(12)) + dt.timedelta(days=late)
+    return (pid, loan, k, d, at, due, (due if paid is None else paid) if late is not None else None)
+
+
+def test_payment_profiles_rules(spark):
+    rows = []
+    pid = 0
+    plans = {1: [0, 2, 5, 1], 2: [10, 12, 20, 3], 3: [0, 1, None, None, None], 4: [0, None, 3, None],
+             5: [None, None, None, 0]}
+    for loan, lates in plans.items():
+        for k, late in enumerate(lates, start=1):
+            pid += 1
+            rows.append(_inst(pid, loan, k, late))
+    got = {r.loan_id: r.perfil for r in credit.payment_profiles(_clean_rows(spark, rows)).collect()}
+    assert got == {1: "adimplente_pontual", 2: "adimplente_lucrativo", 3: "abandono_precoce",
+                   4: "inadimplente_parcial", 5: "inadimplente_total"}
+
+
+def test_recovery_rate_from_default_point(spark):
+    rows = [_inst(1, 7, 1, 0), _inst(2, 7, 2, 45, paid=40.0), _inst(3, 7, 3, None), _inst(4, 7, 4, 2, paid=60.0),
+            _inst(5, 8, 1, 0)]
+    book = spark.createDataFrame([(7, 1), (8, 1), (9, 0)], "row_id long, defaulted int")
+    got = {r.loan_id: (r.inicio_default, r.valor_devido, r.valor_recuperado, r.taxa_recuperacao)
+           for r in credit.recovery_rates(_clean_rows(spark, rows), book).collect()}
+    assert got[7] == (2, 300.0, 100.0, pytest.approx(1 / 3))
+    assert got[8] == (None, None, None, None)
+    assert 9 not in got
+
+
+def test_lgd_regressor_runs(spark, sf_dir):
+    out = jobs.lgd_regressor(spark, sf_dir)
+    rows = out.collect()
+    assert rows and all(0.0 <= r.taxa_prevista <= 1.0 and r.lgd_prevista == pytest.approx(1 - r.taxa_prevista)
+                        for r in rows)
