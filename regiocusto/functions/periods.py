@@ -60,3 +60,17 @@ def period_label(year, cutoff_year: int = 2025, cutoff_month: int = 7) -> Column
     months = ["Jan", "Fev", "Mar", "Abr", "Mai", "Jun", "Jul", "Ago", "Set", "Out", "Nov", "Dez"]
     return F.when(year < cutoff_year, F.concat(F.lit("Jan-Dez "), year.cast("string"))).otherwise(
         F.concat(F.lit(f"Jan-{months[cutoff_month - 1]} "), year.cast("string")))
+
+
+def basket_file_name(year, first, last, ext: str = "xls"):
+    """Canonical basket workbook name: 'cesta_basica_dieese_{year}_{MMYYYY}_{MMYYYY}.{ext}'."""
+    def _c(x):
+        return F.col(x) if isinstance(x, str) else x
+    return F.concat(F.lit("cesta_basica_dieese_"), _c(year).cast("string"), F.lit("_"), _c(first), F.lit("_"),
+                    _c(last), F.lit(f".{ext}"))
+
+
+def with_excel_suffix(name):
+    """Append '.xlsx' when a name has no Excel suffix."""
+    n = F.col(name) if isinstance(name, str) else name
+    return F.when(F.lower(n).rlike(r"\.xlsx?$"), n).otherwise(F.concat(n, F.lit(".xlsx")))

@@ -88,3 +88,32 @@ def title_case(c) -> Column:
         F.transform(parts, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.substring(p, 2, 1 << 30))),
         "",
     )
+
+
+def parse_price_thousands(c) -> Column:
+    """Like ``parse_price`` but reading '.' as a thousands separator when a comma follows:
+    '1.234,56' -> 1234.56, while '5.49' stays 5.49."""
+    stripped = F.regexp_replace(_col(c), r"(?U)[\sR$]", "")
+    no_thousands = F.when(stripped.rlike(r"^[+-]?\d{1,3}(\.\d{3})+,\d*$"), F.regexp_replace(stripped, r"\.", "")) \
+        .otherwise(stripped)
+    return to_number(F.translate(no_thousands, ",", "."))
+
+
+def clean_header_keep_accents(c) -> Column:
+    """Like ``clean_header`` but keeps accented letters at the edges ('ÓLEO' stays 'ÓLEO')."""
+    collapsed = F.regexp_replace(F.coalesce(_col(c), F.lit("")), r"(?U)\s+", " ")
+    return F.regexp_replace(collapsed, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
+
+
+def parse_rank(c) -> Column:
+    """First run of digits as an integer ('7 º' -> 7); null when there is none."""
+    digits = F.regexp_extract(_col(c), r"(?U)\d+", 0)
+    return F.when(digits != "", digits.try_cast("int"))
+
+
+def split_name_state(c) -> Column:
+    """'Name (UF)' -> struct(nome, uf): the first two-capital code, and the name with every code removed."""
+    c = _col(c)
+    uf = F.nullif(F.regexp_extract(c, r"\(([A-Z]{2})\)", 1), F.lit(""))
+    name = strip_edges(F.regexp_replace(c, r"\([A-Z]{2}\)", ""))
+    return F.struct(name.alias("nome"), uf.alias("uf"))

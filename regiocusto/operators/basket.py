@@ -71,16 +71,22 @@ def _labelled_cells(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return cells.join(lab, "pos")
 
 
-def long_table(grid: DataFrame, labels: DataFrame, run_time: dt.datetime | None = None) -> DataFrame:
-    """One value per labelled city column of each file's dense row.
+def long_table(grid: DataFrame, labels: DataFrame, run_time: dt.datetime | None = None,
+               rows: str = "dense") -> DataFrame:
+    """One value per labelled city column of each file's dense row (``rows='all'``: of every data row).
 
     Values must be plain numbers strictly between 0 and 10000; they are
     rounded to 2 places.  ``linha_origem`` is the sheet row minus 1 (the
     header row is not counted), ``data_consolidacao`` the run time.
     """
     stamp = run_stamp(run_time).strftime("%Y-%m-%dT%H:%M:%S")
-    dense = dense_rows(grid).select("file", "ano", "row_idx", "cells")
-    cells = _labelled_cells(dense, labels).where(_plausible(F.col("cell")))
+    if rows == "dense":
+        picked = dense_rows(grid).select("file", "ano", "row_idx", "cells")
+    elif rows == "all":
+        picked = with_year(grid).where(F.col("row_idx") >= 1).select("file", "ano", "row_idx", "cells")
+    else:
+        raise ValueError(f"rows must be 'dense' or 'all', not {rows!r}")
+    cells = _labelled_cells(picked, labels).where(_plausible(F.col("cell")))
     periodo = F.when(F.col("ano") < CUTOFF_YEAR, F.concat(F.lit("Jan-Dez "), F.col("ano").cast("string"))) \
         .otherwise(F.concat(F.lit("Jan-Jul "), F.col("ano").cast("string")))
     return cells.select(

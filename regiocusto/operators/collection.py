@@ -233,14 +233,20 @@ def run_log(attempts: DataFrame) -> DataFrame:
         _iso(F.col("_start")).alias("inicio_coleta"), _iso(F.col("_end")).alias("fim_coleta"))
 
 
-def running_progress(attempts: DataFrame, step: int = 5) -> DataFrame:
-    """Cumulative successes, success rate and rows at every ``step``-th attempt of each run."""
+def running_progress(attempts: DataFrame, step: int = 5, include_last: bool = False) -> DataFrame:
+    """Cumulative successes, success rate and rows at every ``step``-th attempt of each run
+    (and at each run's last attempt with ``include_last``)."""
     a = clean_attempts(attempts)
     ok = F.col("st") == "sucesso"
     totals = running_totals(a, ["run_id"], "seq",
                             {"sucessos": F.when(ok, 1).otherwise(0),
                              "linhas": F.when(ok, F.col("rows"))})
-    at = totals.where(F.col("n") % step == 0)
+    keep = F.col("n") % step == 0
+    if include_last:
+        last = a.groupBy("run_id").agg(F.count(F.lit(1)).cast("int").alias("_total"))
+        totals = totals.join(last, "run_id")
+        keep = keep | (F.col("n") == F.col("_total"))
+    at = totals.where(keep)
     return at.select("run_id", "n", F.col("sucessos").cast("long"),
                      (F.col("sucessos") * 100.0 / F.col("n")).alias("taxa"),
                      F.col("linhas").cast("long"), F.col("file").alias("ultimo_arquivo"))

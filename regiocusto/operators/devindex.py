@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regiocusto.functions.classify import index_band
-from regiocusto.functions.text import parse_decimal_comma, strip_edges, title_case
+from regiocusto.functions.text import parse_decimal_comma, parse_rank, split_name_state, strip_edges, title_case
 
 SCORES = ("idhm_2010", "idhm_renda_2010", "idhm_longevidade_2010", "idhm_educacao_2010")
 TABLE_METHOD = "Web Scraping - Tabela HTML Específica"
@@ -62,12 +62,10 @@ def table_index_rows(rows: DataFrame, chosen: DataFrame) -> DataFrame:
     def cell(i):
         return F.get("cells", i)
 
-    rank = F.regexp_extract(cell(0), r"(?U)\d+", 0)
-    uf = F.nullif(F.regexp_extract(cell(1), r"\(([A-Z]{2})\)", 1), F.lit(""))
-    name = strip_edges(F.regexp_replace(cell(1), r"\([A-Z]{2}\)", ""))
+    name_state = split_name_state(cell(1))
     out = picked.select(
         "page_id", F.col("row_idx").alias("ord"),
-        F.when(rank != "", rank.try_cast("int")).alias("ranking"), name.alias("nome"), uf.alias("uf"),
+        parse_rank(cell(0)).alias("ranking"), name_state["nome"].alias("nome"), name_state["uf"].alias("uf"),
         *[parse_decimal_comma(cell(2 + i)).alias(s) for i, s in enumerate(SCORES)])
     valid = (F.col("ranking").isNotNull() & (F.col("ranking") > 0) & (F.length("nome") > 2)
              & F.col("idhm_2010").between(0, 1))
