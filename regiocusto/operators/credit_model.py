@@ -91,3 +91,81 @@ def recovery_regression(features: DataFrame, rates: DataFrame, train_filter: Col
     return model.transform(data).select(
         F.col("row_id").alias("loan_id"), "taxa_recuperacao", pred.alias("taxa_prevista"),
         (F.lit(1.0) - pred).alias("lgd_prevista"))
+
+
+def select_features(features: DataFrame, split: str = "2024-01-01", min_variance: float = 1e-8,
+                    max_vif: float = 10.0, min_features: int = 4, seed: int = 7) -> DataFrame:
+    """Select the classifier's features in four stages.
+
+    1. variance: drop features whose sample variance is below ``min_variance``
+       (one aggregation over all features);
+    2. collinearity: drop, one at a time, the feature with the largest
+       variance inflation factor above ``max_vif``; the factors are the
+       diagonal of the inverse correlation matrix, which Spark computes in
+       one distributed pass (only the k x k matrix reaches the driver);
+    3. importance: a random forest's impurity importances on the labelled
+       loans;
+    4. recursive elimination: refit a logistic model on loans signed before
+       ``split``, score the loans signed after it, drop the feature with the
+       smallest standardised coefficient and keep the subset with the best
+       held-out area under the ROC curve (ties to fewer features).
+
+    Returns one row per feature with its statistics, the stage that removed
+    it (null when kept) and whether it is selected.
+    """
+    import numpy as np
+    from pyspark.ml.classification import RandomForestClassifier
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.ml.stat import Correlation
+
+    labelled = features.where(F.col("defaulted").isNotNull()).withColumn("label", F.col("defaulted").cast("double"))
+    # Every stage refits on the same per-loan rows: cut their lineage once
+    # (written to the checkpoint folder) instead of re-deriving them each fit.
+    labelled = labelled.checkpoint(eager=True)
+    names = list(FEATURES)
+    variances = labelled.agg(*[F.var_samp(c).alias(c) for c in names]).collect()[0].asDict()
+    removed = {c: "variancia" for c in names if (variances[c] or 0.0) < min_variance}
+    kept = [c for c in names if c not in removed]
+
+    vif = {c: None for c in names}
+    while len(kept) > 1:
+        vec = VectorAssembler(inputCols=kept, outputCol="v", handleInvalid="keep").transform(labelled.fillna(0.0, kept))
+        corr = Correlation.corr(vec, "v").collect()[0][0].toArray()
+        corr = np.nan_to_num(corr, nan=0.0) + np.eye(len(kept)) * 1e-9
+        factors = np.diag(np.linalg.pinv(corr))
+        for c, f in zip(kept, factors):
+            vif[c] = float(f)
+        worst = int(np.argmax(factors))
+        if factors[worst] <= max_vif:
+            break
+        removed[kept[worst]] = "colinearidade"
+        kept = kept[:worst] + kept[worst + 1:]
+
+    assembler = VectorAssembler(inputCols=kept, outputCol="features", handleInvalid="keep")
+    forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=50, maxDepth=6, seed=seed)
+    importances = Pipeline(stages=[assembler, forest]).fit(labelled).stages[-1].featureImportances.toArray()
+    importance = dict(zip(kept, map(float, importances)))
+
+    cut = F.lit(split).cast("timestamp_ntz")
+    train, held = labelled.where(F.col("signed_at") < cut), labelled.where(F.col("signed_at") >= cut)
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="p", labelCol="label")
+    current, best, best_auc, order = list(kept), list(kept), -1.0, []
+    while len(current) >= min_features:
+        stages = [VectorAssembler(inputCols=current, outputCol="features", handleInvalid="keep"),
+                  LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=0.001)]
+        model = Pipeline(stages=stages).fit(train)
+        auc = evaluator.evaluate(model.transform(held).select("label", vector_to_array("probability")[1].alias("p")))
+        if auc > best_auc + 1e-9:
+            best, best_auc = list(current), auc
+        coef = np.abs(model.stages[-1].coefficients.toArray())
+        weakest = int(np.argmin(coef))
+        order.append(current[weakest])
+        current = current[:weakest] + current[weakest + 1:]
+    for c in kept:
+        if c not in best:
+            removed[c] = "eliminacao_recursiva"
+
+    rows = [(c, variances[c], vif[c], importance.get(c), removed.get(c), c not in removed, best_auc) for c in names]
+    schema = ("feature string, variancia double, vif double, importancia double, etapa_removida string, "
+              "selecionada boolean, auc_validacao double")
+    return features.sparkSession.createDataFrame(rows, schema)

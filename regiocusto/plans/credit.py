@@ -131,3 +131,10 @@ def lgd_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     book = tables.load(spark, data_dir, "loan_book")
     feats = credit_model.loan_features(book, clean)
     return credit_model.recovery_regression(feats, credit.recovery_rates(clean, book))
+
+
+def feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default classifier's features, filtered by variance, collinearity, importance and recursive elimination."""
+    checkpoint_dir(spark)
+    feats = credit_model.loan_features(tables.load(spark, data_dir, "loan_book"), _clean(spark, data_dir))
+    return credit_model.select_features(feats)

@@ -124,3 +124,13 @@ def test_lgd_regressor_runs(spark, sf_dir):
     rows = out.collect()
     assert rows and all(0.0 <= r.taxa_prevista <= 1.0 and r.lgd_prevista == pytest.approx(1 - r.taxa_prevista)
                         for r in rows)
+
+
+def test_feature_selection(spark, sf_dir):
+    rows = {r.feature: r for r in jobs.feature_selection(spark, sf_dir).collect()}
+    from regiocusto.operators.credit_model import FEATURES
+    assert set(rows) == set(FEATURES)
+    chosen = [r for r in rows.values() if r.selecionada]
+    assert len(chosen) >= 4 and all(r.etapa_removida is None for r in chosen)
+    assert all(r.vif is None or r.vif <= 10.0 for r in chosen)
+    assert chosen[0].auc_validacao >= 0.75
