@@ -79,14 +79,14 @@ def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_basket_report(spark: SparkSession, data_dir: str, out_dir: str,
-                        run_time: dt.datetime | None = None) -> dict:
+                        run_time: dt.datetime | None = None, mode: str = "errorifexists") -> dict:
     """Write the report bundle: long table, pivot, yearly statistics, ranking, summary.
 
     The long table is written once and the report tables are computed from
     the written copy, so the grids are reshaped a single time.
     """
     long_path = f"{out_dir}/dados"
-    basket_long(spark, data_dir, run_time).write.mode("overwrite").parquet(long_path)
+    basket_long(spark, data_dir, run_time).write.mode(mode).parquet(long_path)
     long = spark.read.parquet(long_path)
     cities = [r[0] for r in _labels(spark, data_dir).select("city").distinct().collect()]
     sheets = {
@@ -98,7 +98,7 @@ def write_basket_report(spark: SparkSession, data_dir: str, out_dir: str,
     paths = {"dados": long_path}
     for name, df in sheets.items():
         path = f"{out_dir}/{name}"
-        df.coalesce(1).write.mode("overwrite").parquet(path)
+        df.coalesce(1).write.mode(mode).parquet(path)
         paths[name] = path
     return paths
 

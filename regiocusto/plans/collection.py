@@ -47,13 +47,13 @@ def payload_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.route_payloads(_payloads(spark, data_dir))
 
 
-def write_routed_payloads(spark: SparkSession, data_dir: str, out_dir: str) -> str:
+def write_routed_payloads(spark: SparkSession, data_dir: str, out_dir: str, mode: str = "errorifexists") -> str:
     """Write the payload table partitioned by kind; the landed sources stay in place."""
     from regiocusto.functions.classify import file_kind
     from pyspark.sql import functions as F
     path = f"{out_dir}/payloads_by_kind"
     (_payloads(spark, data_dir).withColumn("kind", file_kind(F.col("path")))
-     .repartition("kind").write.mode("overwrite").partitionBy("kind").parquet(path))
+     .repartition("kind").write.mode(mode).partitionBy("kind").parquet(path))
     return path
 
 
@@ -80,11 +80,11 @@ def collection_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.run_log(_attempts(spark, data_dir))
 
 
-def write_run_logs(spark: SparkSession, data_dir: str, out_dir: str) -> str:
+def write_run_logs(spark: SparkSession, data_dir: str, out_dir: str, mode: str = "errorifexists") -> str:
     """Write one JSON log per run (a folder per run_id)."""
     path = f"{out_dir}/run_logs"
     (collection_run_log(spark, data_dir).repartition("run_id")
-     .write.mode("overwrite").partitionBy("run_id").json(path))
+     .write.mode(mode).partitionBy("run_id").json(path))
     return path
 
 

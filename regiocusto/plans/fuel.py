@@ -78,9 +78,11 @@ def clean_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return grids.header_names(_grid(spark, data_dir))
 
 
-def write_survey_tables(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
+def write_survey_tables(spark: SparkSession, data_dir: str, out_dir: str, mode: str = "errorifexists") -> dict:
     """Write both typed survey tables as Parquet and return the skipped files.
 
+    Writers fail on an existing output unless ``mode='overwrite'`` is given.
+
     Skipped files (no period in the name) are written beside the tables so a
     run can be audited.
     """
@@ -88,15 +90,16 @@ def write_survey_tables(spark: SparkSession, data_dir: str, out_dir: str) -> dic
     out = {}
     for kind, name in (("resumo", "survey_summary"), ("revendas", "survey_station")):
         path = f"{out_dir}/{name}"
-        grids.survey_table(grid, kind).write.mode("overwrite").parquet(path)
+        grids.survey_table(grid, kind).write.mode(mode).parquet(path)
         skipped = f"{out_dir}/{name}_skipped"
-        grids.skipped_survey_files(grid, kind).write.mode("overwrite").parquet(skipped)
+        grids.skipped_survey_files(grid, kind).write.mode(mode).parquet(skipped)
         out[name] = path
         out[name + "_skipped"] = skipped
     return out
 
 
-def write_fuel_indices(spark: SparkSession, data_dir: str, out_dir: str, survey: DataFrame | None = None) -> dict:
+def write_fuel_indices(spark: SparkSession, data_dir: str, out_dir: str, survey: DataFrame | None = None,
+                       mode: str = "errorifexists") -> dict:
     """Write survey rows and the monthly index, each partitioned by category.
 
     Survey rows carry ``combustivel_principal`` and are written in one pass
@@ -107,17 +110,18 @@ def write_fuel_indices(spark: SparkSession, data_dir: str, out_dir: str, survey:
     survey = survey_summary_ingest(spark, data_dir) if survey is None else survey
     rows_path = f"{out_dir}/survey_by_category"
     (fuel.survey_by_category(survey).repartition("combustivel_principal", "ano")
-     .write.mode("overwrite").partitionBy("combustivel_principal").parquet(rows_path))
+     .write.mode(mode).partitionBy("combustivel_principal").parquet(rows_path))
     index_path = f"{out_dir}/monthly_index"
-    (fuel.monthly_price_index(survey).write.mode("overwrite")
+    (fuel.monthly_price_index(survey).write.mode(mode)
      .partitionBy("combustivel").parquet(index_path))
     return {"survey_by_category": rows_path, "monthly_index": index_path}
 
 
-def write_regional_index(spark: SparkSession, data_dir: str, out_dir: str, survey: DataFrame | None = None) -> str:
+def write_regional_index(spark: SparkSession, data_dir: str, out_dir: str, survey: DataFrame | None = None,
+                         mode: str = "errorifexists") -> str:
     path = f"{out_dir}/regional_index"
     survey = survey_summary_ingest(spark, data_dir) if survey is None else survey
-    fuel.regional_price_index(survey).write.mode("overwrite").parquet(path)
+    fuel.regional_price_index(survey).write.mode(mode).parquet(path)
     return path
 
 

@@ -24,9 +24,14 @@ def write_snapshot(df: DataFrame, out_dir: str, name: str, run_time: dt.datetime
     return path
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> str:
-    """Write a table as Parquet (or CSV with a header when asked), replacing an earlier run."""
-    w = df.write.mode("overwrite")
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet",
+                mode: str = "errorifexists") -> str:
+    """Write a table as Parquet (or CSV with a header when asked).
+
+    By default an existing path is an error; pass ``mode='overwrite'`` to
+    replace an earlier run's output deliberately.
+    """
+    w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
     if fmt == "csv":

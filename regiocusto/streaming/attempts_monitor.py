@@ -36,7 +36,11 @@ def hourly_status(attempts: DataFrame) -> DataFrame:
 
 def start_attempts_monitor(spark: SparkSession, source_dir: str, work_dir: str, glob: str | None = None,
                            max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Start the monitor; ``work_dir`` holds ``checkpoint/`` and the ``result/`` table."""
+    """Start the monitor; returns the running query.
+
+    ``work_dir`` belongs to the job: it holds ``checkpoint/`` and the
+    ``result/`` table, which each trigger rewrites with the whole current view.
+    """
     reader = spark.readStream.schema(ATTEMPTS_SCHEMA)
     if glob:
         reader = reader.option("pathGlobFilter", glob)

@@ -57,8 +57,9 @@ def start_survey_load(spark: SparkSession, source_dir: str, work_dir: str, bucke
                       available_now: bool = True):
     """Start the incremental load; returns the running query.
 
-    ``work_dir`` holds ``checkpoint/``, ``store/`` and ``target/``; reuse it
-    to resume after a stop.
+    ``work_dir`` belongs to the job: it holds ``checkpoint/``, ``store/`` and
+    ``target/``, and the job replaces only partitions it wrote there itself.
+    Reuse the folder to resume after a stop; give each load its own folder.
     """
     reader = spark.readStream.schema(GRID_SCHEMA)
     if max_files_per_trigger:

@@ -79,6 +79,8 @@ def test_pending_marks_landed_files(spark):
 
 
 def test_validation_reasons(spark):
+    # Made-up payloads: signatures followed by filler, an error page under a
+    # workbook name, and a short note.
     rows = [("p/resumo_2020-01-01_2020-01-07.xlsx", 2000, bytes.fromhex("504B0304") + b"0" * 10, 200),
             ("p/resumo_2020-01-08_2020-01-14.xlsx", 2000, bytes.fromhex("504B0304"), 404),
             ("p/resumo_2020-01-15_2020-01-21.xlsx", 1000, bytes.fromhex("504B0304"), 200),

@@ -58,6 +58,7 @@ def test_migration_forecast_matches_matrix_power(spark, sf_dir):
 
 
 def test_clean_keeps_greatest_payment(spark):
+    # Made-up repayments: a verbatim repeat and a later payment id for the same instalment.
     rows = [(1, 10, 1, dt.date(2020, 1, 10), dt.datetime(2020, 1, 12), 100.0, 100.0),
             (1, 10, 1, dt.date(2020, 1, 10), dt.datetime(2020, 1, 12), 100.0, 100.0),
             (2, 10, 1, dt.date(2020, 1, 10), dt.datetime(2020, 2, 12), 100.0, 50.0),
@@ -95,6 +96,7 @@ def _inst(pid, loan, k, late, due=100.0, paid=None):
 
 
 def test_payment_profiles_rules(spark):
+    # Made-up instalment histories, one per profile.
     rows = []
     pid = 0
     plans = {1: [0, 2, 5, 1], 2: [10, 12, 20, 3], 3: [0, 1, None, None, None], 4: [0, None, 3, None],

@@ -82,14 +82,14 @@ def _pages(spark, rows):
     return spark.createDataFrame(rows, "page_id long, url string, kind string, fetched_at timestamp_ntz, html string")
 
 
-T0 = dt.datetime(2024, 1, 1, 12, 0, 0)
+FETCHED = dt.datetime(2024, 1, 1, 12, 0, 0)
 
 # Made-up ranking pages: a decoy menu table before the index table, a table
 # without th cells, bare td runs with no table, a page with no rows, script
 # text holding tags, and unclosed cells.
 HEAD = "<tr><th>Ranking IDHM 2010</th><th>Município</th><th>IDHM 2010</th><th>Renda</th><th>Longevidade</th><th>Educação</th></tr>"
 PAGES = [
-    (1, "https://x.example/r?p=1", "ranking", T0,
+    (1, "https://x.example/r?p=1", "ranking", FETCHED,
      "<table><tr><td>Menu</td><td>Início</td></tr></table>"
      f"<table>{HEAD}<tr><td>1 º<td>vila d'oeste (SP)<td>0,800<td>0,810<td>0,850<td>0,745</tr>"
      "<tr><td>2º</td><td>Embu-guaçu (SP)</td><td>0,599</td><td>0,5</td><td>0,5</td><td>0,5</td></tr>"
@@ -97,15 +97,15 @@ PAGES = [
      "<tr><td>4 º</td><td>Acima (RJ)</td><td>1,001</td><td>0,7</td><td>0,7</td><td>0,7</td></tr>"
      "<tr><td>5 º</td><td>Traço (RJ)</td><td>-</td><td>0,7</td><td>0,7</td><td>0,7</td></tr>"
      "<tr><td>6 º</td><td>Sem Estado</td><td>0,600</td><td>0,6</td><td>0,6</td><td>0,6</td></tr></table>"),
-    (2, "https://x.example/r?p=2", "ranking", T0,
+    (2, "https://x.example/r?p=2", "ranking", FETCHED,
      "<table><tr><td>7 º</td><td>Vila D'Oeste (SP)</td><td>0,900</td><td>0,9</td><td>0,9</td><td>0,9</td></tr>"
      "<tr><td>8 º</td><td>Nova Terra (MG)</td><td>0,650</td><td>0,6</td><td>0,6</td><td>0,6</td></tr></table>"),
-    (3, "https://x.example/r?p=3", "ranking", T0,
+    (3, "https://x.example/r?p=3", "ranking", FETCHED,
      "<script>var s='<table><tr><th>ranking idhm</th></tr></table>';</script><div>"
      "<td>9 º</td><td>Porto Alto (BA)</td><td>0,712</td><td>0,700</td><td>0,700</td><td>0,700</td>\n"
      "<td>10º</td><td>Lago (BA)</td><td>1,200</td><td>0,700</td><td>0,700</td><td>0,700</td></div>"),
-    (4, "https://x.example/r?p=4", "ranking", T0, "<html><body><p>Sem dados</body></html>"),
-    (5, "https://x.example/l", "listing", T0, "<table><tr><td>1 º</td><td>A (SP)</td><td>0,800</td></tr></table>"),
+    (4, "https://x.example/r?p=4", "ranking", FETCHED, "<html><body><p>Sem dados</body></html>"),
+    (5, "https://x.example/l", "listing", FETCHED, "<table><tr><td>1 º</td><td>A (SP)</td><td>0,800</td></tr></table>"),
 ]
 
 
@@ -143,7 +143,7 @@ def test_links_and_catalog(spark):
             "<a href='/arquivos-lpc/2024/resumo_semanal.xlsx'>x</a>"
             "<a href='../arquivos-lpc/2019/REVENDAS_2019-01-06_2019-01-12.xlsx'>Posto <b>revendedor</b></a>"
             "<a href=\"mailto:a@b.example\">mail &amp; co</a><a>no href</a>")
-    pages = _pages(spark, [(9, "https://h.example/dados/serie?p=1", "listing", T0, page)])
+    pages = _pages(spark, [(9, "https://h.example/dados/serie?p=1", "listing", FETCHED, page)])
     found = H.extract_links(pages).orderBy("link_idx").collect()
     assert [r.text for r in found] == ["Preços médios semanais", "Preços médios semanais", "x", "x",
                                        "Posto revendedor", "mail & co"]
@@ -161,7 +161,7 @@ def test_links_and_catalog(spark):
 
 def test_table_rows_tolerate_unclosed_tags(spark):
     page = "<table><tr><th>a<td>b<tr><td> c </td></table><table><tr><td>d</td></tr><td>e</td></table>"
-    pages = _pages(spark, [(1, "u", "ranking", T0, page)])
+    pages = _pages(spark, [(1, "u", "ranking", FETCHED, page)])
     rows = [(r.table_idx, r.row_idx, list(r.cells), r.n_th)
             for r in H.extract_table_rows(pages).orderBy("table_idx", "row_idx").collect()]
     assert rows == [(0, 0, ["a", "b"], 1), (0, 1, ["c"], 0), (1, 0, ["d"], 0), (1, 1, ["e"], 0)]

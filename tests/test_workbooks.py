@@ -58,6 +58,7 @@ def make_xlsx(rows, shared_first=True) -> bytes:
 def test_round_trip_and_error_rows(spark):
     grid = [["LEVANTAMENTO", None, None], [], ["ESTADO", "MUNICÍPIO", "PREÇO MÉDIO REVENDA"],
             ["BAHIA", None, "5,49"], ["SAO PAULO", "SANTOS", 43733]]
+    # A workbook built here, and a copy cut short on purpose (a made-up corrupt file).
     good = make_xlsx(grid)
     inline = make_xlsx(grid, shared_first=False)
     payloads = spark.createDataFrame(
