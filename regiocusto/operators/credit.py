@@ -249,3 +249,33 @@ def recovery_rates(clean: DataFrame, book: DataFrame) -> DataFrame:
     out = defaulted.join(agg, "loan_id", "left")
     return out.select("loan_id", F.col("inicio_default").cast("int"), "valor_devido", "valor_recuperado",
                       rate.alias("taxa_recuperacao"))
+
+
+def cost_stress(clean: DataFrame, book: DataFrame, basket_by_state: DataFrame,
+                income: DataFrame | None = None) -> DataFrame:
+    """Financial stress per loan: outstanding debt over (monthly income - regional cost of living).
+
+    Outstanding debt is the amount due minus the amount paid over the loan's
+    instalments.  The regional cost of living is the mean monthly basket
+    value of the borrower's state in the year the loan was signed (else the
+    state's latest year before it).  ``income`` (``row_id, renda_mensal``) is
+    an input the loan book does not carry; without it the ratio is null and
+    the components are still reported.  The ratio is null when income does
+    not exceed the cost of living.
+    """
+    debt = clean.groupBy("loan_id").agg(
+        (F.sum("amount_due") - F.coalesce(F.sum("amount_paid"), F.lit(0.0))).alias("divida_total"))
+    loans = book.select(F.col("row_id").alias("loan_id"), "uf", F.year("signed_at").alias("ano"))
+    cost = basket_by_state.select("uf", F.col("ano").alias("ano_custo"), F.col("cesta_media").alias("custo_vida"))
+    # As-of match on a small per-state yearly table: the latest year not after the signing year.
+    matched = (loans.join(cost, (loans["uf"] == cost["uf"]) & (cost["ano_custo"] <= loans["ano"]), "left")
+               .groupBy("loan_id").agg(F.max_by("custo_vida", "ano_custo").alias("custo_vida_regional")))
+    out = loans.join(debt, "loan_id", "left").join(matched, "loan_id", "left")
+    if income is not None:
+        out = out.join(income.select(F.col("row_id").alias("loan_id"), "renda_mensal"), "loan_id", "left")
+    else:
+        out = out.withColumn("renda_mensal", F.lit(None).cast("double"))
+    margin = F.col("renda_mensal") - F.col("custo_vida_regional")
+    return out.select("loan_id", "uf", "ano", F.coalesce("divida_total", F.lit(0.0)).alias("divida_total"),
+                      "custo_vida_regional", "renda_mensal",
+                      F.when(margin > 0, F.col("divida_total") / margin).alias("estresse_financeiro"))

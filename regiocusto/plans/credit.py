@@ -138,3 +138,13 @@ def feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint_dir(spark)
     feats = credit_model.loan_features(tables.load(spark, data_dir, "loan_book"), _clean(spark, data_dir))
     return credit_model.select_features(feats)
+
+
+def loan_cost_stress(spark: SparkSession, data_dir: str, income: DataFrame | None = None) -> DataFrame:
+    """Outstanding debt, regional cost of living and, given incomes, financial stress per loan."""
+    from regiocusto.plans import basket
+    labels = tables.load(spark, data_dir, "basket_labels")
+    by_state = (basket.basket_report(spark, data_dir)
+                .join(F.broadcast(labels.select(F.col("city").alias("cidade"), "uf")), "cidade")
+                .groupBy("uf", "ano").agg(F.avg("valor_cesta_basica").alias("cesta_media")))
+    return credit.cost_stress(_clean(spark, data_dir), tables.load(spark, data_dir, "loan_book"), by_state, income)

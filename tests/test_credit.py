@@ -136,3 +136,17 @@ def test_feature_selection(spark, sf_dir):
     assert len(chosen) >= 4 and all(r.etapa_removida is None for r in chosen)
     assert all(r.vif is None or r.vif <= 10.0 for r in chosen)
     assert chosen[0].auc_validacao >= 0.75
+
+
+def test_cost_stress(spark):
+    # Made-up loans, instalments, basket costs and incomes.
+    rows = [_inst(1, 1, 1, 0), _inst(2, 1, 2, None), _inst(3, 2, 1, None)]
+    book = spark.createDataFrame([(1, "BA", dt.datetime(2021, 5, 1)), (2, "SP", dt.datetime(2020, 1, 1))],
+                                 "row_id long, uf string, signed_at timestamp_ntz")
+    cost = spark.createDataFrame([("BA", 2019, 400.0), ("BA", 2020, 450.0), ("BA", 2022, 500.0)],
+                                 "uf string, ano int, cesta_media double")
+    income = spark.createDataFrame([(1, 1450.0), (2, 100.0)], "row_id long, renda_mensal double")
+    got = {r.loan_id: r for r in credit.cost_stress(_clean_rows(spark, rows), book, cost, income).collect()}
+    assert got[1].divida_total == 100.0 and got[1].custo_vida_regional == 450.0
+    assert got[1].estresse_financeiro == pytest.approx(0.1)
+    assert got[2].custo_vida_regional is None and got[2].estresse_financeiro is None
