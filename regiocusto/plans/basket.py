@@ -25,26 +25,32 @@ def basket_long(spark: SparkSession, data_dir: str, run_time: dt.datetime | None
 
 
 def basket_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The long basket table: one value per year and labelled city from each workbook's first dense row."""
     return basket_long(spark, data_dir)
 
 
 def find_dense_row(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per basket workbook, the first data row with at least ten plausible values, and its count."""
     return basket.find_dense_row(_grid(spark, data_dir))
 
 
 def unpivot_first_row(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sheet row 1 of each basket workbook, cities named by the file's own header row."""
     return basket.unpivot_first_row(_grid(spark, data_dir))
 
 
 def unpivot_first_non_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first non-null value of each named city column of each basket workbook."""
     return basket.unpivot_first_non_null(_grid(spark, data_dir))
 
 
 def unpivot_positional(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sheet row 1 of each basket workbook, cities named by column position from the label table."""
     return basket.unpivot_positional(_grid(spark, data_dir), _labels(spark, data_dir))
 
 
 def probe_cell_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per basket workbook, how many columns are numeric, text or empty by their first non-null cell."""
     return basket.probe_cell_types(_grid(spark, data_dir))
 
 
@@ -55,26 +61,32 @@ def pivot_year_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yearly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year: mean, minimum, maximum, sample deviation and count of basket values, rounded half to even."""
     return basket.yearly_stats(basket_long(spark, data_dir))
 
 
 def city_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city: historical mean, minimum, maximum and count of basket values, dearest first."""
     return basket.city_ranking(basket_long(spark, data_dir))
 
 
 def basket_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row summary of the long basket table, stamped with the run time."""
     return basket.basket_summary(basket_long(spark, data_dir))
 
 
 def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly mean basket value and its percent change from the previous calendar year."""
     return basket.year_over_year(basket_long(spark, data_dir))
 
 
 def top_bottom_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five dearest and the five cheapest cities by mean basket value."""
     return basket.top_bottom_cities(basket_long(spark, data_dir))
 
 
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sorted distinct cities and years of the long basket table."""
     return basket.distinct_values(basket_long(spark, data_dir))
 
 

@@ -20,30 +20,37 @@ def _attempts(spark, data_dir):
 
 
 def file_inventory(spark: SparkSession, data_dir: str, pattern: str = "*.xls*") -> DataFrame:
+    """Name and size of every landed file whose base name matches a glob (default '*.xls*')."""
     return ops.file_inventory(_payloads(spark, data_dir), pattern)
 
 
 def files_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Basket files per year with total and mean size in KB, and a grand-total row."""
     return ops.files_by_year(_payloads(spark, data_dir))
 
 
 def missing_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Years between the first and last basket file year that have no file."""
     return ops.missing_years(_payloads(spark, data_dir))
 
 
 def first_n_files(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The first n landed files in path order."""
     return ops.first_n_files(_payloads(spark, data_dir), n)
 
 
 def sample_files(spark: SparkSession, data_dir: str, n: int = 3, seed: int = 42) -> DataFrame:
+    """A repeatable pseudo-random pick of up to n basket files for a spot check."""
     return ops.sample_files(_payloads(spark, data_dir), n, seed)
 
 
 def payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed file with its kind, sniffed format, validity and the first rule it fails."""
     return ops.validate_payloads(_payloads(spark, data_dir))
 
 
 def payload_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files, bytes and valid files per kind of landed file, unknown kinds kept apart."""
     return ops.route_payloads(_payloads(spark, data_dir))
 
 
@@ -73,10 +80,12 @@ def periods_to_request(spark: SparkSession, data_dir: str, as_of: dt.date | None
 
 
 def run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per collection run: attempts, successes, failures, skips, success rate, bytes and rows."""
     return ops.run_stats(_attempts(spark, data_dir))
 
 
 def collection_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One log record per collection run: counts, collected files, errors, period range, start and end."""
     return ops.run_log(_attempts(spark, data_dir))
 
 
@@ -89,10 +98,12 @@ def write_run_logs(spark: SparkSession, data_dir: str, out_dir: str, mode: str =
 
 
 def running_progress(spark: SparkSession, data_dir: str, step: int = 5) -> DataFrame:
+    """Cumulative successes, success rate and rows at every fifth attempt of each run."""
     return ops.running_progress(_attempts(spark, data_dir), step)
 
 
 def dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attempts log without verbatim repeated rows."""
     return ops.dedup_rows(_attempts(spark, data_dir))
 
 

@@ -15,24 +15,29 @@ def _clean(spark, data_dir):
 
 
 def payment_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Empirical probabilities of moving between instalment payment states from one instalment to the next."""
     return credit.transition_matrix(_clean(spark, data_dir))
 
 
 def migration_forecast(spark: SparkSession, data_dir: str, steps: int = 12) -> DataFrame:
+    """The portfolio's spread over payment states for each of the next twelve instalments."""
     checkpoint_dir(spark)
     clean = _clean(spark, data_dir)
     return credit.migration_forecast(clean, credit.transition_matrix(clean), steps)
 
 
 def borrower_payment_features(spark: SparkSession, data_dir: str, last_n: int = 6) -> DataFrame:
+    """Per-loan payment behaviour: volatility, lateness trend, partial-payment share and mean gap between payments."""
     return credit.payment_features(_clean(spark, data_dir), last_n)
 
 
 def sliding_30d_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, on-time and unpaid shares and amounts of the instalments due in the trailing 30 days."""
     return credit.sliding_30d(_clean(spark, data_dir))
 
 
 def portfolio_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly population stability of new loan amounts against the first year, with a drift flag."""
     return credit.portfolio_drift(tables.load(spark, data_dir, "loan_book"))
 
 

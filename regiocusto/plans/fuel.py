@@ -119,6 +119,7 @@ def write_fuel_indices(spark: SparkSession, data_dir: str, out_dir: str, survey:
 
 def write_regional_index(spark: SparkSession, data_dir: str, out_dir: str, survey: DataFrame | None = None,
                          mode: str = "errorifexists") -> str:
+    """Write the regional price index table."""
     path = f"{out_dir}/regional_index"
     survey = survey_summary_ingest(spark, data_dir) if survey is None else survey
     fuel.regional_price_index(survey).write.mode(mode).parquet(path)

@@ -30,6 +30,7 @@ def inflation_series_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_inflation_snapshot(spark: SparkSession, data_dir: str, out_dir: str,
                              run_time: dt.datetime | None = None) -> str:
+    """Write the flattened inflation series as a stamped CSV snapshot with a header."""
     return write_snapshot(inflation_series_snapshot(spark, data_dir), out_dir, "ipca", run_time)
 
 
@@ -43,6 +44,7 @@ def state_tax_table(spark: SparkSession, data_dir: str, year: int = 2022) -> Dat
 
 def write_state_tax_snapshot(spark: SparkSession, data_dir: str, out_dir: str,
                              run_time: dt.datetime | None = None) -> str:
+    """Write the state tax table as a stamped CSV snapshot with a header."""
     return write_snapshot(state_tax_table(spark, data_dir), out_dir, "icms_estados", run_time)
 
 

@@ -27,50 +27,60 @@ def _text_fields(df):
 
 
 def loan_book_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-column profile of the loan book: type, distinct values, nulls, statistics or example values."""
     df = _book(spark, data_dir)
     return ops.column_profile(df, _fields(df), ORDER)
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row overview of the loan book: rows, columns, cells, nulls, duplicates, type classes, logical bytes."""
     df = _book(spark, data_dir)
     return ops.dataset_summary(df, _fields(df))
 
 
 def missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null count and percent of each loan-book column that has nulls, highest first."""
     df = _book(spark, data_dir)
     return ops.missing_report(ops.column_stats(df, _fields(df)))
 
 
 def fill_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-null count and percent per loan-book column, and the number of entirely empty columns."""
     df = _book(spark, data_dir)
     return ops.fill_rate(ops.column_stats(df, _fields(df)))
 
 
 def duplicate_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and share of loan-book rows that repeat an earlier row in every profiled column."""
     df = _book(spark, data_dir)
     return ops.duplicate_stats(df, _fields(df), ORDER)
 
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every loan-book row that belongs to a group of identical rows, with the group's first row id and size."""
     df = _book(spark, data_dir)
     return ops.duplicate_rows(df, _fields(df), ORDER)
 
 
 def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most frequent values of each non-numeric loan-book column with their share of all rows."""
     df = _book(spark, data_dir)
     return ops.top_values(df, _text_fields(df))
 
 
 def example_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five distinct values of each non-numeric loan-book column in row order."""
     df = _book(spark, data_dir)
     return ops.example_values(df, _text_fields(df), ORDER)
 
 
 def value_counts(spark: SparkSession, data_dir: str, column: str = "uf") -> DataFrame:
+    """Count and share of each non-null value of one loan-book column (default uf)."""
     return ops.value_counts(_book(spark, data_dir), column)
 
 
 def classify_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loan-book columns per Spark type, with their class and sorted names."""
     return ops.classify_column_types(_book(spark, data_dir))
 
 
