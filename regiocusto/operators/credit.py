@@ -122,6 +122,11 @@ def sliding_30d(clean: DataFrame, days: int = 30) -> DataFrame:
         F.count_if(F.col("estado") == "nao_pago").alias("unpaid"),
         F.sum("amount_due").alias("due"),
         F.sum("amount_paid").alias("paid"))
+    return sliding_from_daily_totals(daily, days)
+
+
+def sliding_from_daily_totals(daily: DataFrame, days: int = 30) -> DataFrame:
+    """Sliding metrics from per-due-date totals (``due_date, n, on_time, unpaid, due, paid``)."""
     span = daily.agg(F.min("due_date").alias("lo"), F.max("due_date").alias("hi"))
     calendar = span.select(F.explode(F.sequence("lo", "hi")).alias("dia"))
     full = calendar.join(daily.withColumnRenamed("due_date", "dia"), "dia", "left")

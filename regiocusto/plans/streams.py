@@ -41,3 +41,12 @@ SELECT run_id, janela_inicio, count(*) FILTER (WHERE st <> 'existente') AS tenta
             ELSE 100.0 * count(*) FILTER (WHERE st = 'sucesso') / count(*) FILTER (WHERE st <> 'existente') END AS taxa_sucesso
 FROM s GROUP BY run_id, janela_inicio
 """
+
+
+def sliding_30d_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thirty-day sliding repayment metrics maintained by the repayments stream."""
+    from regiocusto.streaming import repayment_metrics
+    work = scratch_dir(spark, f"repayment-metrics-{uuid.uuid4().hex}")
+    q = repayment_metrics.start_repayment_metrics(spark, data_dir, work, glob="repayments.parquet")
+    q.awaitTermination()
+    return repayment_metrics.read_metrics(spark, work)

@@ -51,3 +51,17 @@ def test_attempts_monitor_counts_late_and_repeated_rows_once(spark, sf_dir, duck
     attempts_monitor.start_attempts_monitor(spark, src, work, max_files_per_trigger=1).awaitTermination()
     got = attempts_monitor.read_result(spark, work)
     assert_same(got, duck, streams.ATTEMPTS_MONITOR_SQL)
+
+
+def test_sliding_metrics_from_stream_equal_batch(spark, sf_dir, duck, tmp_path):
+    from regiocusto.plans import credit as credit_jobs
+    from regiocusto.streaming import repayment_metrics
+    rep = spark.read.parquet(f"{sf_dir}/repayments.parquet")
+    src, work = str(tmp_path / "src"), str(tmp_path / "work")
+    _deliver(rep.where(F.col("instalment_no") % 2 == 0).orderBy(F.desc("due_date")), src, "a")
+    repayment_metrics.start_repayment_metrics(spark, src, work, buckets=4).awaitTermination()
+    _deliver(rep.where(F.col("instalment_no") % 2 == 1), src, "b")
+    _deliver(rep.where(F.col("loan_id") % 7 == 0), src, "c")
+    repayment_metrics.start_repayment_metrics(spark, src, work, buckets=4, max_files_per_trigger=1).awaitTermination()
+    got = repayment_metrics.read_metrics(spark, work)
+    assert_same(got, duck, credit_jobs.SLIDING_30D_SQL)
