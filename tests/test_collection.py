@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from regiocusto.operators import collection as ops
 from regiocusto.plans import collection
