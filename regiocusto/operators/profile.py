@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from regiocusto.operators.stats import approx_distinct
+
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 DATETIME = (T.DateType, T.TimestampType, T.TimestampNTZType)
 
@@ -72,20 +74,25 @@ def _rows(df: DataFrame) -> Column:
     return df.select(F.count(F.lit(1))).scalar()
 
 
-def column_stats(df: DataFrame, fields) -> DataFrame:
+def column_stats(df: DataFrame, fields, approx: bool = False) -> DataFrame:
     """One row per column: non-null count, distinct count, min, max, mean and exact median.
 
     Computed with a single aggregation; numeric columns get the numeric
-    statistics, others null.
+    statistics, others null.  An exact median of a whole column keeps one
+    entry per distinct value in the final aggregate, so for very large
+    tables ``approx=True`` switches to ``percentile_approx`` (fixed memory,
+    1e-4 rank error) and Theta-sketch distinct counts.
     """
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(fields):
         c = clean_value(f)
-        aggs += [F.count(c).alias(f"n{i}"), F.count_distinct(c).alias(f"d{i}")]
+        distinct = approx_distinct(c.cast("string")) if approx else F.count_distinct(c)
+        aggs += [F.count(c).alias(f"n{i}"), distinct.alias(f"d{i}")]
         if isinstance(f.dataType, NUMERIC):
             x = c.cast("double")
+            median = F.percentile_approx(x, 0.5, 10000) if approx else F.median(x)
             aggs += [F.min(x).alias(f"mi{i}"), F.max(x).alias(f"ma{i}"), F.avg(x).alias(f"me{i}"),
-                     F.median(x).cast("double").alias(f"md{i}")]
+                     median.cast("double").alias(f"md{i}")]
     wide = df.agg(*aggs)
     rows = []
     for i, f in enumerate(fields):
@@ -184,9 +191,9 @@ def fill_rate(stats: DataFrame) -> DataFrame:
                         empty.cast("int").alias("colunas_vazias"))
 
 
-def column_profile(df: DataFrame, fields, order: str = "row_id") -> DataFrame:
+def column_profile(df: DataFrame, fields, order: str = "row_id", approx: bool = False) -> DataFrame:
     """Per column: type, distinct values, nulls and their percent, numeric statistics or examples."""
-    stats = column_stats(df, fields)
+    stats = column_stats(df, fields, approx)
     text_fields = [f for f in fields if not isinstance(f.dataType, NUMERIC)]
     examples = example_values(df, text_fields, order) if text_fields else None
     nulls = F.col("linhas") - F.col("preenchidos")

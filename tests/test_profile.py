@@ -82,3 +82,16 @@ def test_loan_book_profile_numbers(spark, sf_dir, duck):
     a = got["amount"]
     assert (a.minimo, a.maximo, a.media, a.mediana, a.valores_unicos) == pytest.approx(amount)
     assert got["city"].exemplos and got["amount"].exemplos is None
+
+
+def test_approximate_profile_is_close(spark, sf_dir):
+    df = spark.read.parquet(f"{sf_dir}/loan_book.parquet")
+    fields = ops.profiled_columns(df)
+    exact = {r.coluna: r for r in ops.column_stats(df, fields).collect()}
+    approx = {r.coluna: r for r in ops.column_stats(df, fields, approx=True).collect()}
+    for c, e in exact.items():
+        a = approx[c]
+        assert a.preenchidos == e.preenchidos
+        assert abs(a.valores_unicos - e.valores_unicos) <= max(1, 0.05 * e.valores_unicos)
+        if e.mediana is not None:
+            assert e.minimo <= a.mediana <= e.maximo
