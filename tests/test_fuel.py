@@ -31,3 +31,44 @@ def test_matches_duckdb(spark, sf_dir, duck, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_duckdb_on_odd_rows(spark, odd_dir, duck_odd, job, sql):
     assert_same(job(spark, odd_dir), duck_odd, sql)
+
+
+def test_approximate_index_within_bounds(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    from regiocusto.functions.text import parse_price
+    from regiocusto.operators.fuel import with_category
+
+    exact = {tuple(r[:4]): r for r in fuel.fuel_monthly_index(spark, sf_dir).collect()}
+    approx = {tuple(r[:4]): r for r in fuel.approx_monthly_index(spark, sf_dir).collect()}
+    assert set(exact) == set(approx)
+    survey = with_category(fuel.survey_summary_ingest(spark, sf_dir).where(F.col("produto").isNotNull()))
+    prices = (survey.where(F.col("estado").isNotNull())
+              .withColumn("preco", parse_price(F.col("preco_medio_revenda"))).where(F.col("preco").isNotNull())
+              .groupBy("combustivel", "ano", "mes", "estado").agg(F.sort_array(F.collect_list("preco")).alias("v"))
+              .collect())
+    for r in prices:
+        key = (r.combustivel, r.ano, r.mes, r.estado)
+        e, a, values = exact[key], approx[key], list(r.v)
+        n = len(values)
+        ranks = [i + 1 for i, v in enumerate(values) if v == a.preco_mediano]
+        assert any(abs(k - (n + 1) / 2) <= 0.01 * n + 1 for k in ranks)
+        assert a.preco_medio == pytest.approx(e.preco_medio, rel=1e-12)
+        assert (a.preco_min, a.preco_max, a.num_registros) == (e.preco_min, e.preco_max, e.num_registros)
+        if e.num_municipios <= 100:
+            assert a.num_municipios == e.num_municipios
+        else:
+            assert abs(a.num_municipios - e.num_municipios) <= 0.05 * e.num_municipios
+
+
+def test_approximate_distinct_cities(spark, sf_dir):
+    from pyspark.sql import functions as F
+    stations = fuel.survey_station_ingest(spark, sf_dir).where(F.col("estado").isNotNull())
+    exact = {r.estado: r for r in stations.groupBy("estado").agg(
+        F.count_distinct("municipio").alias("m"), F.count_distinct("cnpj").alias("p"),
+        F.count(F.lit(1)).alias("n")).collect()}
+    for r in fuel.approx_distinct_cities(spark, sf_dir).collect():
+        e = exact[r.estado]
+        assert r.registros == e.n
+        for got, want in ((r.municipios, e.m), (r.postos, e.p)):
+            assert got == want if want <= 100 else abs(got - want) <= 0.05 * want
