@@ -79,22 +79,24 @@ def clean_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_survey_tables(spark: SparkSession, data_dir: str, out_dir: str, mode: str = "errorifexists") -> dict:
-    """Write both typed survey tables as Parquet and return the skipped files.
+    """Write both typed survey tables as Parquet, and the files skipped for having no period.
 
-    Writers fail on an existing output unless ``mode='overwrite'`` is given.
-
-    Skipped files (no period in the name) are written beside the tables so a
-    run can be audited.
+    Both kinds come from two passes over the grid (one header aggregation,
+    one join); the combined rows are written once, partitioned by kind, and
+    each typed table is a projection of its partition.  Writers fail on an
+    existing output unless ``mode='overwrite'`` is given.
     """
-    grid = _grid(spark, data_dir)
-    out = {}
+    rows, skipped = grids.survey_tables(_grid(spark, data_dir))
+    combined = f"{out_dir}/survey_rows"
+    rows.write.mode(mode).partitionBy("tipo_dados").parquet(combined)
+    skipped_path = f"{out_dir}/survey_skipped"
+    skipped.write.mode(mode).parquet(skipped_path)
+    written = spark.read.parquet(combined)
+    out = {"survey_rows": combined, "survey_skipped": skipped_path}
     for kind, name in (("resumo", "survey_summary"), ("revendas", "survey_station")):
         path = f"{out_dir}/{name}"
-        grids.survey_table(grid, kind).write.mode(mode).parquet(path)
-        skipped = f"{out_dir}/{name}_skipped"
-        grids.skipped_survey_files(grid, kind).write.mode(mode).parquet(skipped)
+        grids.select_kind(written, kind).write.mode(mode).parquet(path)
         out[name] = path
-        out[name + "_skipped"] = skipped
     return out
 
 

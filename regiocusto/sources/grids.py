@@ -235,3 +235,43 @@ def file_structure(grid: DataFrame, first_rows: int = 3) -> DataFrame:
         F.coalesce(F.transform("_f", lambda s: s["cells"]), F.array().cast("array<array<string>>")).alias("primeiras"),
         F.filter("nomes", lambda x: _contains_any(F.lower(x), STRUCTURE_GEO)).alias("geograficas"),
         F.filter("nomes", lambda x: _contains_any(F.lower(x), STRUCTURE_PRICE)).alias("precos"))
+
+
+def survey_tables(grid: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both survey kinds in two passes over the grid.
+
+    One aggregation finds every file's header (summary and station markers
+    by file kind) and one join places the cells of every data row, so the
+    grid is scanned twice whatever the number of kinds.  Returns the
+    combined rows (every column of both kinds, plus ``tipo_dados``; columns
+    of the other kind are null) and the per-file table of skipped files.
+    """
+    all_columns = list(dict.fromkeys(SUMMARY_COLUMNS + STATION_COLUMNS))
+    names = F.transform("header", lambda x: normalise_name(clean_header(x)))
+    headers = (survey_headers(grid)
+               .withColumn("p", period_from_name(base_name(F.col("file"))))
+               .withColumn("names", names))
+    skipped = headers.where(F.col("p").isNull()).select(
+        "file", base_name(F.col("file")).alias("arquivo"), F.col("tipo").alias("tipo_dados"),
+        F.lit("sem periodo no nome").alias("motivo"))
+
+    def position(c):
+        kinds = [k for k, (_, cols) in SURVEY_KINDS.items() if c in cols]
+        pos = F.array_position("names", c).cast("int") - 1
+        return F.when(F.col("tipo").isin(*kinds), pos).otherwise(F.lit(-1))
+
+    positions = headers.where(F.col("p").isNotNull()).select(
+        "file", "tipo", "header_row_idx", "p", *[position(c).alias(f"pos_{c}") for c in all_columns])
+    data = grid.select("file", "row_idx", "cells").where(F.exists("cells", lambda x: x.isNotNull()))
+    joined = data.join(positions, "file").where(F.col("row_idx") > F.col("header_row_idx"))
+    rows = joined.select(
+        *[F.get("cells", F.col(f"pos_{c}")).alias(c) for c in all_columns],
+        *[F.col(f"p.{k}").alias(k) for k in ("data_inicio", "data_fim", "ano", "mes", "semana_ano", "periodo_string")],
+        F.col("tipo").alias("tipo_dados"), base_name(F.col("file")).alias("arquivo_origem"))
+    return rows, skipped
+
+
+def select_kind(rows: DataFrame, kind: str) -> DataFrame:
+    """One kind's typed table from the combined survey rows."""
+    _, columns = SURVEY_KINDS[kind]
+    return rows.where(F.col("tipo_dados") == kind).select(*columns, *PROVENANCE_COLUMNS)

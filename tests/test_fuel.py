@@ -72,3 +72,18 @@ def test_approximate_distinct_cities(spark, sf_dir):
         assert r.registros == e.n
         for got, want in ((r.municipios, e.m), (r.postos, e.p)):
             assert got == want if want <= 100 else abs(got - want) <= 0.05 * want
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_one_pass_tables_equal_per_kind_tables(spark, request, folder):
+    from collections import Counter
+
+    from regiocusto.sources import grids
+    from tests.compare import spark_rows
+    d = request.getfixturevalue(folder)
+    grid = spark.read.parquet(f"{d}/survey_cells.parquet")
+    rows, skipped = grids.survey_tables(grid)
+    for kind in ("resumo", "revendas"):
+        assert Counter(spark_rows(grids.select_kind(rows, kind))) == Counter(spark_rows(grids.survey_table(grid, kind)))
+    expected = {r.file for k in ("resumo", "revendas") for r in grids.skipped_survey_files(grid, k).collect()}
+    assert {r.file for r in skipped.collect()} == expected
