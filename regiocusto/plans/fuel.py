@@ -47,10 +47,8 @@ def coverage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fuel_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fuel family of every distinct product name of both survey kinds."""
-    grid = _grid(spark, data_dir)
-    products = grids.summary_survey(grid).select("produto").unionByName(
-        grids.station_survey(grid).select("produto"))
-    return fuel.product_families(products)
+    rows, _ = grids.survey_tables(_grid(spark, data_dir))
+    return fuel.product_families(rows.select("produto"))
 
 
 def station_price_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
