@@ -10,7 +10,7 @@ many pages never gathers its rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regiocusto.functions.classify import index_band
@@ -30,22 +30,49 @@ ROW_PATTERN = (r"(?U)<td>(\d+)\s*º</td>\s*<td>([^<]+?)\s*\(([A-Z]{2})\)</td>"
                r"\s*<td>(\d+,\d{3})</td>\s*<td>(\d+,\d{3})</td>\s*<td>(\d+,\d{3})</td>\s*<td>(\d+,\d{3})</td>")
 
 
-def find_index_tables(rows: DataFrame) -> DataFrame:
-    """Per page: the chosen table and its tier (1 by header text, 2 by row content)."""
+def _table_flags(rows: DataFrame) -> DataFrame:
+    """Row-level tier markers: header text (tier 1 parts) and row content (tier 2)."""
     ths = F.transform("th_cells", lambda x: F.lower(strip_edges(x)))
-    tier1 = (F.exists(ths, lambda x: x.contains("ranking") & x.contains("idhm"))
-             | (F.exists(ths, lambda x: x.contains("município")) & F.exists(ths, lambda x: x.contains("idhm"))))
     joined = F.array_join("cells", " ")
-    tier2 = (F.size("cells") >= 3) & joined.rlike("(?U)" + ROW_MARKERS[0]) \
-        & joined.rlike("(?U)" + ROW_MARKERS[1]) & joined.rlike(ROW_MARKERS[2])
-    per_table = rows.groupBy("page_id", "table_idx").agg(
-        F.bool_or(tier1).alias("t1"), F.bool_or(tier2).alias("t2"))
-    tier = F.when(F.col("t1"), F.lit(1)).when(F.col("t2"), F.lit(2))
+    return rows.select(
+        "*",
+        F.exists(ths, lambda x: x.contains("ranking") & x.contains("idhm")).alias("_both"),
+        F.exists(ths, lambda x: x.contains("município")).alias("_mun"),
+        F.exists(ths, lambda x: x.contains("idhm")).alias("_idhm"),
+        ((F.size("cells") >= 3) & joined.rlike("(?U)" + ROW_MARKERS[0])
+         & joined.rlike("(?U)" + ROW_MARKERS[1]) & joined.rlike(ROW_MARKERS[2])).alias("_content"))
+
+
+def _tier(both, mun, idhm, content):
+    return F.when(both | (mun & idhm), F.lit(1)).when(content, F.lit(2))
+
+
+def find_index_tables(rows: DataFrame) -> DataFrame:
+    """Per page: the chosen table and its tier (1 by header text, 2 by row content)."""
+    per_table = _table_flags(rows).groupBy("page_id", "table_idx").agg(
+        *[F.bool_or(c).alias(c) for c in ("_both", "_mun", "_idhm", "_content")])
+    tier = _tier(F.col("_both"), F.col("_mun"), F.col("_idhm"), F.col("_content"))
     best = (per_table.withColumn("tier", tier).where(F.col("tier").isNotNull())
             .groupBy("page_id").agg(F.min(F.struct("tier", "table_idx")).alias("b")))
     return best.select("page_id", F.col("b.table_idx").cast("int").alias("table_idx"), F.col("b.tier").cast("int").alias("tier"))
 
 
+def chosen_table_rows(rows: DataFrame) -> DataFrame:
+    """The rows of each page's chosen table, decided with windows over the page's own rows.
+
+    A page's rows are bounded by the page's size, so partitioning by page
+    never concentrates work, and the parsed rows are consumed once.
+    """
+    flagged = _table_flags(rows)
+    table = Window.partitionBy("page_id", "table_idx")
+    tier = _tier(*[F.bool_or(c).over(table) for c in ("_both", "_mun", "_idhm", "_content")])
+    with_tier = flagged.withColumn("tier", tier)
+    pick = F.min(F.when(F.col("tier").isNotNull(), F.struct("tier", "table_idx"))).over(Window.partitionBy("page_id"))
+    chosen = with_tier.withColumn("_pick", pick)
+    return chosen.where(F.col("_pick.table_idx") == F.col("table_idx")).drop(
+        "_both", "_mun", "_idhm", "_content", "_pick")
+
+
 def rows_by_pattern(pages: DataFrame) -> DataFrame:
     """Index rows matched by the fixed pattern over each page's raw HTML (no range check)."""
     matches = pages.select("page_id", F.posexplode(F.regexp_extract_all("html", F.lit(ROW_PATTERN), 0)).alias("match_idx", "m"))
@@ -56,22 +83,27 @@ def rows_by_pattern(pages: DataFrame) -> DataFrame:
         *[parse_decimal_comma(g[3 + i]).alias(s) for i, s in enumerate(SCORES)])
 
 
-def table_index_rows(rows: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Validated index rows of the chosen tables: ``page_id, ord, ranking, name, uf, scores``."""
-    picked = rows.join(chosen.select("page_id", "table_idx"), ["page_id", "table_idx"]).where(F.size("cells") >= 6)
+def _table_candidates(chosen_rows: DataFrame) -> DataFrame:
+    """Parsed fields of every chosen-table row, with ``_valid`` telling whether it passes the checks."""
     def cell(i):
         return F.get("cells", i)
 
     name_state = split_name_state(cell(1))
-    out = picked.select(
-        "page_id", F.col("row_idx").alias("ord"),
+    out = chosen_rows.select(
+        "page_id", F.col("row_idx").alias("ord"), (F.size("cells") >= 6).alias("_wide"),
         parse_rank(cell(0)).alias("ranking"), name_state["nome"].alias("nome"), name_state["uf"].alias("uf"),
         *[parse_decimal_comma(cell(2 + i)).alias(s) for i, s in enumerate(SCORES)])
-    valid = (F.col("ranking").isNotNull() & (F.col("ranking") > 0) & (F.length("nome") > 2)
+    valid = (F.col("_wide") & F.col("ranking").isNotNull() & (F.col("ranking") > 0) & (F.length("nome") > 2)
              & F.col("idhm_2010").between(0, 1))
     for s in SCORES:
         valid = valid & F.col(s).isNotNull()
-    return out.where(valid).withColumn("metodo_coleta", F.lit(TABLE_METHOD))
+    return out.withColumn("_valid", F.coalesce(valid, F.lit(False))).drop("_wide") \
+        .withColumn("metodo_coleta", F.lit(TABLE_METHOD))
+
+
+def table_index_rows(chosen_rows: DataFrame) -> DataFrame:
+    """Validated index rows of the chosen tables: ``page_id, ord, ranking, nome, uf, scores``."""
+    return _table_candidates(chosen_rows).where("_valid").drop("_valid")
 
 
 def pattern_index_rows(pages: DataFrame) -> DataFrame:
@@ -82,15 +114,31 @@ def pattern_index_rows(pages: DataFrame) -> DataFrame:
             .withColumn("metodo_coleta", F.lit(PATTERN_METHOD)))
 
 
+ROW_FIELDS = ("ord", "ranking", "nome", "uf", *SCORES, "metodo_coleta")
+
+
 def index_rows(pages: DataFrame, rows: DataFrame) -> DataFrame:
-    """All extracted rows of ranking pages before de-duplication, with provenance."""
+    """All extracted rows of ranking pages before de-duplication, with provenance.
+
+    ``rows`` are the parsed table rows of the ranking pages and are read
+    once.  Every chosen-table row enters one union, marked as coming from a
+    table (and carrying its fields only when valid); the pattern fallback
+    runs as a JVM regex over every ranking page and enters the same union.
+    A window over each page then keeps the pattern rows only where the page
+    has no chosen table, so the parsed rows need no second pass.
+    """
     ranking = pages.where(F.col("kind") == "ranking")
-    chosen = find_index_tables(rows.join(ranking.select("page_id"), "page_id", "left_semi"))
-    from_tables = table_index_rows(rows, chosen)
-    fallback = ranking.join(chosen, "page_id", "left_anti")
-    extracted = from_tables.unionByName(pattern_index_rows(fallback))
+    tables = _table_candidates(chosen_table_rows(rows)).select(
+        "page_id", F.lit(1).alias("_table"),
+        F.when(F.col("_valid"), F.struct(*ROW_FIELDS)).alias("r"))
+    patterns = pattern_index_rows(ranking).select("page_id", F.lit(0).alias("_table"), F.struct(*ROW_FIELDS).alias("r"))
+    both = tables.unionByName(patterns)
+    has_table = F.max("_table").over(Window.partitionBy("page_id"))
+    kept = (both.withColumn("_has", has_table)
+            .where(F.col("r").isNotNull() & ((F.col("_table") == 1) | (F.col("_has") == 0)))
+            .select("page_id", "r.*"))
     meta = ranking.select("page_id", F.col("url").alias("url_fonte"), F.col("fetched_at").alias("timestamp_coleta"))
-    return extracted.join(meta, "page_id")
+    return kept.join(meta, "page_id")
 
 
 def development_index(extracted: DataFrame) -> DataFrame:
