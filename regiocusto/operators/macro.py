@@ -107,17 +107,24 @@ def ar2_forecast(index: DataFrame, keys=("combustivel", "estado"), min_points: i
     w = Window.partitionBy(*keys).orderBy("m")
     m1, m2 = F.lag("m", 1).over(w), F.lag("m", 2).over(w)
     v1, v2 = F.lag("y", 1).over(w), F.lag("y", 2).over(w)
+    series = Window.partitionBy(*keys)
     lagged = y.select(
         *keys, "m", "y",
         F.when(m1 == F.col("m") - 1, v1).alias("y1"),
-        F.when(m1 == F.col("m") - 2, v1).when(m2 == F.col("m") - 2, v2).alias("y2"),
-        F.max("m").over(Window.partitionBy(*keys)).alias("last"))
+        F.when(m1 == F.col("m") - 2, v1).when(m2 == F.col("m") - 2, v2).alias("y2"))
+    # The last month's value and its predecessor ride along on every row of
+    # the series, so the fit and the forecast come from one pass.
+    lagged = lagged.select(
+        "*", F.max("m").over(series).alias("last"),
+        F.max_by("y", "m").over(series).alias("y_last"),
+        F.max_by("y1", "m").over(series).alias("y_prev"))
     pts = lagged.where(F.col("y1").isNotNull() & F.col("y2").isNotNull())
-    s = Window.partitionBy(*keys)
-    c = pts.select(*keys, "y", "y1", "y2", F.count(F.lit(1)).over(s).alias("n"), F.avg("y").over(s).alias("my"),
+    s = series
+    c = pts.select(*keys, "y", "y1", "y2", "last", "y_last", "y_prev",
+                   F.count(F.lit(1)).over(s).alias("n"), F.avg("y").over(s).alias("my"),
                    F.avg("y1").over(s).alias("m1"), F.avg("y2").over(s).alias("m2"))
     d1, d2, dy = F.col("y1") - F.col("m1"), F.col("y2") - F.col("m2"), F.col("y") - F.col("my")
-    mom = c.groupBy(*keys, "n", "my", "m1", "m2").agg(
+    mom = c.groupBy(*keys, "n", "my", "m1", "m2", "last", "y_last", "y_prev").agg(
         F.sum(d1 * d1).alias("s11"), F.sum(d2 * d2).alias("s22"), F.sum(d1 * d2).alias("s12"),
         F.sum(d1 * dy).alias("s1y"), F.sum(d2 * dy).alias("s2y"))
     det = F.col("s11") * F.col("s22") - F.col("s12") * F.col("s12")
@@ -126,9 +133,7 @@ def ar2_forecast(index: DataFrame, keys=("combustivel", "estado"), min_points: i
     fit = fit.withColumn("b1", (F.col("s1y") * F.col("s22") - F.col("s2y") * F.col("s12")) / det) \
         .withColumn("b2", (F.col("s2y") * F.col("s11") - F.col("s1y") * F.col("s12")) / det) \
         .withColumn("a", F.col("my") - F.col("b1") * F.col("m1") - F.col("b2") * F.col("m2"))
-    tail = lagged.where(F.col("m") == F.col("last")).select(*keys, "last", F.col("y").alias("y_last"),
-                                                             F.col("y1").alias("y_prev"))
-    out = fit.join(tail, keys)
+    out = fit
     nxt = F.col("last") + 1
     return out.select(
         *keys, F.floor(nxt / 12).cast("int").alias("ano"), (nxt % 12 + 1).cast("int").alias("mes"),

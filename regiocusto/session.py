@@ -68,3 +68,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A sub-folder of the checkpoint folder for intermediate tables."""
     return os.path.join(checkpoint_dir(spark), name)
+
+
+def materialize(df):
+    """Write a derived table once to the checkpoint folder and read it back.
+
+    Used where one expensive intermediate (a typed survey table, the parsed
+    index pages) feeds several branches of a job, so it is computed once
+    instead of once per branch; the lineage is cut, so a lost executor
+    re-reads the written copy instead of recomputing it.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -54,6 +54,13 @@ def test_ar2_matches_least_squares(spark, sf_dir):
         r = got[key]
         assert (r.ano, r.mes) == ((last + 1) // 12, (last + 1) % 12 + 1)
         assert np.allclose([r.a, r.b1, r.b2], coef, rtol=1e-6, atol=1e-6)
+        series = {int(a) * 12 + int(m) - 1: v for a, m, v in
+                  zip(*[idx[(idx.combustivel == key[0]) & (idx.estado == key[1])][c] for c in ("ano", "mes", "preco_medio")])}
+        if last - 1 in series:
+            want = coef[0] + coef[1] * series[last] + coef[2] * series[last - 1]
+            assert r.previsao == pytest.approx(want, rel=1e-6, abs=1e-6)
+        else:
+            assert r.previsao is None
 
 
 def test_real_price_deflator(spark, sf_dir):
