@@ -257,17 +257,27 @@ def year_over_year(long: DataFrame) -> DataFrame:
 
 
 def top_bottom_cities(long: DataFrame, n: int = 5) -> DataFrame:
-    """The n dearest and n cheapest cities by unrounded mean value."""
+    """The n dearest and n cheapest cities by unrounded mean value.
+
+    Both rankings are windows over the per-city means (one row per city),
+    computed in one pass; a city can appear in both groups.
+    """
     means = long.groupBy("cidade").agg(F.avg("valor_cesta_basica").alias("media"))
-    top = means.withColumn("posicao", F.row_number().over(Window.orderBy(F.desc("media"), F.asc("cidade"))))
-    low = means.withColumn("posicao", F.row_number().over(Window.orderBy(F.asc("media"), F.asc("cidade"))))
-    return (top.where(F.col("posicao") <= n).select(F.lit("mais_caras").alias("grupo"), "posicao", "cidade", "media")
-            .unionByName(low.where(F.col("posicao") <= n)
-                         .select(F.lit("mais_baratas").alias("grupo"), "posicao", "cidade", "media")))
+    ranked = means.select(
+        "cidade", "media",
+        F.row_number().over(Window.orderBy(F.desc("media"), F.asc("cidade"))).alias("_top"),
+        F.row_number().over(Window.orderBy(F.asc("media"), F.asc("cidade"))).alias("_low"))
+    entries = F.array(
+        F.when(F.col("_top") <= n, F.struct(F.lit("mais_caras").alias("grupo"), F.col("_top").alias("posicao"))),
+        F.when(F.col("_low") <= n, F.struct(F.lit("mais_baratas").alias("grupo"), F.col("_low").alias("posicao"))))
+    out = ranked.where((F.col("_top") <= n) | (F.col("_low") <= n)).select(
+        "cidade", "media", F.explode(F.array_compact(entries)).alias("g"))
+    return out.select("g.grupo", F.col("g.posicao").cast("int").alias("posicao"), "cidade", "media")
 
 
 def distinct_values(long: DataFrame) -> DataFrame:
-    """Sorted distinct cities and years."""
-    cities = long.where(F.col("cidade").isNotNull()).select(F.lit("cidade").alias("campo"), F.col("cidade").alias("valor"))
-    years = long.where(F.col("ano").isNotNull()).select(F.lit("ano").alias("campo"), F.col("ano").cast("string").alias("valor"))
-    return cities.unionByName(years).distinct().orderBy("campo", "valor")
+    """Sorted distinct cities and years, from one pass over the long table."""
+    pairs = F.array(F.struct(F.lit("cidade").alias("campo"), F.col("cidade").alias("valor")),
+                    F.struct(F.lit("ano").alias("campo"), F.col("ano").cast("string").alias("valor")))
+    out = long.select(F.explode(pairs).alias("p")).select("p.campo", "p.valor").where(F.col("valor").isNotNull())
+    return out.distinct().orderBy("campo", "valor")

@@ -157,8 +157,10 @@ def portfolio_drift(book: DataFrame, reference_year: int = 2018, first_month=(20
     ref = amounts.where(F.year("signed_at") == reference_year)
     deciles = [F.expr(f"percentile_disc({k / 10}) WITHIN GROUP (ORDER BY amount)") for k in range(1, 10)]
     cuts = ref.select(F.array(*deciles)).scalar()
-    above = [F.when(F.col("amount") > F.get(cuts, k), 1).otherwise(0) for k in range(9)]
-    binned = amounts.withColumn("bin", sum(above[1:], above[0]))
+    # The cut points enter the plan once, as a column, and each bin test reads that column.
+    with_cuts = amounts.withColumn("_cuts", cuts)
+    above = [F.when(F.col("amount") > F.get(F.col("_cuts"), k), 1).otherwise(0) for k in range(9)]
+    binned = with_cuts.withColumn("bin", sum(above[1:], above[0])).drop("_cuts")
     expected = (binned.where(F.year("signed_at") == reference_year).groupBy("bin").agg(F.count(F.lit(1)).alias("c")))
     ref_total = F.sum("c").over(Window.partitionBy())
     expected = expected.select("bin", (F.col("c") / ref_total).alias("e"))
@@ -245,8 +247,10 @@ def recovery_rates(clean: DataFrame, book: DataFrame) -> DataFrame:
     defaulted = book.where(F.col("defaulted") == 1).select(F.col("row_id").alias("loan_id"))
     c = clean.join(defaulted, "loan_id", "left_semi")
     bad = F.col("estado").isin("nao_pago", "atraso_longo")
-    start = c.groupBy("loan_id").agg(F.min(F.when(bad, F.col("instalment_no"))).alias("inicio_default"))
-    after = c.join(start, "loan_id").where(F.col("instalment_no") >= F.col("inicio_default"))
+    # The default point comes from a window over the loan's own instalments
+    # (bounded per loan), so the instalments are read once.
+    start = F.min(F.when(bad, F.col("instalment_no"))).over(Window.partitionBy("loan_id"))
+    after = c.withColumn("inicio_default", start).where(F.col("instalment_no") >= F.col("inicio_default"))
     agg = after.groupBy("loan_id", "inicio_default").agg(
         F.sum("amount_due").alias("valor_devido"), F.coalesce(F.sum("amount_paid"), F.lit(0.0)).alias("valor_recuperado"))
     raw = F.try_divide(F.col("valor_recuperado"), F.col("valor_devido"))
