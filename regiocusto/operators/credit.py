@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from regiocusto.session import materialize
+
 STATES = ("em_dia", "atraso", "atraso_longo", "nao_pago")
 ON_TIME_DAYS = 5
 LATE_DAYS = 30
@@ -161,14 +163,16 @@ def portfolio_drift(book: DataFrame, reference_year: int = 2018, first_month=(20
     with_cuts = amounts.withColumn("_cuts", cuts)
     above = [F.when(F.col("amount") > F.get(F.col("_cuts"), k), 1).otherwise(0) for k in range(9)]
     binned = with_cuts.withColumn("bin", sum(above[1:], above[0])).drop("_cuts")
-    expected = (binned.where(F.year("signed_at") == reference_year).groupBy("bin").agg(F.count(F.lit(1)).alias("c")))
+    # One count table per (year, month, bin) feeds the reference shares, the
+    # monthly shares and the monthly totals.
+    counts = materialize(binned.groupBy(F.year("signed_at").alias("ano"), F.month("signed_at").alias("mes"), "bin")
+                         .agg(F.count(F.lit(1)).alias("c")))
+    expected = counts.where(F.col("ano") == reference_year).groupBy("bin").agg(F.sum("c").alias("c"))
     ref_total = F.sum("c").over(Window.partitionBy())
     expected = expected.select("bin", (F.col("c") / ref_total).alias("e"))
     y0, m0 = first_month
-    monthly = binned.withColumn("ano", F.year("signed_at")).withColumn("mes", F.month("signed_at")).where(
-        (F.col("ano") * 12 + F.col("mes")) >= (y0 * 12 + m0))
-    counts = monthly.groupBy("ano", "mes", "bin").agg(F.count(F.lit(1)).alias("c"))
-    totals = monthly.groupBy("ano", "mes").agg(F.count(F.lit(1)).alias("contratos"))
+    counts = counts.where((F.col("ano") * 12 + F.col("mes")) >= (y0 * 12 + m0))
+    totals = counts.groupBy("ano", "mes").agg(F.sum("c").alias("contratos"))
     bins = totals.select("ano", "mes", "contratos", F.explode(F.sequence(F.lit(0), F.lit(9))).alias("bin"))
     shares = (bins.join(counts, ["ano", "mes", "bin"], "left").join(F.broadcast(expected), "bin", "left")
               .select("ano", "mes", "contratos",
