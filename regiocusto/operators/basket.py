@@ -40,21 +40,27 @@ def with_year(grid: DataFrame) -> DataFrame:
     return grid.withColumn("ano", year_from_name(F.col("file"))).where(F.col("ano").isNotNull())
 
 
-def _plausible(x):
+def plausible(x, lower: float = LOWER, upper: float = UPPER):
+    """True for cell text that is a plain number strictly between ``lower`` and ``upper``."""
     v = to_number(x)
-    return (v > LOWER) & (v < UPPER)
+    return (v > lower) & (v < upper)
 
 
-def dense_rows(grid: DataFrame, min_plausible: int = MIN_PLAUSIBLE) -> DataFrame:
-    """Per file, the lowest data row with at least ``min_plausible`` plausible values.
+def filterplausible(df: DataFrame, column: str, lower: float = LOWER, upper: float = UPPER) -> DataFrame:
+    """Keep rows whose ``column`` is a plain number strictly between the bounds."""
+    return df.where(plausible(F.col(column), lower, upper))
+
+
+def dense_rows(grid: DataFrame, minplausible: int = MIN_PLAUSIBLE) -> DataFrame:
+    """Per file, the lowest data row with at least ``minplausible`` plausible values.
 
     Returns ``file, ano, row_idx, plausible, cells``.  Files without one are absent.
     """
     rows = with_year(grid).where(F.col("row_idx") >= 1)
     counted = rows.withColumn(
         "plausible",
-        F.size(F.filter(F.slice("cells", 2, CITY_COLUMNS), _plausible)).cast("int"))
-    best = (counted.where(F.col("plausible") >= min_plausible)
+        F.size(F.filter(F.slice("cells", 2, CITY_COLUMNS), lambda x: plausible(x))).cast("int"))
+    best = (counted.where(F.col("plausible") >= minplausible)
             .groupBy("file", "ano")
             .agg(F.min(F.struct("row_idx", "plausible", "cells")).alias("b")))
     return best.select("file", "ano", "b.row_idx", "b.plausible", "b.cells")
@@ -64,8 +70,12 @@ def find_dense_row(grid: DataFrame) -> DataFrame:
     return dense_rows(grid).select("file", "ano", F.col("row_idx").cast("int"), "plausible")
 
 
-def _labelled_cells(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    """Explode cells from column 1 on and label them by position."""
+def label_columns_by_position(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Explode cells from column 1 on and label column i with the label table's city at position i.
+
+    Columns without a label are dropped.  The label table is a fixed
+    reference table (one row per position), so it is broadcast.
+    """
     cells = rows.select("*", F.posexplode("cells").alias("pos", "cell")).drop("cells").where(F.col("pos") >= 1)
     lab = F.broadcast(labels.select(F.col("position").alias("pos"), F.col("city").alias("cidade")))
     return cells.join(lab, "pos")
@@ -86,7 +96,7 @@ def long_table(grid: DataFrame, labels: DataFrame, run_time: dt.datetime | None
         picked = with_year(grid).where(F.col("row_idx") >= 1).select("file", "ano", "row_idx", "cells")
     else:
         raise ValueError(f"rows must be 'dense' or 'all', not {rows!r}")
-    cells = _labelled_cells(picked, labels).where(_plausible(F.col("cell")))
+    cells = label_columns_by_position(picked, labels).where(plausible(F.col("cell")))
     periodo = F.when(F.col("ano") < CUTOFF_YEAR, F.concat(F.lit("Jan-Dez "), F.col("ano").cast("string"))) \
         .otherwise(F.concat(F.lit("Jan-Jul "), F.col("ano").cast("string")))
     return cells.select(
@@ -155,7 +165,7 @@ def unpivot_first_non_null(grid: DataFrame) -> DataFrame:
 def unpivot_positional(grid: DataFrame, labels: DataFrame) -> DataFrame:
     """Sheet row 1 of each file, cities named by position from the label table."""
     row1 = with_year(grid).where(F.col("row_idx") == 1).select("file", "ano", "cells")
-    cells = _labelled_cells(row1, labels).withColumn("v", to_number(F.col("cell"))).where(F.col("v") > 0)
+    cells = label_columns_by_position(row1, labels).withColumn("v", to_number(F.col("cell"))).where(F.col("v") > 0)
     return cells.select(F.col("ano").cast("int"), "cidade", F.col("v").alias("valor_cesta_basica"),
                         base_name(F.col("file")).alias("arquivo_origem"))
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regiocusto.functions.classify import index_band
+from regiocusto.operators.tables import dedup_by_key
 from regiocusto.functions.text import parse_decimal_comma, parse_rank, split_name_state, strip_edges, title_case
 
 SCORES = ("idhm_2010", "idhm_renda_2010", "idhm_longevidade_2010", "idhm_educacao_2010")
@@ -101,6 +102,15 @@ def _table_candidates(chosen_rows: DataFrame) -> DataFrame:
         .withColumn("metodo_coleta", F.lit(TABLE_METHOD))
 
 
+def filter_index_rows(rows: DataFrame) -> DataFrame:
+    """Keep index rows whose four scores parse, overall score in [0, 1], name over 2 characters, rank above 0."""
+    valid = (F.col("ranking").isNotNull() & (F.col("ranking") > 0) & (F.length("nome") > 2)
+             & F.col("idhm_2010").between(0, 1))
+    for s in SCORES:
+        valid = valid & F.col(s).isNotNull()
+    return rows.where(valid)
+
+
 def table_index_rows(chosen_rows: DataFrame) -> DataFrame:
     """Validated index rows of the chosen tables: ``page_id, ord, ranking, nome, uf, scores``."""
     return _table_candidates(chosen_rows).where("_valid").drop("_valid")
@@ -144,14 +154,13 @@ def index_rows(pages: DataFrame, rows: DataFrame) -> DataFrame:
 def development_index(extracted: DataFrame) -> DataFrame:
     """Banded, title-cased rows, first per (municipio, uf) in page and row order."""
     df = extracted.withColumn("municipio", title_case(F.col("nome")))
-    payload = F.struct("page_id", "ord", "ranking", *SCORES, "url_fonte", "timestamp_coleta", "metodo_coleta")
-    first = df.groupBy("municipio", "uf").agg(F.min(payload).alias("r"))
+    first = dedup_by_key(df.select("municipio", "uf", "page_id", "ord", "ranking", *SCORES, "url_fonte",
+                                   "timestamp_coleta", "metodo_coleta"),
+                         ["municipio", "uf"], ["page_id", "ord"])
     return first.select(
-        F.col("r.ranking").cast("int").alias("ranking_nacional"), "municipio", "uf",
-        *[F.col(f"r.{s}").alias(s) for s in SCORES],
-        index_band(F.col("r.idhm_2010")).alias("categoria_idh"),
-        F.col("r.url_fonte").alias("url_fonte"), F.col("r.timestamp_coleta").alias("timestamp_coleta"),
-        F.col("r.metodo_coleta").alias("metodo_coleta"), F.lit(CENSUS_YEAR).alias("ano_censo"))
+        F.col("ranking").cast("int").alias("ranking_nacional"), "municipio", "uf", *SCORES,
+        index_band(F.col("idhm_2010")).alias("categoria_idh"), "url_fonte", "timestamp_coleta", "metodo_coleta",
+        F.lit(CENSUS_YEAR).alias("ano_censo"))
 
 
 def pages_without_rows(pages: DataFrame, extracted: DataFrame) -> DataFrame:
@@ -180,6 +189,14 @@ def state_index_summary(index: DataFrame, n: int = 10) -> DataFrame:
             .orderBy(F.desc("municipios"), F.asc("uf")).limit(n))
 
 
+def best_per_group(index: DataFrame, group: str = "uf") -> DataFrame:
+    """Highest-scoring city per group (state by default); ties to the lowest rank, then name."""
+    best = F.min_by(F.struct("municipio", "ranking_nacional", "idhm_2010"),
+                    F.struct(-F.col("idhm_2010"), "ranking_nacional", "municipio"))
+    return (index.where(F.col(group).isNotNull()).groupBy(group).agg(best.alias("b"))
+            .select(group, "b.municipio", "b.ranking_nacional", "b.idhm_2010"))
+
+
 def best_per_state(index: DataFrame) -> DataFrame:
     """Highest-scoring city per state; ties to the lowest rank, then name."""
     best = F.min_by(F.struct("municipio", "ranking_nacional", "idhm_2010"),

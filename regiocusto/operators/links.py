@@ -9,16 +9,18 @@ from regiocusto.functions.classify import link_kind
 from regiocusto.functions.periods import DATE_PAIR
 
 
-def survey_link_catalog(links: DataFrame) -> DataFrame:
-    """Survey workbook links with kind, period, year and file name.
-
-    Kept: hrefs ending '.xlsx' and holding 'arquivos-lpc' (case-sensitive),
-    'resumo' or 'revendas' in any case, and a date pair.  Duplicates stay.
-    """
+def filter_survey_links(links: DataFrame) -> DataFrame:
+    """Keep hrefs ending '.xlsx' and holding 'arquivos-lpc' (case-sensitive), 'resumo' or
+    'revendas' in any case, and a date pair."""
     low = F.lower(F.col("href"))
     keep = (F.col("href").endswith(".xlsx") & F.col("href").contains("arquivos-lpc")
             & (low.contains("resumo") | low.contains("revendas")) & F.col("href").rlike(DATE_PAIR))
-    df = links.where(keep)
+    return links.where(keep)
+
+
+def survey_link_catalog(links: DataFrame) -> DataFrame:
+    """Survey workbook links with kind, period, year and file name; duplicates stay."""
+    df = filter_survey_links(links)
     start = F.regexp_extract("href", DATE_PAIR, 1)
     end = F.regexp_extract("href", DATE_PAIR, 2)
     return df.select(

@@ -55,3 +55,14 @@ def value_counts(df: DataFrame, column: str, by_key: bool = False) -> DataFrame:
               .groupBy("valor").agg(F.count(F.lit(1)).alias("contagem")))
     out = percent_of_total(counts, "contagem", places=None)
     return out.orderBy("valor") if by_key else out.orderBy(F.desc("contagem"), F.asc("valor"))
+
+
+def dedup_by_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Keep the first row per key in an explicit order (nulls in keys compare equal).
+
+    A ``min(struct(order..., row))`` aggregation picks the row, so a key
+    repeated many times is combined map-side instead of sorted in one task.
+    """
+    rest = [c for c in df.columns if c not in keys and c not in order]
+    first = df.groupBy(*keys).agg(F.min(F.struct(*order, *rest)).alias("_r"))
+    return first.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in order + rest]).select(*df.columns)

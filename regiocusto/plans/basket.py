@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from regiocusto import tables
 from regiocusto.operators import basket
 from regiocusto.plans import sqlbits as q
+from regiocusto.sinks.outputs import write_report_bundle
 
 
 def _grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,10 +109,7 @@ def write_basket_report(spark: SparkSession, data_dir: str, out_dir: str,
         "resumo": basket.basket_summary(long, run_time),
     }
     paths = {"dados": long_path}
-    for name, df in sheets.items():
-        path = f"{out_dir}/{name}"
-        df.coalesce(1).write.mode(mode).parquet(path)
-        paths[name] = path
+    paths.update(write_report_bundle({name: df.coalesce(1) for name, df in sheets.items()}, out_dir, mode))
     return paths
 
 

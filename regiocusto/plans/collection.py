@@ -91,10 +91,8 @@ def collection_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_run_logs(spark: SparkSession, data_dir: str, out_dir: str, mode: str = "errorifexists") -> str:
     """Write one JSON log per run (a folder per run_id)."""
-    path = f"{out_dir}/run_logs"
-    (collection_run_log(spark, data_dir).repartition("run_id")
-     .write.mode(mode).partitionBy("run_id").json(path))
-    return path
+    from regiocusto.sinks.outputs import write_run_log
+    return write_run_log(collection_run_log(spark, data_dir), f"{out_dir}/run_logs", "run_id", mode)
 
 
 def running_progress(spark: SparkSession, data_dir: str, step: int = 5) -> DataFrame:

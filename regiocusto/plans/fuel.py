@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from regiocusto import tables
 from regiocusto.operators import fuel
 from regiocusto.plans import sqlbits
+from regiocusto.sinks.outputs import parquet_inventory, write_by_category
 from regiocusto.sources import grids
 
 
@@ -108,12 +109,9 @@ def write_fuel_indices(spark: SparkSession, data_dir: str, out_dir: str, survey:
     promoted again.
     """
     survey = survey_summary_ingest(spark, data_dir) if survey is None else survey
-    rows_path = f"{out_dir}/survey_by_category"
-    (fuel.survey_by_category(survey).repartition("combustivel_principal", "ano")
-     .write.mode(mode).partitionBy("combustivel_principal").parquet(rows_path))
-    index_path = f"{out_dir}/monthly_index"
-    (fuel.monthly_price_index(survey).write.mode(mode)
-     .partitionBy("combustivel").parquet(index_path))
+    rows_path = write_by_category(fuel.survey_by_category(survey), f"{out_dir}/survey_by_category",
+                                  "combustivel_principal", mode)
+    index_path = write_by_category(fuel.monthly_price_index(survey), f"{out_dir}/monthly_index", "combustivel", mode)
     return {"survey_by_category": rows_path, "monthly_index": index_path}
 
 
@@ -142,19 +140,8 @@ def survey_output_readback(spark: SparkSession, data_dir: str, out_dir: str | No
         survey = spark.read.parquet(written["survey_summary"])
         write_fuel_indices(spark, data_dir, out_dir, survey)
         write_regional_index(spark, data_dir, out_dir, survey)
-    parts = []
-    for name in ("survey_summary", "survey_station", "survey_by_category", "monthly_index", "regional_index"):
-        df = spark.read.parquet(f"{out_dir}/{name}")
-        parts.append(df.select(F.lit(name).alias("saida"),
-                               F.col("_metadata.file_path").alias("arquivo"),
-                               F.col("_metadata.file_size").alias("bytes")))
-    files = parts[0]
-    for p in parts[1:]:
-        files = files.unionByName(p)
-    per_file = files.groupBy("saida", "arquivo").agg(F.count(F.lit(1)).alias("linhas"), F.max("bytes").alias("bytes"))
-    return per_file.rollup("saida", "arquivo").agg(
-        F.sum("linhas").alias("linhas"), F.sum("bytes").alias("bytes"),
-        F.count(F.lit(1)).alias("arquivos"))
+    names = ("survey_summary", "survey_station", "survey_by_category", "monthly_index", "regional_index")
+    return parquet_inventory(spark, {name: f"{out_dir}/{name}" for name in names})
 
 
 # ---------------------------------------------------------------------------

@@ -75,7 +75,7 @@ def state_index_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """The highest-scoring city of each state."""
-    return devindex.best_per_state(development_index_table(spark, data_dir))
+    return devindex.best_per_group(development_index_table(spark, data_dir))
 
 
 def top_ranked_cities(spark: SparkSession, data_dir: str) -> DataFrame:

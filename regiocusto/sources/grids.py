@@ -57,6 +57,24 @@ def has_marker(cells: Column, markers) -> Column:
     return F.exists(cells, lambda x: F.lower(x).isin(list(markers)))
 
 
+def drop_empty_rows(grid: DataFrame) -> DataFrame:
+    """Drop grid rows whose cells are all null."""
+    return grid.where(F.exists("cells", lambda x: x.isNotNull()))
+
+
+def attach_provenance(df: DataFrame, kind: str, file_col: str = "file") -> DataFrame:
+    """Add the period fields of the file name, the data kind and the source file's base name.
+
+    Rows of files whose name holds no valid date pair are dropped.
+    """
+    p = period_from_name(base_name(F.col(file_col)))
+    return (df.withColumn("_p", p).where(F.col("_p").isNotNull())
+            .withColumns({k: F.col(f"_p.{k}") for k in PROVENANCE_COLUMNS if k not in ("tipo_dados", "arquivo_origem")})
+            .withColumn("tipo_dados", F.lit(kind))
+            .withColumn("arquivo_origem", base_name(F.col(file_col)))
+            .drop("_p"))
+
+
 def survey_kind(file: Column) -> Column:
     """'resumo' or 'revendas' by the base name, else null."""
     name = base_name(file)
@@ -142,7 +160,7 @@ def survey_table(grid: DataFrame, kind: str, carry: tuple = ()) -> DataFrame:
     positions = headers.select(
         "file", "header_row_idx", "p",
         *[(F.array_position("names", c).cast("int") - 1).alias(f"pos_{c}") for c in columns])
-    data = rows.select("file", "row_idx", "cells", *carry).where(F.exists("cells", lambda x: x.isNotNull()))
+    data = drop_empty_rows(rows.select("file", "row_idx", "cells", *carry))
     joined = data.join(positions, "file").where(F.col("row_idx") > F.col("header_row_idx"))
     return joined.select(
         *[F.get("cells", F.col(f"pos_{c}")).alias(c) for c in columns],

@@ -124,18 +124,18 @@ class TableParser(HTMLParser):
             self._close_row(self._tables.pop())
 
 
+def resolve_url(href: str, base_url: str | None) -> str:
+    """An href starting with 'http' as is; others resolved against the page URL (RFC 3986)."""
+    if href.startswith("http") or not base_url:
+        return href
+    return urljoin(base_url, href)
+
+
 def page_links(html: str, base_url: str | None):
     p = LinkParser()
     p.feed(html or "")
     p.close()
-    out = []
-    for href, text in p.links:
-        if href.startswith("http") or not base_url:
-            url = href
-        else:
-            url = urljoin(base_url, href)
-        out.append((href, text, url))
-    return out
+    return [(href, text, resolve_url(href, base_url)) for href, text in p.links]
 
 
 def page_tables(html: str):
