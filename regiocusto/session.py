@@ -27,6 +27,9 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Checkpointed intermediates are removed by Spark once nothing refers to
+    # them any more, so repeated jobs do not fill the shared checkpoint folder.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (the attempts de-duplication) lives on local disk in
     # RocksDB rather than on the executor heap, and is backed up to the checkpoint.
     "spark.sql.streaming.stateStore.providerClass":
