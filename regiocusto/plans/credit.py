@@ -153,3 +153,36 @@ def loan_cost_stress(spark: SparkSession, data_dir: str, income: DataFrame | Non
                 .join(F.broadcast(labels.select(F.col("city").alias("cidade"), "uf")), "cidade")
                 .groupBy("uf", "ano").agg(F.avg("valor_cesta_basica").alias("cesta_media")))
     return credit.cost_stress(_clean(spark, data_dir), tables.load(spark, data_dir, "loan_book"), by_state, income)
+
+
+PAYMENT_STATE_LABELS_SQL = _CLEAN + """
+, g AS (SELECT loan_id, count(*) AS parcelas, count(paid_at) AS pagas,
+               count(*) FILTER (WHERE estado = 'atraso') AS late,
+               max(instalment_no) FILTER (WHERE paid_at IS NOT NULL) AS last_paid,
+               min(instalment_no) FILTER (WHERE paid_at IS NULL) AS first_unpaid,
+               min(instalment_no) AS first_no, sum(amount_due) AS valor_devido,
+               coalesce(sum(amount_paid), 0.0) AS valor_pago
+        FROM s GROUP BY loan_id),
+p AS (SELECT *, CASE WHEN valor_devido = 0 THEN NULL ELSE valor_pago / valor_devido END AS taxa,
+             CASE WHEN pagas = parcelas THEN (CASE WHEN late > 0.7 * pagas THEN 'adimplente_lucrativo' ELSE 'adimplente_pontual' END)
+                  WHEN pagas BETWEEN 1 AND 3 AND last_paid - first_no + 1 = pagas AND first_unpaid = last_paid + 1 THEN 'abandono_precoce'
+                  WHEN coalesce(CASE WHEN valor_devido = 0 THEN NULL ELSE valor_pago / valor_devido END, 0.0) >= 0.3 THEN 'inadimplente_parcial'
+                  ELSE 'inadimplente_total' END AS perfil
+      FROM g)
+SELECT loan_id, perfil,
+       CASE perfil WHEN 'adimplente_pontual' THEN 1 WHEN 'adimplente_lucrativo' THEN 2 WHEN 'abandono_precoce' THEN 3
+                   WHEN 'inadimplente_parcial' THEN 4 ELSE 5 END AS regiao,
+       parcelas, pagas, valor_devido, valor_pago, taxa AS taxa_pagamento
+FROM p
+"""
+
+RECOVERY_RATE_SQL = _CLEAN + """
+, dft AS (SELECT row_id AS loan_id FROM loan_book WHERE defaulted = 1),
+dc AS (SELECT s.* FROM s JOIN dft ON dft.loan_id = s.loan_id),
+st AS (SELECT loan_id, min(instalment_no) FILTER (WHERE estado IN ('nao_pago', 'atraso_longo')) AS inicio FROM dc GROUP BY loan_id),
+a AS (SELECT dc.loan_id, st.inicio, sum(amount_due) AS devido, coalesce(sum(amount_paid), 0.0) AS recuperado
+      FROM dc JOIN st ON st.loan_id = dc.loan_id WHERE dc.instalment_no >= st.inicio GROUP BY dc.loan_id, st.inicio)
+SELECT dft.loan_id, CAST(a.inicio AS INTEGER) AS inicio_default, a.devido AS valor_devido, a.recuperado AS valor_recuperado,
+       CASE WHEN a.devido IS NULL OR a.devido = 0 THEN NULL ELSE least(1.0, greatest(0.0, a.recuperado / a.devido)) END AS taxa_recuperacao
+FROM dft LEFT JOIN a ON a.loan_id = dft.loan_id
+"""

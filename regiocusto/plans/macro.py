@@ -127,3 +127,19 @@ rep AS (SELECT 2022 AS ano, NULL::VARCHAR AS uf, NULL::DOUBLE AS valor_milhoes,
         FROM a WHERE i >= 2 AND len(arr) >= 6 AND arr[5] IS NOT NULL AND arr[5] NOT IN ('', '...'))
 SELECT DISTINCT * FROM (SELECT * FROM proj UNION ALL SELECT * FROM rep)
 """
+
+
+REAL_FUEL_PRICE_SQL = f"""
+WITH s AS ({INFLATION_SERIES_SQL.replace("ORDER BY data, payload_id, periodo", "")}),
+f AS (SELECT s.*, a.fetched_at FROM s JOIN api_payloads a ON a.payload_id = s.payload_id
+      WHERE s.localidade = 'Brasil' AND starts_with(s.variavel, 'IPCA')),
+l AS (SELECT ano * 12 + mes - 1 AS m, arg_max(valor, (fetched_at, payload_id)) AS valor FROM f GROUP BY ano, mes),
+months AS (SELECT unnest(range(2018 * 12, (SELECT max(m) FROM l) + 1)) AS m),
+full_months AS (SELECT months.m, l.valor FROM months LEFT JOIN l ON l.m = months.m),
+d AS (SELECT m, CASE WHEN sum(CASE WHEN valor IS NULL THEN 1 ELSE 0 END) OVER w = 0
+                     THEN product(1 + coalesce(valor, 0) / 100) OVER w END AS deflator
+      FROM full_months WINDOW w AS (ORDER BY m ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+i AS ({fuel.MONTHLY_PRICE_INDEX_SQL})
+SELECT i.combustivel, i.ano, i.mes, i.estado, i.preco_medio, d.deflator, i.preco_medio / d.deflator AS preco_real
+FROM i LEFT JOIN d ON d.m = i.ano * 12 + i.mes - 1
+"""

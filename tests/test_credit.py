@@ -17,6 +17,8 @@ CASES = [
     (jobs.borrower_payment_features, jobs.PAYMENT_FEATURES_SQL),
     (jobs.sliding_30d_metrics, jobs.SLIDING_30D_SQL),
     (jobs.portfolio_drift, jobs.PORTFOLIO_DRIFT_SQL),
+    (jobs.payment_state_labels, jobs.PAYMENT_STATE_LABELS_SQL),
+    (jobs.recovery_rate, jobs.RECOVERY_RATE_SQL),
 ]
 
 

@@ -18,6 +18,7 @@ def test_inflation_and_tax_match_duckdb(spark, request, folder):
     con = duck_for(d)
     assert_same(macro.inflation_series_snapshot(spark, d), con, macro.INFLATION_SERIES_SQL)
     assert_same(macro.state_tax_table(spark, d), con, macro.STATE_TAX_SQL)
+    assert_same(macro.real_fuel_price(spark, d), con, macro.REAL_FUEL_PRICE_SQL)
 
 
 def test_series_defaults_and_sentinels(spark):
