@@ -186,3 +186,21 @@ SELECT dft.loan_id, CAST(a.inicio AS INTEGER) AS inicio_default, a.devido AS val
        CASE WHEN a.devido IS NULL OR a.devido = 0 THEN NULL ELSE least(1.0, greatest(0.0, a.recuperado / a.devido)) END AS taxa_recuperacao
 FROM dft LEFT JOIN a ON a.loan_id = dft.loan_id
 """
+
+
+def _cost_stress_sql() -> str:
+    from regiocusto.plans.basket import BASKET_LONG_SQL
+    return _CLEAN + f"""
+, debt AS (SELECT loan_id, sum(amount_due) - coalesce(sum(amount_paid), 0.0) AS divida FROM s GROUP BY loan_id),
+cost AS (SELECT lb.uf, b.ano, avg(b.valor_cesta_basica) AS cesta
+         FROM ({BASKET_LONG_SQL}) b JOIN basket_labels lb ON lb.city = b.cidade GROUP BY lb.uf, b.ano),
+loans AS (SELECT row_id AS loan_id, uf, CAST(year(signed_at) AS INTEGER) AS ano FROM loan_book),
+matched AS (SELECT loans.loan_id, arg_max(cost.cesta, cost.ano) AS custo
+         FROM loans JOIN cost ON cost.uf = loans.uf AND cost.ano <= loans.ano GROUP BY loans.loan_id)
+SELECT loans.loan_id, loans.uf, loans.ano, coalesce(debt.divida, 0.0) AS divida_total,
+       matched.custo AS custo_vida_regional, NULL::DOUBLE AS renda_mensal, NULL::DOUBLE AS estresse_financeiro
+FROM loans LEFT JOIN debt ON debt.loan_id = loans.loan_id LEFT JOIN matched ON matched.loan_id = loans.loan_id
+"""
+
+
+LOAN_COST_STRESS_SQL = _cost_stress_sql()

@@ -19,6 +19,7 @@ CASES = [
     (jobs.portfolio_drift, jobs.PORTFOLIO_DRIFT_SQL),
     (jobs.payment_state_labels, jobs.PAYMENT_STATE_LABELS_SQL),
     (jobs.recovery_rate, jobs.RECOVERY_RATE_SQL),
+    (jobs.loan_cost_stress, jobs.LOAN_COST_STRESS_SQL),
 ]
 
 
