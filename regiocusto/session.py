@@ -37,10 +37,20 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int = 8,
                   app_name: str = "regiocusto", extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the package's settings."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Create (or reuse) a session with the package's settings.
+
+    ``master`` is left to the launcher (``spark-submit``) when None; pass
+    ``"local[*]"`` to run on one machine.  On a cluster, set
+    ``shuffle_partitions`` high (adaptive execution coalesces small
+    partitions at run time) and size partitions through ``extra``, for
+    example ``spark.sql.files.maxPartitionBytes`` and
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` of 256 MB.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
