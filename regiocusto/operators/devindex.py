@@ -197,14 +197,6 @@ def best_per_group(index: DataFrame, group: str = "uf") -> DataFrame:
             .select(group, "b.municipio", "b.ranking_nacional", "b.idhm_2010"))
 
 
-def best_per_state(index: DataFrame) -> DataFrame:
-    """Highest-scoring city per state; ties to the lowest rank, then name."""
-    best = F.min_by(F.struct("municipio", "ranking_nacional", "idhm_2010"),
-                    F.struct(-F.col("idhm_2010"), "ranking_nacional", "municipio"))
-    return (index.where(F.col("uf").isNotNull()).groupBy("uf").agg(best.alias("b"))
-            .select("uf", "b.municipio", "b.ranking_nacional", "b.idhm_2010"))
-
-
 def top_ranked(index: DataFrame, n: int = 20) -> DataFrame:
     return (index.select("ranking_nacional", "municipio", "uf", *SCORES, "categoria_idh")
             .orderBy(F.asc_nulls_last("ranking_nacional"), F.asc_nulls_last("municipio"), F.asc_nulls_last("uf"))
