@@ -25,6 +25,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": BROADCAST_LIMIT,
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Pages and workbooks reach the Python parsers in Arrow batches; a page
+    # can be hundreds of KB, so a batch holds at most 1000 of them.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Checkpointed intermediates are removed by Spark once nothing refers to
