@@ -291,3 +291,23 @@ def distinct_values(long: DataFrame) -> DataFrame:
                     F.struct(F.lit("ano").alias("campo"), F.col("ano").cast("string").alias("valor")))
     out = long.select(F.explode(pairs).alias("p")).select("p.campo", "p.valor").where(F.col("valor").isNotNull())
     return out.distinct().orderBy("campo", "valor")
+
+
+def monthly_values(grid: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every month row of every basket workbook, one value per labelled city.
+
+    The month comes from the row's own 'MM-YYYY' label in column 0; rows
+    without such a label (header, blank, footer) are skipped.  Values must
+    be plain numbers strictly between 0 and 10000, as in the long table.
+    """
+    rows = with_year(grid).where(F.col("row_idx") >= 1).withColumn("_label", strip_edges(F.get("cells", 0)))
+    rows = rows.where(F.col("_label").rlike(r"^\d{2}-\d{4}$"))
+    month = F.substring("_label", 1, 2).cast("int")
+    year = F.substring("_label", 4, 4).cast("int")
+    rows = rows.withColumn("mes", month).withColumn("ano_mes", year).where(F.col("mes").between(1, 12))
+    cells = label_columns_by_position(rows.select("file", "row_idx", "ano_mes", "mes", "cells"), labels)
+    cells = cells.where(plausible(F.col("cell")))
+    return cells.select(
+        F.col("ano_mes").alias("ano"), "mes", "cidade",
+        round_half_even(to_number(F.col("cell"))).alias("valor_cesta_basica"),
+        base_name(F.col("file")).alias("arquivo_origem"), (F.col("row_idx") - 1).cast("int").alias("linha_origem"))

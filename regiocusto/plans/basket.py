@@ -30,6 +30,11 @@ def basket_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return basket_long(spark, data_dir)
 
 
+def basket_monthly_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every month of every basket workbook: one value per month and labelled city."""
+    return basket.monthly_values(_grid(spark, data_dir), _labels(spark, data_dir))
+
+
 def find_dense_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per basket workbook, the first data row with at least ten plausible values, and its count."""
     return basket.find_dense_row(_grid(spark, data_dir))
@@ -221,3 +226,16 @@ c AS (SELECT p.file, CASE WHEN f.first IS NULL THEN 'nulo'
       FROM p LEFT JOIN f ON f.file = p.file AND f.j = p.j)
 SELECT file, classe, count(*) AS colunas FROM c GROUP BY file, classe
 """
+
+
+BASKET_MONTHLY_VALUES_SQL = f"""
+WITH g AS ({_GRID}),
+r AS (SELECT *, {q.strip('cells[1]')} AS lab FROM g WHERE ano IS NOT NULL AND row_idx >= 1),
+m AS (SELECT *, CAST(substr(lab, 1, 2) AS INTEGER) AS mes, CAST(substr(lab, 4, 4) AS INTEGER) AS ano_mes
+      FROM r WHERE regexp_full_match(lab, '[0-9]{{2}}-[0-9]{{4}}')),
+c AS (SELECT m.ano_mes, m.mes, m.base, m.row_idx, l.city AS cidade, {q.num('m.cells[l.position + 1]')} AS v
+      FROM m JOIN basket_labels l ON l.position < len(m.cells) WHERE m.mes BETWEEN 1 AND 12)
+SELECT ano_mes AS ano, mes, cidade, {q.round_even('v')} AS valor_cesta_basica, base AS arquivo_origem,
+       CAST(row_idx - 1 AS INTEGER) AS linha_origem
+FROM c WHERE v > 0 AND v < 10000
+"""

@@ -21,6 +21,7 @@ CASES = [
     (basket.unpivot_first_non_null, basket.UNPIVOT_FIRST_NON_NULL_SQL),
     (basket.unpivot_positional, basket.UNPIVOT_POSITIONAL_SQL),
     (basket.probe_cell_types, basket.PROBE_CELL_TYPES_SQL),
+    (basket.basket_monthly_values, basket.BASKET_MONTHLY_VALUES_SQL),
 ]
 
 
