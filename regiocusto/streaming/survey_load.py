@@ -54,12 +54,13 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store_dir
 
 def start_survey_load(spark: SparkSession, source_dir: str, work_dir: str, buckets: int = BUCKETS,
                       max_files_per_trigger: int | None = None, glob: str | None = None,
-                      available_now: bool = True):
+                      available_now: bool = True, kind: str = "resumo"):
     """Start the incremental load; returns the running query.
 
     ``work_dir`` belongs to the job: it holds ``checkpoint/``, ``store/`` and
     ``target/``, and the job replaces only partitions it wrote there itself.
     Reuse the folder to resume after a stop; give each load its own folder.
+    ``kind`` picks the survey kind ('resumo' or 'revendas').
     """
     reader = spark.readStream.schema(GRID_SCHEMA)
     if max_files_per_trigger:
@@ -69,7 +70,7 @@ def start_survey_load(spark: SparkSession, source_dir: str, work_dir: str, bucke
     stream = reader.parquet(source_dir)
     store, target = f"{work_dir}/store", f"{work_dir}/target"
     writer = (stream.writeStream
-              .foreachBatch(lambda df, bid: upsert_batch(spark, df, bid, store, target, buckets))
+              .foreachBatch(lambda df, bid: upsert_batch(spark, df, bid, store, target, buckets, kind))
               .option("checkpointLocation", f"{work_dir}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

@@ -103,3 +103,23 @@ def test_glob_translation():
     import re
     rx = re.compile(ops.glob_to_regex("*.xls*").replace("(?s)", ""), re.S)
     assert rx.match("a.xlsx") and rx.match("b.xls") and not rx.match("c.XLSX")
+
+
+def test_resumed_collection_requests_only_pending(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    # Made-up landed basket files for two of three planned years.
+    folder = tmp_path / "data"
+    folder.mkdir()
+    rows = {"path": ["x/cesta_basica_dieese_2022_012022_122022.xls", "x/cesta_basica_dieese_2023_012023_122023.xls"],
+            "length": [10, 10], "content": [b"a", b"b"], "status": [200, 200]}
+    pq.write_table(pa.table(rows), str(folder / "payloads.parquet"))
+    todo = collection.periods_to_request(spark, str(folder), dt.date(2025, 1, 20), first_year=2022)
+    assert sorted(r.periodo for r in todo.collect()) == ["012024_122024"]
+
+
+def test_writers_refuse_to_replace_outputs(spark, sf_dir, tmp_path):
+    path = collection.write_run_logs(spark, sf_dir, str(tmp_path))
+    with pytest.raises(Exception):
+        collection.write_run_logs(spark, sf_dir, str(tmp_path))
+    assert collection.write_run_logs(spark, sf_dir, str(tmp_path), mode="overwrite") == path

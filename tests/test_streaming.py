@@ -65,3 +65,12 @@ def test_sliding_metrics_from_stream_equal_batch(spark, sf_dir, duck, tmp_path):
     repayment_metrics.start_repayment_metrics(spark, src, work, buckets=4, max_files_per_trigger=1).awaitTermination()
     got = repayment_metrics.read_metrics(spark, work)
     assert_same(got, duck, credit_jobs.SLIDING_30D_SQL)
+
+
+def test_station_kind_loads_too(spark, sf_dir, tmp_path):
+    grid = spark.read.parquet(f"{sf_dir}/survey_cells.parquet")
+    src, work = str(tmp_path / "src"), str(tmp_path / "work")
+    _deliver(grid, src, "all")
+    survey_load.start_survey_load(spark, src, work, buckets=4, kind="revendas").awaitTermination()
+    got = survey_load.read_target(spark, work)
+    assert Counter(spark_rows(got)) == Counter(spark_rows(fuel.survey_station_ingest(spark, sf_dir)))
