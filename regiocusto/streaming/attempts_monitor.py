@@ -21,10 +21,14 @@ ATTEMPTS_SCHEMA = ("run_id string, seq int, period string, status string, file s
                    "rows bigint, error string, ts timestamp_ntz")
 
 
-def hourly_status(attempts: DataFrame) -> DataFrame:
-    """Per run and hour window of ``ts``: attempts (skips excluded), successes, failures, rate."""
+def hourly_status(attempts: DataFrame, event_time=None) -> DataFrame:
+    """Per run and hour window of ``ts``: attempts (skips excluded), successes, failures, rate.
+
+    ``event_time`` is the (watermarked) timestamp column to window on; by
+    default ``ts`` cast to a timestamp.
+    """
     st = F.lower(strip_edges(F.col("status")))
-    w = F.window(F.col("ts").cast("timestamp"), "1 hour")
+    w = F.window(F.col("ts").cast("timestamp") if event_time is None else event_time, "1 hour")
     agg = attempts.withColumn("st", st).groupBy("run_id", w.alias("w")).agg(
         F.count_if(F.col("st") != "existente").alias("tentativas"),
         F.count_if(F.col("st") == "sucesso").alias("sucessos"),
@@ -57,3 +61,29 @@ def start_attempts_monitor(spark: SparkSession, source_dir: str, work_dir: str,
 
 def read_result(spark: SparkSession, work_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work_dir}/result")
+
+
+def start_bounded_attempts_monitor(spark: SparkSession, source_dir: str, work_dir: str, late_limit: str = "2 hours",
+                                   glob: str | None = None, max_files_per_trigger: int | None = None,
+                                   available_now: bool = True):
+    """A monitor with bounded state: rows later than ``late_limit`` behind the newest row are dropped.
+
+    A watermark on ``ts`` lets the de-duplication
+    (``dropDuplicatesWithinWatermark``) and the hourly windows forget old
+    state; each hour is appended to ``result/`` once, when the watermark
+    passes its end, through the exactly-once Parquet file sink.  Use it when
+    a bounded delay is acceptable; ``start_attempts_monitor`` counts every
+    late row instead.
+    """
+    reader = spark.readStream.schema(ATTEMPTS_SCHEMA)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    rows = (reader.parquet(source_dir).withColumn("event_time", F.col("ts").cast("timestamp"))
+            .withWatermark("event_time", late_limit).dropDuplicatesWithinWatermark())
+    view = hourly_status(rows, F.col("event_time"))
+    writer = (view.writeStream.outputMode("append").format("parquet")
+              .option("path", f"{work_dir}/result").option("checkpointLocation", f"{work_dir}/checkpoint"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()

@@ -74,3 +74,19 @@ def test_station_kind_loads_too(spark, sf_dir, tmp_path):
     survey_load.start_survey_load(spark, src, work, buckets=4, kind="revendas").awaitTermination()
     got = survey_load.read_target(spark, work)
     assert Counter(spark_rows(got)) == Counter(spark_rows(fuel.survey_station_ingest(spark, sf_dir)))
+
+
+def test_bounded_monitor_emits_final_hours(spark, sf_dir, duck, tmp_path):
+    from tests.compare import duck_rows
+    attempts = spark.read.parquet(f"{sf_dir}/attempts.parquet")
+    src, work = str(tmp_path / "src"), str(tmp_path / "work")
+    _deliver(attempts.orderBy("ts"), src, "a")
+    attempts_monitor.start_bounded_attempts_monitor(spark, src, work, late_limit="1 hour").awaitTermination()
+    # Redelivered rows are repeats: dropped as duplicates or as late, never counted twice.
+    _deliver(attempts.where(F.col("seq") % 4 == 0), src, "b")
+    attempts_monitor.start_bounded_attempts_monitor(spark, src, work, late_limit="1 hour").awaitTermination()
+    emitted = spark_rows(attempts_monitor.read_result(spark, work))
+    _, expected = duck_rows(duck, streams.ATTEMPTS_MONITOR_SQL)
+    # The first delivery is in time order, so no row is late; every emitted hour is final and exact.
+    assert emitted and set(emitted) <= set(expected)
+    assert len(emitted) == len(set(emitted))
