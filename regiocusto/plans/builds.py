@@ -51,3 +51,30 @@ def build_basket_report(spark: SparkSession, data_dir: str, out_dir: str, run_ti
                         mode: str = "errorifexists") -> dict:
     """The long basket table and its report tables."""
     return basket.write_basket_report(spark, data_dir, out_dir, run_time, mode)
+
+
+def build_survey_from_landing(spark: SparkSession, landing_dir: str, out_dir: str, pattern: str = "*.xlsx",
+                              mode: str = "errorifexists") -> dict:
+    """Decode landed survey workbooks and write the typed survey tables, plus the unreadable files.
+
+    The decoded cell grid has the same shape as a landed grid table, so the
+    same two-pass ingest builds both survey kinds from it.  The grid is
+    written once first, so the workbooks are decoded a single time.
+    """
+    from regiocusto.sources import grids, landing, workbooks
+    decoded = workbooks.read_sheets(landing.read_landed_payloads(spark, landing_dir, pattern))
+    grid_path = f"{out_dir}/survey_grid"
+    decoded.write.mode(mode).parquet(grid_path)
+    written = spark.read.parquet(grid_path)
+    errors_path = f"{out_dir}/unreadable_files"
+    written.where("error IS NOT NULL").select("file", "error").write.mode(mode).parquet(errors_path)
+    rows, skipped = grids.survey_tables(written.where("error IS NULL").drop("error"))
+    out = {"survey_grid": grid_path, "unreadable_files": errors_path}
+    for kind, name in (("resumo", "survey_summary"), ("revendas", "survey_station")):
+        path = f"{out_dir}/{name}"
+        grids.select_kind(rows, kind).write.mode(mode).parquet(path)
+        out[name] = path
+    skipped_path = f"{out_dir}/survey_skipped"
+    skipped.write.mode(mode).parquet(skipped_path)
+    out["survey_skipped"] = skipped_path
+    return out
