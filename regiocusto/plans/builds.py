@@ -78,3 +78,25 @@ def build_survey_from_landing(spark: SparkSession, landing_dir: str, out_dir: st
     skipped.write.mode(mode).parquet(skipped_path)
     out["survey_skipped"] = skipped_path
     return out
+
+
+def build_basket_from_landing(spark: SparkSession, landing_dir: str, labels, out_dir: str,
+                              pattern: str = "cesta_basica_dieese_*.xlsx", run_time: dt.datetime | None = None,
+                              mode: str = "errorifexists") -> dict:
+    """Decode landed basket workbooks (converted to .xlsx) and write the long basket table.
+
+    ``labels`` is the city label table (``position, city, uf``).  The decoded
+    grid is written once; unreadable files are reported beside the table.
+    """
+    from regiocusto.operators import basket as basket_ops
+    from regiocusto.sources import landing, workbooks
+    decoded = workbooks.read_sheets(landing.read_landed_payloads(spark, landing_dir, pattern))
+    grid_path = f"{out_dir}/basket_grid"
+    decoded.write.mode(mode).parquet(grid_path)
+    written = spark.read.parquet(grid_path)
+    errors_path = f"{out_dir}/unreadable_files"
+    written.where("error IS NOT NULL").select("file", "error").write.mode(mode).parquet(errors_path)
+    long_path = f"{out_dir}/dados"
+    long = basket_ops.long_table(written.where("error IS NULL").drop("error"), labels, run_time)
+    long.write.mode(mode).parquet(long_path)
+    return {"basket_grid": grid_path, "unreadable_files": errors_path, "dados": long_path}
