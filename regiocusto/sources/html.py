@@ -16,6 +16,8 @@ from urllib.parse import urljoin
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from regiocusto.session import ship_package
+
 LINK_SCHEMA = "page_id long, link_idx int, href string, text string, url string"
 ROW_SCHEMA = "page_id long, table_idx int, row_idx int, cells array<string>, th_cells array<string>, n_th int"
 
@@ -181,9 +183,11 @@ def _rows_batches(batches):
 
 def extract_links(pages: DataFrame) -> DataFrame:
     """Every <a href> of every page: ``page_id, link_idx, href, text, url`` (url resolved)."""
+    ship_package(pages.sparkSession)
     return pages.select("page_id", "url", "html").mapInArrow(_links_batches, LINK_SCHEMA)
 
 
 def extract_table_rows(pages: DataFrame) -> DataFrame:
     """Every table row of every page: ``page_id, table_idx, row_idx, cells, th_cells, n_th``."""
+    ship_package(pages.sparkSession)
     return pages.select("page_id", "html").mapInArrow(_rows_batches, ROW_SCHEMA)

@@ -20,6 +20,8 @@ import zipfile
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from regiocusto.session import ship_package
+
 GRID_SCHEMA = "file string, sheet string, row_idx int, cells array<string>, error string"
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships"}
@@ -126,4 +128,5 @@ def _decode_batches(batches):
 
 def read_sheets(payloads: DataFrame) -> DataFrame:
     """Cell-grid rows of every landed workbook, plus one error row per unreadable file."""
+    ship_package(payloads.sparkSession)
     return payloads.select("path", "content").mapInArrow(_decode_batches, GRID_SCHEMA)
