@@ -62,7 +62,7 @@ def build_survey_from_landing(spark: SparkSession, landing_dir: str, out_dir: st
     written once first, so the workbooks are decoded a single time.
     """
     from regiocusto.sources import grids, landing, workbooks
-    decoded = workbooks.read_sheets(landing.read_landed_payloads(spark, landing_dir, pattern))
+    decoded = workbooks.read_sheets(landing.read_landed_payloads(spark, landing_dir, pattern), first_sheet_only=True)
     grid_path = f"{out_dir}/survey_grid"
     decoded.write.mode(mode).parquet(grid_path)
     written = spark.read.parquet(grid_path)
@@ -90,7 +90,7 @@ def build_basket_from_landing(spark: SparkSession, landing_dir: str, labels, out
     """
     from regiocusto.operators import basket as basket_ops
     from regiocusto.sources import landing, workbooks
-    decoded = workbooks.read_sheets(landing.read_landed_payloads(spark, landing_dir, pattern))
+    decoded = workbooks.read_sheets(landing.read_landed_payloads(spark, landing_dir, pattern), first_sheet_only=True)
     grid_path = f"{out_dir}/basket_grid"
     decoded.write.mode(mode).parquet(grid_path)
     written = spark.read.parquet(grid_path)

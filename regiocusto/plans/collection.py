@@ -60,7 +60,7 @@ def write_routed_payloads(spark: SparkSession, data_dir: str, out_dir: str, mode
     from pyspark.sql import functions as F
     path = f"{out_dir}/payloads_by_kind"
     (_payloads(spark, data_dir).withColumn("kind", file_kind(F.col("path")))
-     .repartition("kind").write.mode(mode).partitionBy("kind").parquet(path))
+     .hint("rebalance", F.col("kind")).write.mode(mode).partitionBy("kind").parquet(path))
     return path
 
 

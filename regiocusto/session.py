@@ -68,10 +68,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be a shared file system folder that the cluster
-    configures.  Only when the setting is absent (a local test session) a
-    fresh temporary folder is created and registered.
+    configures.  Without the setting a local session gets a fresh temporary
+    folder, and a cluster raises an error: its executors do not share such a
+    folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not (spark.sparkContext.master + "[").startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return configured

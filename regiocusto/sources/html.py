@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from regiocusto.session import ship_package
+from regiocusto.sources.batches import inputs, outputs
 
 LINK_SCHEMA = "page_id long, link_idx int, href string, text string, url string"
 ROW_SCHEMA = "page_id long, table_idx int, row_idx int, cells array<string>, th_cells array<string>, n_th int"
@@ -147,47 +148,28 @@ def page_tables(html: str):
     return p.rows
 
 
-def _links_batches(batches):
-    for batch in batches:
-        d = batch.to_pydict()
-        cols = {"page_id": [], "link_idx": [], "href": [], "text": [], "url": []}
-        for pid, url, html in zip(d["page_id"], d["url"], d["html"]):
-            for i, (href, text, resolved) in enumerate(page_links(html, url)):
-                cols["page_id"].append(pid)
-                cols["link_idx"].append(i)
-                cols["href"].append(href)
-                cols["text"].append(text)
-                cols["url"].append(resolved)
-        yield pa.RecordBatch.from_pydict(cols, schema=pa.schema([
-            ("page_id", pa.int64()), ("link_idx", pa.int32()), ("href", pa.string()),
-            ("text", pa.string()), ("url", pa.string())]))
-
-
-def _rows_batches(batches):
-    schema = pa.schema([("page_id", pa.int64()), ("table_idx", pa.int32()), ("row_idx", pa.int32()),
-                        ("cells", pa.list_(pa.string())), ("th_cells", pa.list_(pa.string())),
-                        ("n_th", pa.int32())])
-    for batch in batches:
-        d = batch.to_pydict()
-        cols = {k: [] for k in schema.names}
-        for pid, html in zip(d["page_id"], d["html"]):
-            for t_idx, r_idx, cells, ths in page_tables(html):
-                cols["page_id"].append(pid)
-                cols["table_idx"].append(t_idx)
-                cols["row_idx"].append(r_idx)
-                cols["cells"].append(cells)
-                cols["th_cells"].append(ths)
-                cols["n_th"].append(len(ths))
-        yield pa.RecordBatch.from_pydict(cols, schema=schema)
-
-
 def extract_links(pages: DataFrame) -> DataFrame:
     """Every <a href> of every page: ``page_id, link_idx, href, text, url`` (url resolved)."""
     ship_package(pages.sparkSession)
-    return pages.select("page_id", "url", "html").mapInArrow(_links_batches, LINK_SCHEMA)
+    schema = pa.schema([("page_id", pa.int64()), ("link_idx", pa.int32()), ("href", pa.string()),
+                        ("text", pa.string()), ("url", pa.string())])
+
+    def parse(batches):
+        return outputs(((pid, i, *link) for pid, url, html in inputs(batches)
+                        for i, link in enumerate(page_links(html, url))), schema)
+
+    return pages.select("page_id", "url", "html").mapInArrow(parse, LINK_SCHEMA)
 
 
 def extract_table_rows(pages: DataFrame) -> DataFrame:
     """Every table row of every page: ``page_id, table_idx, row_idx, cells, th_cells, n_th``."""
     ship_package(pages.sparkSession)
-    return pages.select("page_id", "html").mapInArrow(_rows_batches, ROW_SCHEMA)
+    schema = pa.schema([("page_id", pa.int64()), ("table_idx", pa.int32()), ("row_idx", pa.int32()),
+                        ("cells", pa.list_(pa.string())), ("th_cells", pa.list_(pa.string())),
+                        ("n_th", pa.int32())])
+
+    def parse(batches):
+        return outputs(((pid, t, r, cells, ths, len(ths)) for pid, html in inputs(batches)
+                        for t, r, cells, ths in page_tables(html)), schema)
+
+    return pages.select("page_id", "html").mapInArrow(parse, ROW_SCHEMA)

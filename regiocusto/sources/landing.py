@@ -20,7 +20,7 @@ def _scan(spark: SparkSession, folder: str, pattern: str | None):
     return reader.load(folder)
 
 
-def _path_key(c):
+def path_key(c):
     """Path without its scheme and leading slashes, so 'file:///a' and 'file:/a' compare equal."""
     return F.regexp_replace(c, r"^[A-Za-z][A-Za-z0-9+.-]*:/*", "/")
 
@@ -28,8 +28,8 @@ def _path_key(c):
 def _zero_byte(spark: SparkSession, scan: DataFrame, listed: DataFrame) -> DataFrame:
     """Paths the scan was given but produced no row for (zero-byte files), in the scan's path style."""
     every = spark.createDataFrame([(p,) for p in scan.inputFiles()], "path string")
-    seen = listed.select(_path_key(F.col("path")).alias("k"))
-    missing = every.join(seen, _path_key(every["path"]) == seen["k"], "left_anti")
+    seen = listed.select(path_key(F.col("path")).alias("k"))
+    missing = every.join(seen, path_key(every["path"]) == seen["k"], "left_anti")
     return missing.select(F.regexp_replace("path", r"^([A-Za-z][A-Za-z0-9+.-]*):///", "$1:/").alias("path"))
 
 

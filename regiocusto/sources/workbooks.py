@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from regiocusto.session import ship_package
+from regiocusto.sources.batches import inputs, outputs
 
 GRID_SCHEMA = "file string, sheet string, row_idx int, cells array<string>, error string"
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
@@ -59,8 +60,8 @@ def _sheet_paths(zf: zipfile.ZipFile) -> list[tuple[str, str]]:
     return out
 
 
-def decode_xlsx(content: bytes, first_sheet_only: bool = True):
-    """Yield ``(sheet, row_idx, cells)`` for the workbook's sheets (the first by default)."""
+def decode_xlsx(content: bytes, first_sheet_only: bool = False):
+    """Yield ``(sheet, row_idx, cells)`` for each row of the workbook's sheets, or of the first one."""
     zf = zipfile.ZipFile(io.BytesIO(content))
     shared = _shared_strings(zf)
     sheets = _sheet_paths(zf)
@@ -94,39 +95,33 @@ def decode_xlsx(content: bytes, first_sheet_only: bool = True):
             yield name, r, [cells.get(j) for j in range(width)]
 
 
-def _decode_batches(batches):
+def workbook_rows(path: str, content: bytes | None, first_sheet_only: bool = False):
+    """Grid rows ``(file, sheet, row_idx, cells, error)`` of one landed file.
+
+    A file that cannot be decoded ends in a row with its error; the rows read
+    before the fault stay.
+    """
+    content = content or b""
+    if content[:8] == bytes.fromhex("D0CF11E0A1B11AE1"):
+        yield path, None, None, None, "legacy .xls workbook: convert to .xlsx first"
+    elif content[:4] != bytes.fromhex("504B0304"):
+        yield path, None, None, None, "not a workbook (no zip signature)"
+    else:
+        try:
+            for sheet, r, cells in decode_xlsx(content, first_sheet_only):
+                yield path, sheet, r, cells, None
+        except Exception as exc:
+            yield path, None, None, None, f"{type(exc).__name__}: {exc}"
+
+
+def read_sheets(payloads: DataFrame, first_sheet_only: bool = False) -> DataFrame:
+    """Cell-grid rows of every sheet of every landed workbook, plus one error row per unreadable file."""
+    ship_package(payloads.sparkSession)
     schema = pa.schema([("file", pa.string()), ("sheet", pa.string()), ("row_idx", pa.int32()),
                         ("cells", pa.list_(pa.string())), ("error", pa.string())])
-    for batch in batches:
-        d = batch.to_pydict()
-        cols = {k: [] for k in schema.names}
-
-        def emit(path, sheet, r, cells, err):
-            cols["file"].append(path)
-            cols["sheet"].append(sheet)
-            cols["row_idx"].append(r)
-            cols["cells"].append(cells)
-            cols["error"].append(err)
-
-        for path, content in zip(d["path"], d["content"]):
-            content = content or b""
-            if content[:8] == bytes.fromhex("D0CF11E0A1B11AE1"):
-                emit(path, None, None, None, "legacy .xls workbook: convert to .xlsx first")
-                continue
-            if content[:4] != bytes.fromhex("504B0304"):
-                emit(path, None, None, None, "not a workbook (no zip signature)")
-                continue
-            try:
-                rows = list(decode_xlsx(content))
-            except Exception as exc:
-                emit(path, None, None, None, f"{type(exc).__name__}: {exc}"[:500])
-                continue
-            for sheet, r, cells in rows:
-                emit(path, sheet, r, cells, None)
-        yield pa.RecordBatch.from_pydict(cols, schema=schema)
-
-
-def read_sheets(payloads: DataFrame) -> DataFrame:
-    """Cell-grid rows of every landed workbook, plus one error row per unreadable file."""
-    ship_package(payloads.sparkSession)
-    return payloads.select("path", "content").mapInArrow(_decode_batches, GRID_SCHEMA)
+
+    def decode(batches):
+        rows = (row for path, content in inputs(batches) for row in workbook_rows(path, content, first_sheet_only))
+        return outputs(rows, schema)
+
+    return payloads.select("path", "content").mapInArrow(decode, GRID_SCHEMA)
