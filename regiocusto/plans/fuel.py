@@ -80,23 +80,16 @@ def clean_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_survey_tables(spark: SparkSession, data_dir: str, out_dir: str, mode: str = "errorifexists") -> dict:
     """Write both typed survey tables as Parquet, and the files skipped for having no period.
 
-    Both kinds come from two passes over the grid (one header aggregation,
-    one join); the combined rows are written once, partitioned by kind, and
-    each typed table is a projection of its partition.  Writers fail on an
-    existing output unless ``mode='overwrite'`` is given.
+    Every survey row is written once, into the table of its kind.  Writers fail
+    on an existing output unless ``mode='overwrite'`` is given.
     """
-    rows, skipped = grids.survey_tables(_grid(spark, data_dir))
-    combined = f"{out_dir}/survey_rows"
-    rows.write.mode(mode).partitionBy("tipo_dados").parquet(combined)
-    skipped_path = f"{out_dir}/survey_skipped"
-    skipped.write.mode(mode).parquet(skipped_path)
-    written = spark.read.parquet(combined)
-    out = {"survey_rows": combined, "survey_skipped": skipped_path}
-    for kind, name in (("resumo", "survey_summary"), ("revendas", "survey_station")):
-        path = f"{out_dir}/{name}"
-        grids.select_kind(written, kind).write.mode(mode).parquet(path)
-        out[name] = path
-    return out
+    grid = _grid(spark, data_dir)
+    skipped = [grids.skipped_survey_files(grid, kind).withColumn("tipo_dados", F.lit(kind)) for kind in grids.SURVEY_KINDS]
+    written = {"survey_summary": grids.survey_table(grid, "resumo"), "survey_station": grids.survey_table(grid, "revendas"),
+               "survey_skipped": skipped[0].unionByName(skipped[1])}
+    for name, df in written.items():
+        df.write.mode(mode).parquet(f"{out_dir}/{name}")
+    return {name: f"{out_dir}/{name}" for name in written}
 
 
 def write_fuel_indices(spark: SparkSession, data_dir: str, out_dir: str, survey: DataFrame | None = None,

@@ -1,18 +1,14 @@
 """Incremental load of the weekly summary survey as workbook grids arrive.
 
 Grid rows stream in from a folder of Parquet files (rows of one file may
-arrive in any order and in several batches).  Each micro-batch:
-
-1. writes its rows into a grid store partitioned by ``bucket`` (a hash of
-   the file path) and ``lote`` (the batch id).  A replayed batch rewrites
-   the same partition, so the write is idempotent;
-2. rebuilds the survey table for the buckets the batch touched, from the
-   latest delivery of every (file, row_idx) in the store (an upsert: a file
-   delivered again replaces its earlier rows), and overwrites only those
-   bucket partitions of the target table.
+arrive in any order and in several batches).  Each micro-batch is stored, the
+survey rows of exactly the files it names are rebuilt from everything received
+of them (a cell row delivered again replaces the earlier one), and written
+together with the list of these files.  The survey table is the latest rebuild
+of every file; a rebuild that leaves a file without rows counts as well.
 
 The stream's checkpoint records which batches are committed; after a stop,
-the job restarts from it and neither loses nor duplicates rows.  The target
+the job restarts from it and neither loses nor duplicates rows.  The table
 depends only on the set of rows received, never on batch sizes or order.
 """
 
@@ -22,59 +18,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiocusto.sources.grids import survey_table
+from regiocusto.streaming.deliveries import deliver, write_lote
 
 GRID_SCHEMA = "file string, sheet string, row_idx int, cells array<string>"
-BUCKETS = 64
-
-
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("file"), F.lit(buckets)).cast("int")
 
 
 def latest_rows(store: DataFrame) -> DataFrame:
     """The latest delivery of each (file, row_idx) in the grid store."""
-    return (store.groupBy("bucket", "file", "row_idx")
-            .agg(F.max_by(F.struct("sheet", "cells"), "lote").alias("r"))
-            .select("file", "r.sheet", "row_idx", "r.cells", "bucket"))
+    return (store.groupBy("file", "row_idx").agg(F.max_by(F.struct("sheet", "cells"), "lote").alias("r"))
+            .select("file", "r.sheet", "row_idx", "r.cells", F.col("file").alias("origem")))
 
 
-def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store_dir: str, target_dir: str,
-                 buckets: int = BUCKETS, kind: str = "resumo") -> None:
-    rows = batch.withColumn("bucket", _bucket(buckets)).withColumn("lote", F.lit(batch_id).cast("long"))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket", "lote").parquet(store_dir))
-    touched = [r.bucket for r in rows.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    store = spark.read.parquet(store_dir).where(F.col("bucket").isin(touched))
-    survey = survey_table(latest_rows(store), kind, carry=("bucket",))
-    (survey.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(target_dir))
+def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, work_dir: str, kind: str = "resumo") -> None:
+    received = deliver(spark, batch, batch_id, work_dir, "file")
+    write_lote(survey_table(latest_rows(received), kind, carry=("origem",)), f"{work_dir}/target", batch_id)
+    write_lote(spark.read.parquet(f"{work_dir}/index/lote={batch_id}"), f"{work_dir}/rebuilt", batch_id)
 
 
-def start_survey_load(spark: SparkSession, source_dir: str, work_dir: str, buckets: int = BUCKETS,
-                      max_files_per_trigger: int | None = None, glob: str | None = None,
-                      available_now: bool = True, kind: str = "resumo"):
+def start_survey_load(spark: SparkSession, source_dir: str, work_dir: str, max_files_per_trigger: int | None = None,
+                      glob: str | None = None, available_now: bool = True, kind: str = "resumo"):
     """Start the incremental load; returns the running query.
 
-    ``work_dir`` belongs to the job: it holds ``checkpoint/``, ``store/`` and
-    ``target/``, and the job replaces only partitions it wrote there itself.
-    Reuse the folder to resume after a stop; give each load its own folder.
-    ``kind`` picks the survey kind ('resumo' or 'revendas').
+    ``work_dir`` belongs to the job, which replaces only batch folders it wrote
+    there itself.  Reuse the folder to resume after a stop; give each load its
+    own folder.  ``kind`` picks the survey kind ('resumo' or 'revendas').
     """
     reader = spark.readStream.schema(GRID_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    stream = reader.parquet(source_dir)
-    store, target = f"{work_dir}/store", f"{work_dir}/target"
-    writer = (stream.writeStream
-              .foreachBatch(lambda df, bid: upsert_batch(spark, df, bid, store, target, buckets, kind))
+    writer = (reader.parquet(source_dir).writeStream
+              .foreachBatch(lambda df, bid: upsert_batch(spark, df, bid, work_dir, kind))
               .option("checkpointLocation", f"{work_dir}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
 def read_target(spark: SparkSession, work_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{work_dir}/target").drop("bucket")
+    """The survey table: every file's rows from the last batch that rebuilt it."""
+    latest = spark.read.parquet(f"{work_dir}/rebuilt").groupBy(F.col("file").alias("origem")).agg(F.max("lote").alias("lote"))
+    return spark.read.parquet(f"{work_dir}/target").join(latest, ["origem", "lote"], "semi").drop("origem", "lote")

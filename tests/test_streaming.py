@@ -28,17 +28,39 @@ def test_survey_load_survives_restart_and_redelivery(spark, sf_dir, tmp_path):
     # First delivery: the second half of every file's rows, then half the files' first halves.
     _deliver(grid.where(F.col("row_idx") % 2 == 1), src, "part-a")
     _deliver(grid.where((F.col("row_idx") % 2 == 0) & F.col("file").isin(files[::2])), src, "part-b")
-    survey_load.start_survey_load(spark, src, work, buckets=4, max_files_per_trigger=1).awaitTermination()
+    survey_load.start_survey_load(spark, src, work, max_files_per_trigger=1).awaitTermination()
     # Restart from saved progress with the rest, plus one file delivered again.
     _deliver(grid.where((F.col("row_idx") % 2 == 0) & ~F.col("file").isin(files[::2])), src, "part-c")
     _deliver(grid.where(F.col("file") == files[0]), src, "part-d")
-    survey_load.start_survey_load(spark, src, work, buckets=4, max_files_per_trigger=1).awaitTermination()
+    survey_load.start_survey_load(spark, src, work, max_files_per_trigger=1).awaitTermination()
     got = survey_load.read_target(spark, work)
     expected = fuel.survey_summary_ingest(spark, sf_dir)
     assert got.columns == expected.columns
     assert Counter(spark_rows(got)) == Counter(spark_rows(expected))
 
 
+def test_late_header_empties_a_file(spark, tmp_path):
+    """Title and subtitle come first and pass for data; the header that follows leaves no data rows."""
+    file, src, work = "x/resumo_2020-01-05_2020-01-11.xlsx", str(tmp_path / "src"), str(tmp_path / "work")
+    schema = survey_load.GRID_SCHEMA
+    other = "x/resumo_2020-01-12_2020-01-18.xlsx"
+    first = [(file, "s", 0, ["Title"]), (file, "s", 1, ["Subtitle"]), (other, "s", 0, ["ESTADO"]), (other, "s", 1, ["ACRE"])]
+    _deliver(spark.createDataFrame(first, schema), src, "a")
+    survey_load.start_survey_load(spark, src, work).awaitTermination()
+    assert survey_load.read_target(spark, work).count() == 2
+    _deliver(spark.createDataFrame([(file, "s", 2, ["ESTADO", "PRODUTO"])], schema), src, "b")
+    survey_load.start_survey_load(spark, src, work).awaitTermination()
+    assert [r.estado for r in survey_load.read_target(spark, work).collect()] == ["ACRE"]
+
+
+def test_batch_reads_only_earlier_batches_of_its_keys(spark, tmp_path):
+    from regiocusto.streaming.deliveries import deliver
+    rows = [[("a", 1), ("b", 1)], [("c", 1)], [("a", 2)]]
+    for i, batch in enumerate(rows):
+        got = deliver(spark, spark.createDataFrame(batch, "k string, v int"), i, str(tmp_path), "k")
+    assert sorted((r.k, r.v, r.lote) for r in got.collect()) == [("a", 1, 0), ("a", 2, 2)]
+
+
 def test_attempts_monitor_counts_late_and_repeated_rows_once(spark, sf_dir, duck, tmp_path):
     attempts = spark.read.parquet(f"{sf_dir}/attempts.parquet")
     src, work = str(tmp_path / "src"), str(tmp_path / "work")
@@ -59,10 +81,10 @@ def test_sliding_metrics_from_stream_equal_batch(spark, sf_dir, duck, tmp_path):
     rep = spark.read.parquet(f"{sf_dir}/repayments.parquet")
     src, work = str(tmp_path / "src"), str(tmp_path / "work")
     _deliver(rep.where(F.col("instalment_no") % 2 == 0).orderBy(F.desc("due_date")), src, "a")
-    repayment_metrics.start_repayment_metrics(spark, src, work, buckets=4).awaitTermination()
+    repayment_metrics.start_repayment_metrics(spark, src, work).awaitTermination()
     _deliver(rep.where(F.col("instalment_no") % 2 == 1), src, "b")
     _deliver(rep.where(F.col("loan_id") % 7 == 0), src, "c")
-    repayment_metrics.start_repayment_metrics(spark, src, work, buckets=4, max_files_per_trigger=1).awaitTermination()
+    repayment_metrics.start_repayment_metrics(spark, src, work, max_files_per_trigger=1).awaitTermination()
     got = repayment_metrics.read_metrics(spark, work)
     assert_same(got, duck, credit_jobs.SLIDING_30D_SQL)
 
@@ -71,7 +93,7 @@ def test_station_kind_loads_too(spark, sf_dir, tmp_path):
     grid = spark.read.parquet(f"{sf_dir}/survey_cells.parquet")
     src, work = str(tmp_path / "src"), str(tmp_path / "work")
     _deliver(grid, src, "all")
-    survey_load.start_survey_load(spark, src, work, buckets=4, kind="revendas").awaitTermination()
+    survey_load.start_survey_load(spark, src, work, kind="revendas").awaitTermination()
     got = survey_load.read_target(spark, work)
     assert Counter(spark_rows(got)) == Counter(spark_rows(fuel.survey_station_ingest(spark, sf_dir)))
 
