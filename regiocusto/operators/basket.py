@@ -77,7 +77,7 @@ def label_columns_by_position(rows: DataFrame, labels: DataFrame) -> DataFrame:
     reference table (one row per position), so it is broadcast.
     """
     cells = rows.select("*", F.posexplode("cells").alias("pos", "cell")).drop("cells").where(F.col("pos") >= 1)
-    lab = F.broadcast(labels.select(F.col("position").alias("pos"), F.col("city").alias("cidade")))
+    lab = labels.select(F.col("position").alias("pos"), F.col("city").alias("cidade"))
     return cells.join(lab, "pos")
 
 

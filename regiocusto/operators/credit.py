@@ -2,9 +2,9 @@
 transition matrix and its forecast, behaviour features, sliding metrics,
 population drift and a default classifier.
 
-Repayments are cleaned once: verbatim repeats go, and when one
-(loan_id, instalment_no) still has several rows the greatest payment_id
-wins (a ``max_by`` aggregation, which combines map-side).
+Repayments are cleaned once: of all rows of one (loan_id, instalment_no)
+the one with the greatest payment_id stays (a ``max_by`` aggregation, which
+combines map-side and removes verbatim repeats as well).
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from regiocusto.operators.stats import values_at_ranks
 from regiocusto.session import materialize
 
 STATES = ("em_dia", "atraso", "atraso_longo", "nao_pago")
@@ -25,7 +26,7 @@ PSI_FLOOR = 0.0001
 def clean_repayments(repayments: DataFrame) -> DataFrame:
     """One row per (loan_id, instalment_no) with ``days_late`` and ``estado``."""
     cols = [c for c in repayments.columns if c not in ("loan_id", "instalment_no")]
-    latest = (repayments.dropDuplicates()
+    latest = (repayments
               .groupBy("loan_id", "instalment_no")
               .agg(F.max_by(F.struct(*cols), "payment_id").alias("r"))
               .select("loan_id", "instalment_no", "r.*"))
@@ -150,15 +151,15 @@ def portfolio_drift(book: DataFrame, reference_year: int = 2018, first_month=(20
                     threshold: float = PSI_THRESHOLD) -> DataFrame:
     """Monthly population stability index of new loan amounts against a reference year.
 
-    Cut points are the reference's nearest-rank deciles (``percentile_disc``,
-    an exact aggregate); they reach every row as one scalar-subquery array,
+    Cut points are the reference's exact nearest-rank deciles; they reach every row as one scalar-subquery array,
     and each amount's bin is the number of cut points below it.
     """
     amounts = book.select(F.nanvl("amount", F.lit(None).cast("double")).alias("amount"), "signed_at").where(
         F.col("amount").isNotNull() & F.col("signed_at").isNotNull())
     ref = amounts.where(F.year("signed_at") == reference_year)
-    deciles = [F.expr(f"percentile_disc({k / 10}) WITHIN GROUP (ORDER BY amount)") for k in range(1, 10)]
-    cuts = ref.select(F.array(*deciles)).scalar()
+    ranks = {f"c{k}": lambda n, k=k: F.ceil(n * k / 10) for k in range(1, 10)}
+    points = values_at_ranks(ref.withColumn("_k", F.lit(0)), ["_k"], "amount", ranks)
+    cuts = materialize(points).select(F.array(*ranks)).scalar()
     # The cut points enter the plan once, as a column, and each bin test reads that column.
     with_cuts = amounts.withColumn("_cuts", cuts)
     above = [F.when(F.col("amount") > F.get(F.col("_cuts"), k), 1).otherwise(0) for k in range(9)]
@@ -174,7 +175,7 @@ def portfolio_drift(book: DataFrame, reference_year: int = 2018, first_month=(20
     counts = counts.where((F.col("ano") * 12 + F.col("mes")) >= (y0 * 12 + m0))
     totals = counts.groupBy("ano", "mes").agg(F.sum("c").alias("contratos"))
     bins = totals.select("ano", "mes", "contratos", F.explode(F.sequence(F.lit(0), F.lit(9))).alias("bin"))
-    shares = (bins.join(counts, ["ano", "mes", "bin"], "left").join(F.broadcast(expected), "bin", "left")
+    shares = (bins.join(counts, ["ano", "mes", "bin"], "left").join(expected, "bin", "left")
               .select("ano", "mes", "contratos",
                       (F.coalesce(F.col("c"), F.lit(0)) / F.col("contratos")).alias("a"),
                       F.coalesce(F.col("e"), F.lit(0.0)).alias("e")))
@@ -240,13 +241,14 @@ def payment_profiles(clean: DataFrame) -> DataFrame:
                       "parcelas", "pagas", "valor_devido", "valor_pago", recovery.alias("taxa_pagamento"))
 
 
-def recovery_rates(clean: DataFrame, book: DataFrame) -> DataFrame:
-    """Recovery rate of defaulted loans: amount paid on instalments from the default point on,
-    over the amount due on them.
+def recovery_rates(clean: DataFrame, book: DataFrame, actions: DataFrame | None = None) -> DataFrame:
+    """Recovery rate of defaulted loans: amount recovered over the amount owed at default.
 
     The default point is a loan's first instalment that was not paid or was
-    paid more than 30 days late.  Defaulted loans without such an
-    instalment get a null rate.
+    paid more than 30 days late.  Owed is what was due from there on; recovered
+    is what was paid on those instalments and, with ``actions``, what debt
+    collection brought in.  Defaulted loans without such an instalment get a
+    null rate.
     """
     defaulted = book.where(F.col("defaulted") == 1).select(F.col("row_id").alias("loan_id"))
     c = clean.join(defaulted, "loan_id", "left_semi")
@@ -256,39 +258,74 @@ def recovery_rates(clean: DataFrame, book: DataFrame) -> DataFrame:
     start = F.min(F.when(bad, F.col("instalment_no"))).over(Window.partitionBy("loan_id"))
     after = c.withColumn("inicio_default", start).where(F.col("instalment_no") >= F.col("inicio_default"))
     agg = after.groupBy("loan_id", "inicio_default").agg(
-        F.sum("amount_due").alias("valor_devido"), F.coalesce(F.sum("amount_paid"), F.lit(0.0)).alias("valor_recuperado"))
-    raw = F.try_divide(F.col("valor_recuperado"), F.col("valor_devido"))
-    rate = F.when(raw.isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(0.0), raw)))
+        F.sum("amount_due").alias("valor_devido"), F.coalesce(F.sum("amount_paid"), F.lit(0.0)).alias("_pago"))
     out = defaulted.join(agg, "loan_id", "left")
-    return out.select("loan_id", F.col("inicio_default").cast("int"), "valor_devido", "valor_recuperado",
+    if actions is None:
+        out = out.withColumn("_cobrado", F.lit(0.0))
+    else:
+        out = out.join(actions.groupBy("loan_id").agg(F.sum("amount_recovered").alias("_cobrado")), "loan_id", "left")
+    got = F.col("_pago") + F.coalesce("_cobrado", F.lit(0.0))  # null without a default point
+    raw = F.try_divide(got, F.col("valor_devido"))
+    rate = F.when(raw.isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(0.0), raw)))
+    return out.select("loan_id", F.col("inicio_default").cast("int"), "valor_devido", got.alias("valor_recuperado"),
                       rate.alias("taxa_recuperacao"))
 
 
-def cost_stress(clean: DataFrame, book: DataFrame, basket_by_state: DataFrame,
-                income: DataFrame | None = None) -> DataFrame:
-    """Financial stress per loan: outstanding debt over (monthly income - regional cost of living).
+def income_at_signing(book: DataFrame, incomes: DataFrame) -> DataFrame:
+    """The last valid monthly income declared up to the signing date, as (loan_id, renda).
 
-    Outstanding debt is the amount due minus the amount paid over the loan's
-    instalments.  The regional cost of living is the mean monthly basket
-    value of the borrower's state in the year the loan was signed (else the
-    state's latest year before it).  ``income`` (``row_id, renda_mensal``) is
-    an input the loan book does not carry; without it the ratio is null and
-    the components are still reported.  The ratio is null when income does
-    not exceed the cost of living.
+    Null, not-a-number and non-positive incomes are not valid.
     """
-    debt = clean.groupBy("loan_id").agg(
-        (F.sum("amount_due") - F.coalesce(F.sum("amount_paid"), F.lit(0.0))).alias("divida_total"))
-    loans = book.select(F.col("row_id").alias("loan_id"), "uf", F.year("signed_at").alias("ano"))
-    cost = basket_by_state.select("uf", F.col("ano").alias("ano_custo"), F.col("cesta_media").alias("custo_vida"))
-    # As-of match on a small per-state yearly table: the latest year not after the signing year.
-    matched = (loans.join(cost, (loans["uf"] == cost["uf"]) & (cost["ano_custo"] <= loans["ano"]), "left")
-               .groupBy("loan_id").agg(F.max_by("custo_vida", "ano_custo").alias("custo_vida_regional")))
-    out = loans.join(debt, "loan_id", "left").join(matched, "loan_id", "left")
-    if income is not None:
-        out = out.join(income.select(F.col("row_id").alias("loan_id"), "renda_mensal"), "loan_id", "left")
-    else:
-        out = out.withColumn("renda_mensal", F.lit(None).cast("double"))
-    margin = F.col("renda_mensal") - F.col("custo_vida_regional")
-    return out.select("loan_id", "uf", "ano", F.coalesce("divida_total", F.lit(0.0)).alias("divida_total"),
-                      "custo_vida_regional", "renda_mensal",
-                      F.when(margin > 0, F.col("divida_total") / margin).alias("estresse_financeiro"))
+    valid = incomes.where((F.col("monthly_income") > 0) & ~F.isnan("monthly_income"))
+    known = valid.join(book.select(F.col("row_id").alias("loan_id"), F.to_date("signed_at").alias("_dia")), "loan_id")
+    return known.where(F.col("declared_on") <= F.col("_dia")).groupBy("loan_id").agg(
+        F.max_by("monthly_income", F.struct("declared_on", "income_id")).alias("renda"))
+
+
+def cost_by_year(basket_by_state: DataFrame, until: int = 2100) -> DataFrame:
+    """The state's basket cost that was known in each year, as (uf, ano, custo_vida): its latest up to then."""
+    w = Window.partitionBy("uf").orderBy("ano")
+    return basket_by_state.withColumn("_next", F.coalesce(F.lead("ano").over(w), F.lit(until))).select(
+        "uf", F.explode(F.sequence("ano", F.col("_next") - 1)).alias("ano"), F.col("cesta_media").alias("custo_vida"))
+
+
+def cost_stress(book: DataFrame, incomes: DataFrame, basket_by_state: DataFrame, clean: DataFrame | None = None) -> DataFrame:
+    """Financial stress per loan: debt over (monthly income - regional cost of living).
+
+    ``estresse_financeiro`` is the stress at signing: the contract's amount over
+    the income declared up to then, less the mean basket cost of the borrower's
+    state in the signing year (else the latest year before).  With ``clean``,
+    ``divida_total`` is what is still owed on the instalments and
+    ``estresse_atual`` the same ratio for it.  A ratio is null when one of its
+    parts is, or when the income does not exceed the cost of living.
+    """
+    loans = book.select(F.col("row_id").alias("loan_id"), "uf", F.year("signed_at").alias("ano"),
+                        F.nanvl("amount", F.lit(None).cast("double")).alias("valor"))
+    out = loans.join(income_at_signing(book, incomes), "loan_id", "left").join(cost_by_year(basket_by_state), ["uf", "ano"], "left")
+    margin = F.when(F.col("renda") > F.col("custo_vida"), F.col("renda") - F.col("custo_vida"))
+    columns = ["loan_id", "uf", "ano", "valor", "renda", "custo_vida", (F.col("valor") / margin).alias("estresse_financeiro")]
+    if clean is not None:
+        debt = clean.groupBy("loan_id").agg(
+            (F.sum("amount_due") - F.coalesce(F.sum("amount_paid"), F.lit(0.0))).alias("divida_total"))
+        out = out.join(debt, "loan_id", "left")
+        columns += ["divida_total", (F.col("divida_total") / margin).alias("estresse_atual")]
+    return out.select(*columns)
+
+
+def migration_by_regime(clean: DataFrame, inflation: DataFrame) -> DataFrame:
+    """Transition probabilities between payment states in months of high and of low inflation.
+
+    A transition belongs to the month in which the later instalment is due.
+    ``inflation`` has (m, inflacao) per month; months above the median of those
+    that have transitions are 'alta', the others 'baixa'.
+    """
+    a = clean.select("loan_id", "instalment_no", F.col("estado").alias("de"))
+    b = clean.select("loan_id", (F.col("instalment_no") - 1).alias("instalment_no"), F.col("estado").alias("para"),
+                     (F.year("due_date") * 12 + F.month("due_date") - 1).alias("m"))
+    monthly = materialize(a.join(b, ["loan_id", "instalment_no"]).groupBy("m", "de", "para").agg(F.count(F.lit(1)).alias("n"))
+                          .join(inflation, "m"))
+    median = monthly.select("m", "inflacao").distinct().select(F.median("inflacao")).scalar()
+    regime = F.when(F.col("inflacao") > median, "alta").otherwise("baixa")
+    counts = monthly.groupBy(regime.alias("regime"), "de", "para").agg(F.sum("n").alias("transicoes"))
+    leaving = F.sum("transicoes").over(Window.partitionBy("regime", "de"))
+    return counts.withColumn("probabilidade", F.col("transicoes") / leaving)

@@ -16,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regiocusto.session import materialize
+
 FEATURES = ("amount", "amount_missing", "instalments", "instalments_missing", "has_repayments", "parcelas",
             "pagas", "share_paid", "share_unpaid", "share_long_late", "share_late", "mean_days_late",
             "max_days_late", "share_partial", "unpaid_tail", "paid_ratio_amount")
@@ -72,46 +74,62 @@ def train_and_score(features: DataFrame, train_filter: Column | None = None,
     return scored.select("row_id", vector_to_array("probability")[1].alias("prob_default"))
 
 
-def recovery_regression(features: DataFrame, rates: DataFrame, train_filter: Column | None = None,
-                        reg_param: float = 0.01) -> DataFrame:
+RECOVERY_FEATURES = ("amount", "instalments", "renda", "sem_renda", "pagas_antes", "share_late", "share_partial", "mean_days_late")
+
+
+def recovery_features(book: DataFrame, clean: DataFrame, rates: DataFrame, income: DataFrame) -> DataFrame:
+    """What was known of a defaulted loan before it defaulted.
+
+    ``rates`` gives the instalment at which it did (``inicio_default``); only
+    earlier instalments and the income declared at signing count.
+    """
+    start = rates.select("loan_id", "inicio_default", "taxa_recuperacao")
+    before = clean.join(start.select("loan_id", "inicio_default"), "loan_id").where("instalment_no < inicio_default")
+    amount = F.nanvl(F.col("amount"), F.lit(None).cast("double"))
+    loans = book.select(F.col("row_id").alias("loan_id"), "signed_at", F.log1p(F.coalesce(amount, F.lit(0.0))).alias("amount"),
+                        F.coalesce(F.col("instalments").cast("double"), F.lit(0.0)).alias("instalments"))
+    out = start.join(loans, "loan_id").join(behaviour(before), "loan_id", "left").join(income, "loan_id", "left")
+    out = out.withColumns({"sem_renda": F.col("renda").isNull().cast("double"), "renda": F.log1p(F.coalesce("renda", F.lit(0.0))),
+                           "pagas_antes": F.col("pagas").cast("double")})
+    return out.fillna(0.0, list(RECOVERY_FEATURES)).select("loan_id", "signed_at", "taxa_recuperacao", *RECOVERY_FEATURES)
+
+
+def recovery_regression(features: DataFrame, train_filter: Column | None = None, reg_param: float = 0.01) -> DataFrame:
     """Linear model of the recovery rate (one minus loss given default) of defaulted loans.
 
-    Trained on defaulted loans with a known rate; predictions are clipped to
-    [0, 1] and returned with the implied loss given default.
+    Trained on loans with a known rate; predictions are clipped to [0, 1].
     """
     from pyspark.ml.regression import LinearRegression
-    data = features.join(rates.select(F.col("loan_id").alias("row_id"), "taxa_recuperacao"), "row_id")
-    train = data.where(F.col("taxa_recuperacao").isNotNull())
+    train = features.where(F.col("taxa_recuperacao").isNotNull())
     if train_filter is not None:
         train = train.where(train_filter)
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=list(RECOVERY_FEATURES), outputCol="features")
     lr = LinearRegression(labelCol="taxa_recuperacao", featuresCol="features", regParam=reg_param)
     model = Pipeline(stages=[assembler, lr]).fit(train)
     pred = F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("prediction")))
-    return model.transform(data).select(
-        F.col("row_id").alias("loan_id"), "taxa_recuperacao", pred.alias("taxa_prevista"),
-        (F.lit(1.0) - pred).alias("lgd_prevista"))
+    return model.transform(features).select("loan_id", "taxa_recuperacao", pred.alias("taxa_prevista"),
+                                            (F.lit(1.0) - pred).alias("lgd_prevista"))
 
 
-def select_features(features: DataFrame, split: str = "2024-01-01", min_variance: float = 1e-8,
-                    max_vif: float = 10.0, min_features: int = 4, seed: int = 7) -> DataFrame:
-    """Select the classifier's features in four stages.
+def select_features(features: DataFrame, split: str = "2024-01-01", min_variance: float = 1e-8, max_vif: float = 10.0,
+                    min_importance: float = 0.005, min_features: int = 4, seed: int = 7,
+                    names: tuple[str, ...] = FEATURES) -> DataFrame:
+    """Select the classifier's features in four stages, all fitted on loans signed before ``split``.
 
-    1. variance: drop features whose sample variance is below ``min_variance``
-       (one aggregation over all features);
+    1. variance: drop features whose sample variance is below ``min_variance``;
     2. collinearity: drop, one at a time, the feature with the largest
-       variance inflation factor above ``max_vif``; the factors are the
-       diagonal of the inverse correlation matrix, which Spark computes in
-       one distributed pass (only the k x k matrix reaches the driver);
-    3. importance: a random forest's impurity importances on the labelled
-       loans;
-    4. recursive elimination: refit a logistic model on loans signed before
-       ``split``, score the loans signed after it, drop the feature with the
-       smallest standardised coefficient and keep the subset with the best
-       held-out area under the ROC curve (ties to fewer features).
+       variance inflation factor above ``max_vif``.  The factors are the
+       diagonal of the inverse correlation matrix; Spark computes that matrix
+       in one pass, and dropping a feature only drops its row and column;
+    3. importance: drop features to which a random forest gives less than
+       ``min_importance`` of the impurity it removes;
+    4. recursive elimination: refit a logistic model, drop the feature with the
+       smallest standardised coefficient, and keep the subset with the best
+       area under the ROC curve on the latest quarter of the training loans.
 
     Returns one row per feature with its statistics, the stage that removed
-    it (null when kept) and whether it is selected.
+    it (null when kept), whether it is selected, and the area under the curve
+    of the final subset on the loans signed since ``split``, which no stage saw.
     """
     import numpy as np
     from pyspark.ml.classification import RandomForestClassifier
@@ -119,53 +137,56 @@ def select_features(features: DataFrame, split: str = "2024-01-01", min_variance
     from pyspark.ml.stat import Correlation
 
     labelled = features.where(F.col("defaulted").isNotNull()).withColumn("label", F.col("defaulted").cast("double"))
-    # Every stage refits on the same per-loan rows: cut their lineage once
-    # (written to the checkpoint folder) instead of re-deriving them each fit.
-    labelled = labelled.checkpoint(eager=True)
-    names = list(FEATURES)
-    variances = labelled.agg(*[F.var_samp(c).alias(c) for c in names]).collect()[0].asDict()
+    # Every stage refits on the same per-loan rows: cut their lineage once.
+    labelled = materialize(labelled)
+    cut = F.lit(split).cast("timestamp_ntz")
+    train, held = labelled.where(F.col("signed_at") < cut), labelled.where(F.col("signed_at") >= cut)
+    variances = train.agg(*[F.var_samp(c).alias(c) for c in names]).first().asDict()
     removed = {c: "variancia" for c in names if (variances[c] or 0.0) < min_variance}
     kept = [c for c in names if c not in removed]
 
-    vif = {c: None for c in names}
+    vectors = VectorAssembler(inputCols=kept, outputCol="v").transform(train.fillna(0.0, kept))
+    matrix = np.nan_to_num(Correlation.corr(vectors, "v").first()[0].toArray())
+    vif, place = dict.fromkeys(names), {c: i for i, c in enumerate(kept)}
     while len(kept) > 1:
-        vec = VectorAssembler(inputCols=kept, outputCol="v", handleInvalid="keep").transform(labelled.fillna(0.0, kept))
-        corr = Correlation.corr(vec, "v").collect()[0][0].toArray()
-        corr = np.nan_to_num(corr, nan=0.0) + np.eye(len(kept)) * 1e-9
-        factors = np.diag(np.linalg.pinv(corr))
-        for c, f in zip(kept, factors):
-            vif[c] = float(f)
+        at = [place[c] for c in kept]
+        factors = np.diag(np.linalg.pinv(matrix[np.ix_(at, at)] + np.eye(len(at)) * 1e-9))
+        vif.update(zip(kept, map(float, factors)))
         worst = int(np.argmax(factors))
         if factors[worst] <= max_vif:
             break
-        removed[kept[worst]] = "colinearidade"
-        kept = kept[:worst] + kept[worst + 1:]
+        removed[kept.pop(worst)] = "colinearidade"
 
-    assembler = VectorAssembler(inputCols=kept, outputCol="features", handleInvalid="keep")
-    forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=50, maxDepth=6, seed=seed)
-    importances = Pipeline(stages=[assembler, forest]).fit(labelled).stages[-1].featureImportances.toArray()
-    importance = dict(zip(kept, map(float, importances)))
+    forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=30, maxDepth=6, seed=seed)
+    fitted = Pipeline(stages=[VectorAssembler(inputCols=kept, outputCol="features"), forest]).fit(train)
+    importance = dict(zip(kept, map(float, fitted.stages[-1].featureImportances.toArray())))
+    for c in sorted(kept, key=importance.get):
+        if importance[c] < min_importance and len(kept) > min_features:
+            kept.remove(c)
+            removed[c] = "importancia"
 
-    cut = F.lit(split).cast("timestamp_ntz")
-    train, held = labelled.where(F.col("signed_at") < cut), labelled.where(F.col("signed_at") >= cut)
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="p", labelCol="label")
-    current, best, best_auc, order = list(kept), list(kept), -1.0, []
+
+    def fit(columns: list[str], rows: DataFrame):
+        return Pipeline(stages=[VectorAssembler(inputCols=columns, outputCol="features"),
+                                LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=0.001)]).fit(rows)
+
+    def auc(model, rows: DataFrame) -> float:
+        return evaluator.evaluate(model.transform(rows).select("label", vector_to_array("probability")[1].alias("p")))
+
+    later = train.select(F.percentile_approx(F.col("signed_at").cast("timestamp").cast("double"), 0.75)).first()[0]
+    recent = F.col("signed_at").cast("timestamp").cast("double") >= later
+    current, best, best_auc = list(kept), list(kept), -1.0
     while len(current) >= min_features:
-        stages = [VectorAssembler(inputCols=current, outputCol="features", handleInvalid="keep"),
-                  LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=0.001)]
-        model = Pipeline(stages=stages).fit(train)
-        auc = evaluator.evaluate(model.transform(held).select("label", vector_to_array("probability")[1].alias("p")))
-        if auc > best_auc + 1e-9:
-            best, best_auc = list(current), auc
-        coef = np.abs(model.stages[-1].coefficients.toArray())
-        weakest = int(np.argmin(coef))
-        order.append(current[weakest])
-        current = current[:weakest] + current[weakest + 1:]
-    for c in kept:
-        if c not in best:
-            removed[c] = "eliminacao_recursiva"
-
-    rows = [(c, variances[c], vif[c], importance.get(c), removed.get(c), c not in removed, best_auc) for c in names]
+        model = fit(current, train.where(~recent))
+        reached = auc(model, train.where(recent))
+        if reached > best_auc + 1e-9:
+            best, best_auc = list(current), reached
+        current.pop(int(np.argmin(np.abs(model.stages[-1].coefficients.toArray() * [np.sqrt(variances[c]) for c in current]))))
+    removed |= {c: "eliminacao_recursiva" for c in kept if c not in best}
+    final = auc(fit(best, train), held)
+
+    rows = [(c, variances[c], vif[c], importance.get(c), removed.get(c), c not in removed, final) for c in names]
     schema = ("feature string, variancia double, vif double, importancia double, etapa_removida string, "
               "selecionada boolean, auc_validacao double")
     return features.sparkSession.createDataFrame(rows, schema)

@@ -13,24 +13,14 @@ PROJECTION_KIND = "Arrecadação ICMS Estimada"
 PROJECTION_METHOD = "Web scraping com dados baseados em fontes oficiais"
 REPORTED_SOURCE = "IBGE/SIDRA"
 REPORTED_KIND = "Receita Estadual"
-# Yearly factor tables are small reference tables; a larger one is refused
-# rather than multiplied against every baseline.
-MAX_FACTORS = 1000
 
 
 def project_baselines(baselines: DataFrame, factors: DataFrame) -> DataFrame:
     """Every state baseline times every yearly factor, rounded to 2 places (half away from zero).
 
-    Both inputs are small reference tables; the factor table's size is
-    checked before it is broadcast, so the product stays bounded.
+    Every row of one table meets every row of the other, however many there are.
     """
-    n = factors.count()
-    if n > MAX_FACTORS:
-        raise ValueError(f"factor table has {n} rows; at most {MAX_FACTORS} are projected")
-    # The checked factor table travels as one array value (a scalar subquery)
-    # and is exploded beside each baseline.
-    factor_list = factors.select(F.collect_list(F.struct("ano", "factor")).alias("f")).scalar()
-    pairs = baselines.select("uf", "base", F.explode(factor_list).alias("f")).select("uf", "base", "f.ano", "f.factor")
+    pairs = baselines.select("uf", "base").crossJoin(factors.select("ano", "factor"))
     return pairs.select(
         F.col("ano").cast("int"), "uf", F.round(F.col("base") * F.col("factor"), 2).alias("valor_milhoes"),
         F.lit(PROJECTION_SOURCE).alias("fonte"), F.lit(PROJECTION_KIND).alias("tipo_dado"),
@@ -49,19 +39,39 @@ def month_index(ano, mes):
     return F.col(ano) * 12 + F.col(mes) - 1 if isinstance(ano, str) else ano * 12 + mes - 1
 
 
-def national_deflator(series: DataFrame, fetched: DataFrame, start_year: int = 2018) -> DataFrame:
-    """Cumulative price index per month from ``start_year``-01: product of (1 + rate/100).
+def national_rates(series: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Monthly national inflation in percent, as (m, valor) with the month index ``m``.
 
     For a month given by several payloads the one fetched last wins (ties to
-    the greater payload id).  A month missing anywhere in the range makes
-    the deflator null from there on.  The monthly table is small (one row
-    per month), so the running product is a window over it.
+    the greater payload id).
     """
     ipca = (series.where((F.col("localidade") == "Brasil") & F.col("variavel").startswith("IPCA"))
             .join(fetched, "payload_id"))
     latest = ipca.groupBy("ano", "mes").agg(F.max_by("valor", F.struct("fetched_at", "payload_id")).alias("valor"))
-    latest = latest.withColumn("m", month_index("ano", "mes"))
-    bounds = latest.agg(F.max("m").alias("hi"))
+    return latest.select(month_index("ano", "mes").alias("m"), "valor")
+
+
+def yearly_inflation(rates: DataFrame, months: int = 12) -> DataFrame:
+    """Inflation over each month and the eleven before it, as a fraction (m, inflacao).
+
+    Months without a full year of rates are left out.  There is one row per
+    month, so the window stays small.
+    """
+    w = Window.orderBy("m").rangeBetween(-(months - 1), 0)
+    grown = F.product(F.lit(1.0) + F.col("valor") / 100.0).over(w) - 1
+    return rates.select("m", grown.alias("inflacao"), F.count("valor").over(w).alias("_n")).where(
+        F.col("_n") == months).drop("_n")
+
+
+def national_deflator(series: DataFrame, fetched: DataFrame, start_year: int = 2018) -> DataFrame:
+    """Cumulative price index per month from ``start_year``-01: product of (1 + rate/100).
+
+    A month missing anywhere in the range makes the deflator null from there
+    on.  The monthly table is small (one row per month), so the running
+    product is a window over it.
+    """
+    latest = national_rates(series, fetched)
+    bounds = latest.agg(F.max("m").alias("hi")).where(F.col("hi") >= start_year * 12)
     months = bounds.select(F.explode(F.sequence(F.lit(start_year * 12), F.col("hi"))).alias("m"))
     full = months.join(latest.select("m", "valor"), "m", "left")
     w = Window.orderBy("m").rowsBetween(Window.unboundedPreceding, 0)
@@ -73,7 +83,7 @@ def national_deflator(series: DataFrame, fetched: DataFrame, start_year: int = 2
 
 
 def real_prices(index: DataFrame, deflator: DataFrame) -> DataFrame:
-    df = index.withColumn("m", month_index("ano", "mes")).join(F.broadcast(deflator), "m", "left")
+    df = index.withColumn("m", month_index("ano", "mes")).join(deflator, "m", "left")
     return df.select("combustivel", "ano", "mes", "estado", "preco_medio", "deflator",
                      F.try_divide(F.col("preco_medio"), F.col("deflator")).alias("preco_real"))
 
@@ -84,7 +94,7 @@ def cost_panel(stations: DataFrame, basket_long: DataFrame, labels: DataFrame, i
            .withColumn("preco", parse_price(F.col("preco_de_revenda")))
            .where(F.col("estado").isNotNull())
            .groupBy(F.col("estado").alias("uf"), "ano").agg(F.avg("preco").alias("preco_gasolina")))
-    lab = F.broadcast(labels.select(F.col("city").alias("cidade"), "uf"))
+    lab = labels.select(F.col("city").alias("cidade"), "uf")
     basket = (basket_long.join(lab, "cidade").groupBy("uf", "ano")
               .agg(F.avg("valor_cesta_basica").alias("cesta_media")))
     idh = index.where(F.col("uf").isNotNull()).groupBy("uf").agg(F.avg("idhm_2010").alias("idhm_medio"))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from regiocusto.operators.stats import approx_distinct
+from regiocusto.operators.stats import approx_distinct, values_at_ranks
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 DATETIME = (T.DateType, T.TimestampType, T.TimestampNTZType)
@@ -74,29 +74,36 @@ def _rows(df: DataFrame) -> Column:
     return df.select(F.count(F.lit(1))).scalar()
 
 
+def null_counts(df: DataFrame, fields) -> DataFrame:
+    """One row per column: its name, the table's rows and the non-null values."""
+    wide = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(clean_value(f)).alias(f"n{i}") for i, f in enumerate(fields)])
+    rows = [F.struct(F.lit(f.name).alias("coluna"), F.col("_rows").alias("linhas"), F.col(f"n{i}").alias("preenchidos"))
+            for i, f in enumerate(fields)]
+    return wide.select(F.explode(F.array(*rows)).alias("s")).select("s.*")
+
+
 def column_stats(df: DataFrame, fields, approx: bool = False) -> DataFrame:
     """One row per column: non-null count, distinct count, min, max, mean and exact median.
 
-    Computed with a single aggregation; numeric columns get the numeric
-    statistics, others null.  An exact median of a whole column keeps one
-    entry per distinct value in the final aggregate, so for very large
-    tables ``approx=True`` switches to ``percentile_approx`` (fixed memory,
-    1e-4 rank error) and Theta-sketch distinct counts.
+    Numeric columns get the numeric statistics, others null.  The exact median
+    orders each column's distinct values in ranges, so no task holds a whole
+    column; ``approx=True`` saves that step with ``percentile_approx`` (1e-4
+    rank error) and counts distinct values with Theta sketches.
     """
+    numeric = [f for f in fields if isinstance(f.dataType, NUMERIC)]
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(fields):
         c = clean_value(f)
-        distinct = approx_distinct(c.cast("string")) if approx else F.count_distinct(c)
-        aggs += [F.count(c).alias(f"n{i}"), distinct.alias(f"d{i}")]
-        if isinstance(f.dataType, NUMERIC):
+        aggs += [F.count(c).alias(f"n{i}"),
+                 (approx_distinct(c.cast("string")) if approx else F.count_distinct(c)).alias(f"d{i}")]
+        if f in numeric:
             x = c.cast("double")
-            median = F.percentile_approx(x, 0.5, 10000) if approx else F.median(x)
             aggs += [F.min(x).alias(f"mi{i}"), F.max(x).alias(f"ma{i}"), F.avg(x).alias(f"me{i}"),
-                     median.cast("double").alias(f"md{i}")]
+                     (F.percentile_approx(x, 0.5, 10000).cast("double") if approx else F.lit(None).cast("double")).alias(f"md{i}")]
     wide = df.agg(*aggs)
     rows = []
     for i, f in enumerate(fields):
-        num = isinstance(f.dataType, NUMERIC)
+        num = f in numeric
         none = F.lit(None).cast("double")
         rows.append(F.struct(
             F.lit(f.name).alias("coluna"), F.lit(type_name(f.dataType)).alias("tipo"),
@@ -106,7 +113,14 @@ def column_stats(df: DataFrame, fields, approx: bool = False) -> DataFrame:
             (F.col(f"ma{i}") if num else none).alias("maximo"),
             (F.col(f"me{i}") if num else none).alias("media"),
             (F.col(f"md{i}") if num else none).alias("mediana")))
-    return wide.select(F.explode(F.array(*rows)).alias("s")).select("s.*")
+    stats = wide.select(F.explode(F.array(*rows)).alias("s")).select("s.*")
+    if approx or not numeric:
+        return stats
+    long = df.select(F.inline(F.array(*[F.struct(F.lit(f.name).alias("coluna"), clean_value(f).cast("double").alias("x"))
+                                        for f in numeric]))).where(F.col("x").isNotNull())
+    middle = values_at_ranks(long, ["coluna"], "x", {"lo": lambda n: F.floor((n + 1) / 2), "hi": lambda n: F.ceil((n + 1) / 2)})
+    medians = middle.select("coluna", ((F.col("lo") + F.col("hi")) / 2).alias("mediana"))
+    return stats.drop("mediana").join(medians, "coluna", "left")
 
 
 def example_values(df: DataFrame, fields, order: str = "row_id", k: int = 5) -> DataFrame:

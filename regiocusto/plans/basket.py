@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from regiocusto import tables
 from regiocusto.operators import basket
@@ -30,6 +31,13 @@ def basket_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return basket_long(spark, data_dir)
 
 
+def basket_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean basket value per state and year, as (uf, ano, cesta_media)."""
+    labels = _labels(spark, data_dir).select(F.col("city").alias("cidade"), "uf")
+    return (basket_report(spark, data_dir).join(labels, "cidade").groupBy("uf", "ano")
+            .agg(F.avg("valor_cesta_basica").alias("cesta_media")))
+
+
 def basket_monthly_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every month of every basket workbook: one value per month and labelled city."""
     return basket.monthly_values(_grid(spark, data_dir), _labels(spark, data_dir))

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from regiocusto import tables
 from regiocusto.operators import credit, credit_model
-from regiocusto.session import checkpoint_dir
+from regiocusto.plans import basket
+from regiocusto.plans import macro as macro_jobs
+from regiocusto.session import checkpoint_dir, materialize
 
 
 def _clean(spark, data_dir):
@@ -125,34 +127,38 @@ def payment_state_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return credit.payment_profiles(_clean(spark, data_dir))
 
 
+def _recovery(spark, data_dir, clean):
+    return credit.recovery_rates(clean, tables.load(spark, data_dir, "loan_book"), tables.load(spark, data_dir, "collection_actions"))
+
+
 def recovery_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recovery rate of defaulted loans from their default point on."""
-    return credit.recovery_rates(_clean(spark, data_dir), tables.load(spark, data_dir, "loan_book"))
+    """Recovery rate of defaulted loans: later payments and collected debt over the amount owed at default."""
+    return _recovery(spark, data_dir, _clean(spark, data_dir))
 
 
 def lgd_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted recovery rate and loss given default for defaulted loans."""
-    clean = _clean(spark, data_dir)
-    book = tables.load(spark, data_dir, "loan_book")
-    feats = credit_model.loan_features(book, clean)
-    return credit_model.recovery_regression(feats, credit.recovery_rates(clean, book))
+    """Predicted recovery rate and loss given default of defaulted loans, from what was known before they defaulted."""
+    clean, book = _clean(spark, data_dir), tables.load(spark, data_dir, "loan_book")
+    income = credit.income_at_signing(book, tables.load(spark, data_dir, "borrower_income"))
+    rates = materialize(_recovery(spark, data_dir, clean))
+    return credit_model.recovery_regression(materialize(credit_model.recovery_features(book, clean, rates, income)))
 
 
 def feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default classifier's features, filtered by variance, collinearity, importance and recursive elimination."""
-    checkpoint_dir(spark)
-    feats = credit_model.loan_features(tables.load(spark, data_dir, "loan_book"), _clean(spark, data_dir))
-    return credit_model.select_features(feats)
+    return credit_model.select_features(
+        credit_model.loan_features(tables.load(spark, data_dir, "loan_book"), _clean(spark, data_dir)))
 
 
-def loan_cost_stress(spark: SparkSession, data_dir: str, income: DataFrame | None = None) -> DataFrame:
-    """Outstanding debt, regional cost of living and, given incomes, financial stress per loan."""
-    from regiocusto.plans import basket
-    labels = tables.load(spark, data_dir, "basket_labels")
-    by_state = (basket.basket_report(spark, data_dir)
-                .join(F.broadcast(labels.select(F.col("city").alias("cidade"), "uf")), "cidade")
-                .groupBy("uf", "ano").agg(F.avg("valor_cesta_basica").alias("cesta_media")))
-    return credit.cost_stress(_clean(spark, data_dir), tables.load(spark, data_dir, "loan_book"), by_state, income)
+def loan_cost_stress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Debt over income less regional cost of living, per loan: at signing and for what is still owed."""
+    return credit.cost_stress(tables.load(spark, data_dir, "loan_book"), tables.load(spark, data_dir, "borrower_income"),
+                              basket.basket_by_state(spark, data_dir), _clean(spark, data_dir))
+
+
+def inflation_regime_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transition probabilities between payment states in months of high and of low inflation."""
+    return credit.migration_by_regime(_clean(spark, data_dir), macro_jobs.yearly_inflation(spark, data_dir))
 
 
 PAYMENT_STATE_LABELS_SQL = _CLEAN + """
@@ -182,25 +188,27 @@ dc AS (SELECT s.* FROM s JOIN dft ON dft.loan_id = s.loan_id),
 st AS (SELECT loan_id, min(instalment_no) FILTER (WHERE estado IN ('nao_pago', 'atraso_longo')) AS inicio FROM dc GROUP BY loan_id),
 a AS (SELECT dc.loan_id, st.inicio, sum(amount_due) AS devido, coalesce(sum(amount_paid), 0.0) AS recuperado
       FROM dc JOIN st ON st.loan_id = dc.loan_id WHERE dc.instalment_no >= st.inicio GROUP BY dc.loan_id, st.inicio)
-SELECT dft.loan_id, CAST(a.inicio AS INTEGER) AS inicio_default, a.devido AS valor_devido, a.recuperado AS valor_recuperado,
-       CASE WHEN a.devido IS NULL OR a.devido = 0 THEN NULL ELSE least(1.0, greatest(0.0, a.recuperado / a.devido)) END AS taxa_recuperacao
+SELECT dft.loan_id, CAST(a.inicio AS INTEGER) AS inicio_default, a.devido AS valor_devido, a.recuperado + coalesce(k.cobrado, 0) AS valor_recuperado,
+       CASE WHEN valor_devido IS NULL OR valor_devido = 0 THEN NULL ELSE least(1.0, greatest(0.0, valor_recuperado / valor_devido)) END AS taxa_recuperacao
 FROM dft LEFT JOIN a ON a.loan_id = dft.loan_id
+     LEFT JOIN (SELECT loan_id, sum(amount_recovered) AS cobrado FROM collection_actions GROUP BY loan_id) k ON k.loan_id = dft.loan_id
 """
 
 
-def _cost_stress_sql() -> str:
-    from regiocusto.plans.basket import BASKET_LONG_SQL
-    return _CLEAN + f"""
-, debt AS (SELECT loan_id, sum(amount_due) - coalesce(sum(amount_paid), 0.0) AS divida FROM s GROUP BY loan_id),
+LOAN_COST_STRESS_SQL = _CLEAN + f"""
+, debt AS (SELECT loan_id, sum(amount_due) - coalesce(sum(amount_paid), 0.0) AS divida_total FROM s GROUP BY loan_id),
 cost AS (SELECT lb.uf, b.ano, avg(b.valor_cesta_basica) AS cesta
-         FROM ({BASKET_LONG_SQL}) b JOIN basket_labels lb ON lb.city = b.cidade GROUP BY lb.uf, b.ano),
-loans AS (SELECT row_id AS loan_id, uf, CAST(year(signed_at) AS INTEGER) AS ano FROM loan_book),
-matched AS (SELECT loans.loan_id, arg_max(cost.cesta, cost.ano) AS custo
-         FROM loans JOIN cost ON cost.uf = loans.uf AND cost.ano <= loans.ano GROUP BY loans.loan_id)
-SELECT loans.loan_id, loans.uf, loans.ano, coalesce(debt.divida, 0.0) AS divida_total,
-       matched.custo AS custo_vida_regional, NULL::DOUBLE AS renda_mensal, NULL::DOUBLE AS estresse_financeiro
-FROM loans LEFT JOIN debt ON debt.loan_id = loans.loan_id LEFT JOIN matched ON matched.loan_id = loans.loan_id
+         FROM ({basket.BASKET_LONG_SQL}) b JOIN basket_labels lb ON lb.city = b.cidade GROUP BY lb.uf, b.ano),
+loans AS (SELECT row_id AS loan_id, uf, CAST(year(signed_at) AS INTEGER) AS ano, CAST(signed_at AS DATE) AS dia,
+                 CASE WHEN isnan(amount) THEN NULL ELSE amount END AS valor FROM loan_book),
+matched AS (SELECT loans.loan_id, arg_max(cost.cesta, cost.ano) AS custo_vida
+            FROM loans JOIN cost ON cost.uf = loans.uf AND cost.ano <= loans.ano GROUP BY loans.loan_id),
+inc AS (SELECT i.loan_id, arg_max(i.monthly_income, (i.declared_on, i.income_id)) AS renda
+        FROM borrower_income i JOIN loans ON loans.loan_id = i.loan_id
+        WHERE i.monthly_income > 0 AND NOT isnan(i.monthly_income) AND i.declared_on <= loans.dia GROUP BY i.loan_id),
+j AS (SELECT loans.loan_id, uf, ano, valor, renda, custo_vida, divida_total,
+             CASE WHEN renda > custo_vida THEN renda - custo_vida END AS margem
+      FROM loans LEFT JOIN matched USING (loan_id) LEFT JOIN inc USING (loan_id) LEFT JOIN debt USING (loan_id))
+SELECT loan_id, uf, ano, valor, renda, custo_vida, valor / margem AS estresse_financeiro, divida_total, divida_total / margem AS estresse_atual
+FROM j
 """
-
-
-LOAN_COST_STRESS_SQL = _cost_stress_sql()

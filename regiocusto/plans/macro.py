@@ -68,12 +68,19 @@ def collection_status(spark: SparkSession, data_dir: str) -> DataFrame:
                       "linhas", "colunas", (present * 100.0 / len(datasets)).alias("pct_presentes"))
 
 
+def _inflation(spark, data_dir):
+    series = series_json.flatten_series_json(_api(spark, data_dir, "inflacao"))
+    return series, tables.load(spark, data_dir, "api_payloads").select("payload_id", "fetched_at")
+
+
 def real_fuel_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly fuel index deflated by the cumulative national inflation index."""
-    series = series_json.flatten_series_json(_api(spark, data_dir, "inflacao"))
-    fetched = tables.load(spark, data_dir, "api_payloads").select("payload_id", "fetched_at")
-    deflator = macro.national_deflator(series, fetched)
-    return macro.real_prices(fuel.fuel_monthly_index(spark, data_dir), deflator)
+    return macro.real_prices(fuel.fuel_monthly_index(spark, data_dir), macro.national_deflator(*_inflation(spark, data_dir)))
+
+
+def yearly_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """National inflation over each month and the eleven before it, as (m, inflacao)."""
+    return macro.yearly_inflation(macro.national_rates(*_inflation(spark, data_dir)))
 
 
 def regional_cost_panel(spark: SparkSession, data_dir: str) -> DataFrame:

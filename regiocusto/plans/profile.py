@@ -41,13 +41,13 @@ def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null count and percent of each loan-book column that has nulls, highest first."""
     df = _book(spark, data_dir)
-    return ops.missing_report(ops.column_stats(df, _fields(df)))
+    return ops.missing_report(ops.null_counts(df, _fields(df)))
 
 
 def fill_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-null count and percent per loan-book column, and the number of entirely empty columns."""
     df = _book(spark, data_dir)
-    return ops.fill_rate(ops.column_stats(df, _fields(df)))
+    return ops.fill_rate(ops.null_counts(df, _fields(df)))
 
 
 def duplicate_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 RAW_TABLES = (
     "survey_cells", "basket_cells", "payloads", "web_pages", "api_payloads",
     "attempts", "loan_book", "repayments", "basket_labels", "tax_baselines",
-    "tax_factors",
+    "tax_factors", "municipalities", "borrower_income", "collection_actions", "price_quotes",
 )
 
 

@@ -124,11 +124,45 @@ def test_recovery_rate_from_default_point(spark):
     assert 9 not in got
 
 
-def test_lgd_regressor_runs(spark, sf_dir):
-    out = jobs.lgd_regressor(spark, sf_dir)
-    rows = out.collect()
-    assert rows and all(0.0 <= r.taxa_prevista <= 1.0 and r.lgd_prevista == pytest.approx(1 - r.taxa_prevista)
-                        for r in rows)
+def test_collected_debt_counts_as_recovered(spark):
+    rows = [_inst(1, 7, 1, 0), _inst(2, 7, 2, None), _inst(3, 7, 3, None)]
+    book = spark.createDataFrame([(7, 1)], "row_id long, defaulted int")
+    actions = spark.createDataFrame([(7, 30.0), (7, None), (7, 20.0), (5, 99.0)], "loan_id long, amount_recovered double")
+    row = credit.recovery_rates(_clean_rows(spark, rows), book, actions).first()
+    assert (row.valor_devido, row.valor_recuperado, row.taxa_recuperacao) == (200.0, 50.0, 0.25)
+
+
+def test_recovery_model_beats_the_mean_on_held_out_loans(spark):
+    """Made-up loans whose recovery follows the income and the instalments paid before default."""
+    import random
+
+    from regiocusto.operators import credit_model
+    rng = random.Random(3)
+    rows, book, income, rates, pid = [], [], [], [], 0
+    for loan in range(300):
+        paid, pay = rng.randint(1, 8), rng.choice([900.0, 2000.0, 6000.0])
+        rate = min(1.0, max(0.0, 0.08 * paid + 0.04 * (pay / 1000) + rng.uniform(-0.05, 0.05)))
+        for k in range(1, 10):
+            pid += 1
+            rows.append(_inst(pid, loan, k, 0 if k <= paid else None))
+        book.append((loan, dt.datetime(2020 + loan % 4, 1, 1), 1000.0, 9))
+        income.append((loan, pay))
+        rates.append((loan, paid + 1, rate))
+    features = credit_model.recovery_features(
+        spark.createDataFrame(book, "row_id long, signed_at timestamp_ntz, amount double, instalments long"), _clean_rows(spark, rows),
+        spark.createDataFrame(rates, "loan_id long, inicio_default int, taxa_recuperacao double"),
+        spark.createDataFrame(income, "loan_id long, renda double"))
+    out = credit_model.recovery_regression(features, F.year("signed_at") < 2023).join(features.select("loan_id", "signed_at"), "loan_id")
+    held = [r for r in out.collect() if r.signed_at.year == 2023]
+    mean = sum(r.taxa_recuperacao for r in held) / len(held)
+    error = sum((r.taxa_prevista - r.taxa_recuperacao) ** 2 for r in held)
+    assert len(held) == 75 and error < 0.3 * sum((mean - r.taxa_recuperacao) ** 2 for r in held)
+
+
+def test_recovery_predictions_vary_on_data(spark, sf_dir):
+    rows = jobs.lgd_regressor(spark, sf_dir).collect()
+    assert all(0.0 <= r.taxa_prevista <= 1.0 and r.lgd_prevista == pytest.approx(1 - r.taxa_prevista) for r in rows)
+    assert len({round(r.taxa_prevista, 3) for r in rows}) > 10
 
 
 def test_feature_selection(spark, sf_dir):
@@ -144,12 +178,17 @@ def test_feature_selection(spark, sf_dir):
 def test_cost_stress(spark):
     # Made-up loans, instalments, basket costs and incomes.
     rows = [_inst(1, 1, 1, 0), _inst(2, 1, 2, None), _inst(3, 2, 1, None)]
-    book = spark.createDataFrame([(1, "BA", dt.datetime(2021, 5, 1)), (2, "SP", dt.datetime(2020, 1, 1))],
-                                 "row_id long, uf string, signed_at timestamp_ntz")
+    book = spark.createDataFrame([(1, "BA", dt.datetime(2021, 5, 1), 500.0), (2, "SP", dt.datetime(2020, 1, 1), 100.0),
+                                  (3, "BA", dt.datetime(2023, 1, 1), float("nan"))],
+                                 "row_id long, uf string, signed_at timestamp_ntz, amount double")
     cost = spark.createDataFrame([("BA", 2019, 400.0), ("BA", 2020, 450.0), ("BA", 2022, 500.0)],
                                  "uf string, ano int, cesta_media double")
-    income = spark.createDataFrame([(1, 1450.0), (2, 100.0)], "row_id long, renda_mensal double")
-    got = {r.loan_id: r for r in credit.cost_stress(_clean_rows(spark, rows), book, cost, income).collect()}
-    assert got[1].divida_total == 100.0 and got[1].custo_vida_regional == 450.0
-    assert got[1].estresse_financeiro == pytest.approx(0.1)
-    assert got[2].custo_vida_regional is None and got[2].estresse_financeiro is None
+    income = spark.createDataFrame([(1, 1, dt.date(2020, 1, 1), 900.0), (2, 1, dt.date(2021, 5, 1), 1450.0), (3, 1, dt.date(2022, 1, 1), 9.0),
+                                    (4, 2, dt.date(2019, 1, 1), 0.0), (5, 3, dt.date(2019, 1, 1), 480.0)],
+                                   "income_id long, loan_id long, declared_on date, monthly_income double")
+    got = {r.loan_id: r for r in credit.cost_stress(book, income, cost, _clean_rows(spark, rows)).collect()}
+    assert (got[1].renda, got[1].custo_vida, got[1].divida_total) == (1450.0, 450.0, 100.0)
+    assert got[1].estresse_financeiro == pytest.approx(0.5) and got[1].estresse_atual == pytest.approx(0.1)
+    assert got[2].custo_vida is None and got[2].renda is None and got[2].estresse_financeiro is None
+    assert got[3].custo_vida == 500.0 and got[3].valor is None and got[3].estresse_financeiro is None
+
