@@ -16,16 +16,8 @@ def round_half_even(c, places: int = 2) -> Column:
     return F.rint(_col(c) * scale) / scale
 
 
-def round_half_up(c, places: int = 2) -> Column:
-    """Round half away from zero, on the decimal value of the double."""
-    return F.round(_col(c), places)
-
 
 def kb(c, places: int = 2) -> Column:
     """Bytes to kilobytes (1024), rounded."""
     return F.round(_col(c) / 1024.0, places)
 
-
-def round2_percent(part, total, places: int = 2):
-    """100 x part / total rounded to ``places`` (null when total is 0 or null)."""
-    return F.round(F.try_divide(_col(part) * 100.0, _col(total)), places)

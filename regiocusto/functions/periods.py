@@ -36,16 +36,6 @@ def period_from_name(name) -> Column:
     )
 
 
-def parse_yyyymm(c) -> Column:
-    """'YYYYMM' to the first day of the month, null when not a valid month."""
-    c = _col(c)
-    year = F.substring(c, 1, 4)
-    month = F.substring(c, 5, 1 << 20)
-    ok = year.rlike(r"^\d{4}$") & month.rlike(r"^\d{1,2}$")
-    y = year.try_cast("int")
-    m = month.try_cast("int")
-    return F.when(ok & m.between(1, 12), F.make_date(y, m, F.lit(1)))
-
 
 def year_from_name(name) -> Column:
     """Fourth '_'-separated part of the base name without extension, as int."""
@@ -54,13 +44,6 @@ def year_from_name(name) -> Column:
     return F.when(part.rlike(r"^[+-]?\d+$"), part.try_cast("int"))
 
 
-def period_label(year, cutoff_year: int = 2025, cutoff_month: int = 7) -> Column:
-    """'Jan-Dez {ano}' for whole years, 'Jan-Jul {ano}' from the cut-off year."""
-    year = _col(year)
-    months = ["Jan", "Fev", "Mar", "Abr", "Mai", "Jun", "Jul", "Ago", "Set", "Out", "Nov", "Dez"]
-    return F.when(year < cutoff_year, F.concat(F.lit("Jan-Dez "), year.cast("string"))).otherwise(
-        F.concat(F.lit(f"Jan-{months[cutoff_month - 1]} "), year.cast("string")))
-
 
 def basket_file_name(year, first, last, ext: str = "xls"):
     """Canonical basket workbook name: 'cesta_basica_dieese_{year}_{MMYYYY}_{MMYYYY}.{ext}'."""

@@ -46,10 +46,6 @@ def plausible(x, lower: float = LOWER, upper: float = UPPER):
     return (v > lower) & (v < upper)
 
 
-def filterplausible(df: DataFrame, column: str, lower: float = LOWER, upper: float = UPPER) -> DataFrame:
-    """Keep rows whose ``column`` is a plain number strictly between the bounds."""
-    return df.where(plausible(F.col(column), lower, upper))
-
 
 def dense_rows(grid: DataFrame, minplausible: int = MIN_PLAUSIBLE) -> DataFrame:
     """Per file, the lowest data row with at least ``minplausible`` plausible values.

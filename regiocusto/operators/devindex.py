@@ -102,18 +102,6 @@ def _table_candidates(chosen_rows: DataFrame) -> DataFrame:
         .withColumn("metodo_coleta", F.lit(TABLE_METHOD))
 
 
-def filter_index_rows(rows: DataFrame) -> DataFrame:
-    """Keep index rows whose four scores parse, overall score in [0, 1], name over 2 characters, rank above 0."""
-    valid = (F.col("ranking").isNotNull() & (F.col("ranking") > 0) & (F.length("nome") > 2)
-             & F.col("idhm_2010").between(0, 1))
-    for s in SCORES:
-        valid = valid & F.col(s).isNotNull()
-    return rows.where(valid)
-
-
-def table_index_rows(chosen_rows: DataFrame) -> DataFrame:
-    """Validated index rows of the chosen tables: ``page_id, ord, ranking, nome, uf, scores``."""
-    return _table_candidates(chosen_rows).where("_valid").drop("_valid")
 
 
 def pattern_index_rows(pages: DataFrame) -> DataFrame:

@@ -37,7 +37,8 @@ def extract_rows_by_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _pages(spark, data_dir)
     ranking = pages.where("kind = 'ranking'")
     chosen = devindex.find_index_tables(html.extract_table_rows(ranking))
-    return devindex.rows_by_pattern(ranking.join(chosen, "page_id", "left_anti"))
+    # The short matches are joined, not the pages.
+    return devindex.rows_by_pattern(ranking).join(chosen, "page_id", "left_anti")
 
 
 def _extracted(spark, data_dir):

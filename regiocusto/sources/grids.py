@@ -62,18 +62,6 @@ def drop_empty_rows(grid: DataFrame) -> DataFrame:
     return grid.where(F.exists("cells", lambda x: x.isNotNull()))
 
 
-def attach_provenance(df: DataFrame, kind: str, file_col: str = "file") -> DataFrame:
-    """Add the period fields of the file name, the data kind and the source file's base name.
-
-    Rows of files whose name holds no valid date pair are dropped.
-    """
-    p = period_from_name(base_name(F.col(file_col)))
-    return (df.withColumn("_p", p).where(F.col("_p").isNotNull())
-            .withColumns({k: F.col(f"_p.{k}") for k in PROVENANCE_COLUMNS if k not in ("tipo_dados", "arquivo_origem")})
-            .withColumn("tipo_dados", F.lit(kind))
-            .withColumn("arquivo_origem", base_name(F.col(file_col)))
-            .drop("_p"))
-
 
 def survey_kind(file: Column) -> Column:
     """'resumo' or 'revendas' by the base name, else null."""

@@ -168,7 +168,20 @@ def test_table_rows_tolerate_unclosed_tags(spark):
 
 
 @pytest.mark.parametrize("job", [web.index_overview, web.state_index_summary, web.best_per_group,
-                                 web.top_ranked_cities, web.links_by_kind, web.extract_rows_by_pattern])
-def test_report_jobs_run(spark, sf_dir, job):
-    df = job(spark, sf_dir)
-    assert df.count() >= 0 and df.columns
+                                 web.top_ranked_cities, web.links_by_kind])
+def test_report_jobs_find_rows(spark, sf_dir, job):
+    assert job(spark, sf_dir).count() > 0
+
+
+def test_pattern_rows_come_only_from_pages_without_a_table(spark, tmp_path):
+    """Made-up ranking pages: one with a table, one with bare cells, and a listing page."""
+    cells = "<td>7 º</td> <td>Ilha Bela (SP)</td> <td>0,812</td> <td>0,700</td> <td>0,801</td> <td>1,001</td>"
+    pages = [(1, "ranking", f"<table><tr><th>Município</th><th>IDHM</th></tr><tr>{cells}</tr></table>"),
+             (2, "ranking", f"<div>{cells}</div><div>{cells.replace('7 º', '8 º')}</div>"), (3, "listing", cells)]
+    rows = [(i, f"http://x.example/{i}", kind, dt.datetime(2024, 1, 1), html) for i, kind, html in pages]
+    spark.createDataFrame(rows, "page_id long, url string, kind string, fetched_at timestamp, html string").write.parquet(
+        str(tmp_path / "web_pages.parquet"))
+    got = web.extract_rows_by_pattern(spark, str(tmp_path)).orderBy("match_idx").collect()
+    assert [(r.page_id, r.ranking, r.municipio, r.uf, r.idhm_2010) for r in got] == [
+        (2, 7, "Ilha Bela", "SP", 0.812), (2, 8, "Ilha Bela", "SP", 0.812)]
+
