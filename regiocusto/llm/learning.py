@@ -33,8 +33,8 @@ def is_held_out(doc_id: Column) -> Column:
 def bounded_sample(rows: DataFrame, label: str, per_label: int) -> DataFrame:
     """About ``per_label`` rows of each label at most, the same ones every time.
 
-    ``rows`` has ``doc_id``, ``text`` and the label column.  Labels with fewer
-    rows are taken whole.  The choice is by a hash of the id, so it does not
+    ``rows`` has ``doc_id`` and the label column.  Labels with fewer rows are
+    taken whole.  The choice is by a hash of the id, so it does not
     depend on partitioning.
     """
     sizes = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}

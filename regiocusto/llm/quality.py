@@ -75,7 +75,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = 5000) -> np
     """
     known = labels.where(F.col("quality").isin(0, 1) & ~is_held_out(F.col("doc_id"))).select("doc_id", "quality")
     sizes = {r.quality: r["count"] for r in known.groupBy("quality").count().collect()}
-    sample = bounded_sample(docs.select("doc_id", "text").join(known, "doc_id"), "quality", per_label)
+    sample = docs.select("doc_id", "text").join(F.broadcast(bounded_sample(known, "quality", per_label)), "doc_id")
     weights = fit_in_task(sample, fit_weights)["weights"]
     if len(sizes) == 2:
         taken = {k: min(n, per_label) for k, n in sizes.items()}
