@@ -190,9 +190,9 @@ def probe_cell_types(grid: DataFrame) -> DataFrame:
 # ---- report tables over the long table ------------------------------------
 
 def pivot_year_city(long: DataFrame, cities: list[str] | None = None) -> DataFrame:
-    """Year x city matrix of values, city columns sorted, gaps null.
+    """Matrix of values with a row per year and source file, city columns sorted, gaps null.
 
-    A repeated (ano, cidade) pair is an error, raised while the matrix is
+    A city that one file repeats is an error, raised while the matrix is
     computed.  ``cities`` fixes the columns (the label table's cities); when
     omitted they are the distinct cities of the input, which is a bounded
     list because cities come from the label table.
@@ -200,12 +200,11 @@ def pivot_year_city(long: DataFrame, cities: list[str] | None = None) -> DataFra
     if cities is None:
         cities = [r[0] for r in long.select("cidade").distinct().collect()]
     cities = sorted(c for c in cities if c is not None)
-    checked = long.groupBy("ano", "cidade").agg(
+    checked = long.groupBy("ano", "arquivo_origem", "cidade").agg(
         F.when(F.count(F.lit(1)) > 1,
-               F.raise_error(F.concat(F.lit("repeated year and city: "), F.col("ano").cast("string"),
-                                      F.lit(" "), F.col("cidade"))))
+               F.raise_error(F.concat(F.lit("repeated city in "), F.col("arquivo_origem"), F.lit(": "), F.col("cidade"))))
         .otherwise(F.first("valor_cesta_basica")).alias("v"))
-    return checked.groupBy("ano").pivot("cidade", cities).agg(F.first("v")).orderBy("ano")
+    return checked.groupBy("ano", "arquivo_origem").pivot("cidade", cities).agg(F.first("v")).orderBy("ano", "arquivo_origem")
 
 
 def yearly_stats(long: DataFrame) -> DataFrame:

@@ -69,7 +69,7 @@ def probe_cell_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pivot_year_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Year x city matrix; the columns are the label table's cities, sorted."""
+    """Matrix of basket values per year and source file; the columns are the label table's cities, sorted."""
     cities = [r[0] for r in _labels(spark, data_dir).select("city").distinct().collect()]
     return basket.pivot_year_city(basket_long(spark, data_dir), cities)
 

@@ -62,11 +62,11 @@ def test_dense_row_needs_ten_plausible_values(spark):
     assert got[0].data_consolidacao == "2025-01-02T03:04:05"
 
 
-def test_pivot_fails_on_repeated_pair(spark):
-    long = spark.createDataFrame([(2020, "A", 1.0), (2020, "A", 2.0), (2021, "B", 3.0)],
-                                 "ano int, cidade string, valor_cesta_basica double")
+def test_pivot_fails_when_one_file_repeats_a_city(spark):
+    long = spark.createDataFrame([(2020, "f", "A", 1.0), (2020, "f", "A", 2.0), (2020, "g", "A", 4.0), (2021, "h", "B", 3.0)],
+                                 "ano int, arquivo_origem string, cidade string, valor_cesta_basica double")
     with pytest.raises(Exception):
         ops.pivot_year_city(long, ["A", "B"]).collect()
     ok = ops.pivot_year_city(long.where(F.col("valor_cesta_basica") > 1.5), ["B", "A"])
-    assert ok.columns == ["ano", "A", "B"]
-    assert [tuple(r) for r in ok.collect()] == [(2020, 2.0, None), (2021, None, 3.0)]
+    assert ok.columns == ["ano", "arquivo_origem", "A", "B"]
+    assert [tuple(r) for r in ok.collect()] == [(2020, "f", 2.0, None), (2020, "g", 4.0, None), (2021, "h", None, 3.0)]

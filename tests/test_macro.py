@@ -79,3 +79,11 @@ def test_collection_status_and_panel_run(spark, sf_dir):
     panel = macro.regional_cost_panel(spark, sf_dir)
     assert panel.columns == ["uf", "ano", "preco_gasolina", "cesta_media", "idhm_medio"]
     assert panel.count() > 0
+
+
+def test_every_baseline_meets_every_factor(spark):
+    from regiocusto.operators.macro import project_baselines
+    baselines = spark.createDataFrame([("BA", 100.0), ("SP", 10.0)], "uf string, base double")
+    factors = spark.createDataFrame([(y, y / 1000) for y in range(1001)], "ano int, factor double")
+    rows = project_baselines(baselines, factors).collect()
+    assert len(rows) == 2002 and {(r.uf, r.ano): r.valor_milhoes for r in rows}["BA", 1000] == 100.0

@@ -33,10 +33,10 @@ def test_dedup_is_idempotent(spark, odd_dir):
 
 
 def test_pivot_unpivot_round_trip(spark, sf_dir):
-    long = basket.basket_long(spark, sf_dir).select("ano", "cidade", "valor_cesta_basica")
+    long = basket.basket_long(spark, sf_dir).select("ano", "arquivo_origem", "cidade", "valor_cesta_basica")
     cities = sorted(r[0] for r in long.select("cidade").distinct().collect())
     wide = basket_ops.pivot_year_city(long, cities)
-    back = wide.unpivot("ano", cities, "cidade", "valor_cesta_basica").where(F.col("valor_cesta_basica").isNotNull())
+    back = wide.unpivot(["ano", "arquivo_origem"], cities, "cidade", "valor_cesta_basica").where(F.col("valor_cesta_basica").isNotNull())
     assert Counter(spark_rows(back)) == Counter(spark_rows(long))
 
 

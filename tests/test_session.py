@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
+import pytest
+
 from regiocusto.session import checkpoint_dir, materialize, scratch_dir
 from regiocusto.sinks.snapshots import write_table
 
@@ -24,3 +28,10 @@ def test_write_table_as_csv(spark, tmp_path):
     path = write_table(df, str(tmp_path / "t"), fmt="csv")
     back = spark.read.option("header", True).csv(path).orderBy("k").collect()
     assert [(r.k, r.v) for r in back] == [("1", "a,b"), ("2", None)]
+
+
+def test_a_cluster_needs_a_shared_checkpoint_folder():
+    """Only the two settings that decide are needed, so a small stand-in takes the session's place."""
+    cluster = SimpleNamespace(conf=SimpleNamespace(get=lambda key, default: default), sparkContext=SimpleNamespace(master="spark://host:7077"))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        checkpoint_dir(cluster)

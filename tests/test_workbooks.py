@@ -6,8 +6,11 @@ from __future__ import annotations
 import io
 import zipfile
 
+import pyarrow as pa
+
 from regiocusto.plans import collection
 from regiocusto.sources import workbooks
+from regiocusto.sources.batches import inputs, outputs
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -22,8 +25,11 @@ def _col(j):
     return s
 
 
-def make_xlsx(rows, shared_first=True) -> bytes:
-    """Write a minimal workbook: strings via the shared table (or inline), numbers as values."""
+def make_xlsx(rows, shared_first=True, sheets=("Planilha1",)) -> bytes:
+    """Write a minimal workbook: strings via the shared table (or inline), numbers as values.
+
+    Every sheet named in ``sheets`` shows the same cells.
+    """
     strings = []
     sheet_rows = []
     for i, cells in enumerate(rows):
@@ -44,7 +50,8 @@ def make_xlsx(rows, shared_first=True) -> bytes:
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as z:
         z.writestr("xl/workbook.xml", f'<workbook xmlns="{MAIN}" xmlns:r="{REL}"><sheets>'
-                                      f'<sheet name="Planilha1" sheetId="1" r:id="rId1"/></sheets></workbook>')
+                                      + "".join(f'<sheet name="{n}" sheetId="{i}" r:id="rId1"/>' for i, n in enumerate(sheets, 1))
+                                      + "</sheets></workbook>")
         z.writestr("xl/_rels/workbook.xml.rels",
                    '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
                    '<Relationship Id="rId1" Target="worksheets/sheet1.xml" Type="worksheet"/></Relationships>')
@@ -77,6 +84,24 @@ def test_round_trip_and_error_rows(spark):
     assert "convert" in errors["a/old.xls"]
 
 
+def test_every_sheet_is_read(spark):
+    payloads = spark.createDataFrame([("a.xlsx", make_xlsx([["x"], ["y"]], sheets=("Jan", "Fev")))], "path string, content binary")
+    rows = {(r.sheet, r.row_idx, r.cells[0]) for r in workbooks.read_sheets(payloads).collect()}
+    assert rows == {(s, i, v) for s in ("Jan", "Fev") for i, v in enumerate("xy")}
+    assert {r.sheet for r in workbooks.read_sheets(payloads, first_sheet_only=True).collect()} == {"Jan"}
+
+
+def test_results_do_not_depend_on_batch_sizes():
+    """The parsers hand back the same rows whatever the size of their input and output batches."""
+    schema = pa.schema([("n", pa.int64()), ("t", pa.string())])
+    table = pa.table({"n": list(range(50)), "t": ["é" * (i % 7) for i in range(50)]}, schema=schema)
+    for size in (1, 10_000):
+        for most in (1, 30, 10**9):
+            out = list(outputs(inputs(table.to_batches(max_chunksize=size)), schema, most))
+            assert pa.Table.from_batches(out).to_pylist() == table.to_pylist()
+            assert len(out) == (50 if most == 1 else 1 if most == 10**9 else len(out))
+
+
 def test_landed_payloads_each_give_rows_or_an_error(spark, sf_dir):
     out = collection.read_sheets(spark, sf_dir)
     paths = {r.path for r in spark.read.parquet(f"{sf_dir}/payloads.parquet").select("path").collect()}
