@@ -83,7 +83,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 5000) -> n
     held out.  Without labelled rows every weight is zero.
     """
     known = labels.where(F.col("toxic").isin(0, 1) & ~is_held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    sample = bounded_sample(docs.select("doc_id", "text").join(known, "doc_id"), "toxic", per_label)
+    sample = docs.select("doc_id", "text").join(F.broadcast(bounded_sample(known, "toxic", per_label)), "doc_id")
     return fit_in_task(sample, fit_weights)["weights"]
 
 
