@@ -129,3 +129,12 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find all documents with equal texts and say which one of each group stays."""
     return exact_duplicates(load(spark, data_dir, "documents"))
+
+
+# What the job returns, stated over the table ``documents``.
+EXACT_DUPLICATES_SQL = """
+WITH t AS (SELECT doc_id, coalesce(text, '') AS text FROM documents)
+SELECT doc_id, max(doc_id) OVER w AS keep_id, count(*) OVER w AS group_size, doc_id = max(doc_id) OVER w AS kept,
+       sha256(text) AS text_sha256
+FROM t WINDOW w AS (PARTITION BY text)
+"""

@@ -5,10 +5,15 @@ from __future__ import annotations
 import hashlib
 from collections import defaultdict
 
+import duckdb
 import numpy as np
 import pytest
 
-from regiocusto.llm.exact_dedup import build_filter, exact_duplicates, filter_items, merge_items, repeated_fingerprints
+from regiocusto.llm.exact_dedup import (
+    EXACT_DUPLICATES_SQL, build_filter, exact_duplicate_documents, exact_duplicates, filter_items, merge_items, repeated_fingerprints,
+)
+from regiocusto.tables import table_path
+from tests.compare import assert_same
 from tests.llm.rows import documents, prose
 
 
@@ -49,3 +54,11 @@ def test_groups_match_a_plain_grouping(spark):
     assert len(rows) == len(texts)
     assert {r.doc_id: (r.keep_id, r.group_size, r.kept, r.text_sha256) for r in rows} == expected
     assert exact_duplicates(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_groups_match_sql_on_data(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW documents AS SELECT * FROM read_parquet('{table_path(folder, 'documents')}')")
+    assert_same(exact_duplicate_documents(spark, folder), con, EXACT_DUPLICATES_SQL)
