@@ -25,6 +25,10 @@ from regiocusto.tables import load
 BITS = 18
 BUCKETS = 1 << BITS
 START = -9.0
+# Sentences less likely to be toxic than this do not add up.
+DOUBT = 0.05
+# A feature counts only when this many toxic training documents have it.
+SUPPORT = 3
 RATE = 2.0
 L1 = 1.0
 SENTENCE = re.compile(r"[^.!?\n]+[.!?]*")
@@ -62,10 +66,14 @@ def fit_weights(batches: Iterator[pd.DataFrame], epochs: int = 4) -> dict:
                 at, slot = np.unique(unpack(code), return_inverse=True)
                 owner = np.repeat(np.arange(len(sentences)), [len(s) for s in sentences])
                 rows.append((at.astype(np.int32), slot.reshape(3, -1).astype(np.int32), owner.astype(np.int32), label))
+    support = np.zeros(BUCKETS, np.int32)
+    for at, _, _, label in rows:
+        support[at] += label
+    counts = support >= SUPPORT
     learner, bias, steps = FollowTheLeader(BUCKETS, rate=RATE, l1=L1), START, 1.0
     for _ in range(epochs):
         for at, slot, owner, label in rows:
-            word = np.maximum(learner.weights(at), 0)[slot].sum(axis=0)
+            word = (np.maximum(learner.weights(at), 0) * counts[at])[slot].sum(axis=0)
             z = np.clip(bias + np.bincount(owner, word), -30, 30)
             single = 1 / (1 + np.exp(-z))
             clean = np.exp(-np.logaddexp(0, z).sum())
@@ -73,7 +81,7 @@ def fit_weights(batches: Iterator[pd.DataFrame], epochs: int = 4) -> dict:
             learner.update(at, np.bincount(slot.ravel(), np.tile(push[owner], 3), minlength=len(at)))
             steps += push.sum() ** 2
             bias -= 0.1 * push.sum() / np.sqrt(steps)
-    return {"weights": np.append(np.maximum(learner.weights(), 0), bias if rows else 0.0).astype(np.float32)}
+    return {"weights": np.append(np.maximum(learner.weights(), 0) * counts, bias if rows else 0.0).astype(np.float32)}
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 5000) -> np.ndarray:
@@ -99,11 +107,17 @@ def word_weights(weights: np.ndarray) -> Memo:
 
 
 def noisy_or(text: str | None, words: Memo, bias: float) -> float:
-    """Probability that at least one sentence of the text is toxic."""
+    """Probability that at least one sentence of the text is toxic.
+
+    A sentence below ``DOUBT`` counts as clean, so a clean text stays clean
+    however long it is.
+    """
     data = plain(text)
     telling = {w for w in set(data.replace(b".", b" ").split()) if words[w]}
-    logits = np.array([bias + sum(words[w] for w in s & telling) if telling else bias for s in sentence_words(data)])
-    return float(-np.expm1(-np.logaddexp(0, logits).sum()))
+    if not telling:
+        return 0.0
+    logits = np.array([bias + sum(map(words.__getitem__, own)) for s in sentence_words(data) if (own := s & telling)])
+    return float(-np.expm1(-np.logaddexp(0, logits[logits > np.log(DOUBT / (1 - DOUBT))]).sum()))
 
 
 def toxicity_score(text: Column, weights: np.ndarray) -> Column:
