@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
+from math import isqrt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-GROUP = 20_000
-
 
-def number_rows(rows: DataFrame, name: str, order: list[Column], within: list[Column] | None = None,
-                group: int = GROUP) -> DataFrame:
+def number_rows(rows: DataFrame, name: str, order: list[Column], within: list[Column] | None = None) -> DataFrame:
     """Add the column ``name``: row numbers from 0, gapless over all rows or within each key.
 
     The numbers follow from the values of ``order`` alone, not from how the
     table is partitioned; rows equal in all of them are interchangeable.  Rows
-    are dealt by a hash of ``order`` to groups of about ``group`` rows and
-    numbered there, after the rows of the groups before: a key that holds most
-    of the table is numbered by many tasks.  The columns of ``rows`` may have
+    are dealt to groups by a hash of ``order`` and numbered there, after the
+    rows of the groups before.  There are about as many groups as rows in a
+    group, so neither a group nor the list of groups is ever large, and a key
+    that holds most of the table is numbered by many tasks.  The columns of ``rows`` may have
     any names but ``name``.
     """
-    groups = max(1, rows.count() // group)
+    groups = max(1, isqrt(rows.count()))
     keys = [F.coalesce(F.concat(F.lit("="), c.cast("string")), F.lit("")) for c in within or []]
     dealt = rows.select(F.struct("*").alias("row"), F.struct(*order).alias("by"),
                         F.struct(F.lit(0), *keys).alias("key"),

@@ -44,6 +44,6 @@ def test_shards_are_even_and_gapless(spark):
 
 def test_numbers_have_no_gaps_within_keys(spark):
     rows = spark.range(3000).select("id", F.when(F.col("id") % 3 > 0, "hot").alias("key"))
-    found = number_rows(rows, "n", [F.col("id")], [F.col("key")], group=100).collect()
+    found = number_rows(rows, "n", [F.col("id")], [F.col("key")]).collect()
     for key, size in (("hot", 2000), (None, 1000)):
         assert sorted(r.n for r in found if r.key == key) == list(range(size))
