@@ -33,9 +33,9 @@ from regiocusto.tables import load
 # A pair seen once says little and costs most of the space: its share goes to the single words.
 LEAST_PAIRS = 2
 DISCOUNT = 0.5
-# Tokens that a task handles at once: some 300 MB with all intermediate arrays.
-TOKENS = 1_000_000
-ROWS_OF_SHARD = 1 << 14
+# Tokens that a task handles at once: some 150 MB with all intermediate arrays.
+TOKENS = 500_000
+ROWS_OF_SHARD = 1 << 13
 # White space ends words, so no word is equal to the end mark.
 END = b" "
 
