@@ -1,5 +1,5 @@
 """Plan shape: no Python UDF nodes, Python only in the page and workbook
-parsers, and no cartesian products."""
+parsers, and no cartesian products but the one that a job returns."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from regiocusto.plans import basket, collection, credit, fuel, macro, profile, q
 PARSERS = {"extract_links", "extract_table_rows", "find_html_table", "extract_rows_by_pattern",
            "development_index_table", "pages_without_rows", "index_overview", "state_index_summary",
            "best_per_group", "top_ranked_cities", "survey_link_catalog", "canonical_file_name", "links_by_kind",
-           "collection_status", "regional_cost_panel", "read_sheets", "city_name_matching", "spatial_price_fill"}
+           "collection_status", "regional_cost_panel", "read_sheets", "city_name_matching"}
 JOBS = [fuel.fuel_monthly_index, fuel.regional_price_index, fuel.coverage_summary, fuel.file_structure,
         fuel.station_price_dispersion, basket.basket_report, basket.probe_cell_types, basket.city_ranking,
         collection.payload_validation, collection.running_progress, collection.collection_run_log,
@@ -28,7 +28,9 @@ def _plan(df) -> str:
 def test_plan_shape(spark, small_dir, job):
     plan = _plan(job(spark, small_dir))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    # The tax table holds every baseline times every factor: exactly that one product.
+    products = plan.count("CartesianProduct") + plan.count("BroadcastNestedLoopJoin")
+    assert products == (1 if job is macro.state_tax_table else 0)
     if job.__name__ not in PARSERS:
         assert "MapInArrow" not in plan
 
