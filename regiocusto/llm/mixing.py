@@ -22,6 +22,7 @@ from regiocusto.tables import load
 BLOCK = 16
 PERIOD = 1000
 TOP_SHARE = 0.3
+MOST_SURPLUS = 2
 
 
 def turns_of(weights: dict[str | None, float], period: int = PERIOD) -> dict[str | None, int]:
@@ -60,21 +61,22 @@ def schedule(spark: SparkSession, turns: dict[str | None, int]) -> DataFrame:
 
 
 def natural_weights(sizes: dict[str | None, int], top_share: float = TOP_SHARE) -> dict[str | None, float]:
-    """Weights in proportion to the sources' sizes, except that none exceeds ``top_share``.
+    """Weights in proportion to the sources' sizes, except that a dominant source is held to ``top_share``.
 
-    What a larger source gives up goes to the others in proportion.  When the
-    sources are too few for that limit, all weigh the same.
+    Only the largest source can be dominant, and only its surplus has no place
+    in the mix.  The limit gives way where the other sources are too small to
+    fill the rest: the largest source is not cut below the next one, and gives
+    up at most ``MOST_SURPLUS`` times what all others hold.  When the sources
+    are too few for the limit, all keep their natural sizes.
     """
-    if len(sizes) * top_share <= 1:
-        return dict.fromkeys(sizes, 1.0)
-    top: set = set()
-    while True:
-        rest = sum(n for s, n in sizes.items() if s not in top)
-        left = 1 - top_share * len(top)
-        over = {s for s, n in sizes.items() if s not in top and n * left > top_share * rest}
-        if not over:
-            return {s: top_share if s in top else n * left / rest for s, n in sizes.items()}
-        top |= over
+    held = dict(sizes)
+    if len(sizes) * top_share > 1:
+        top, second = sorted(sizes, key=sizes.__getitem__, reverse=True)[:2]
+        others = sum(sizes.values()) - sizes[top]
+        limit = max(others * top_share / (1 - top_share), sizes[second], sizes[top] - MOST_SURPLUS * others)
+        held[top] = min(sizes[top], limit)
+    total = sum(held.values())
+    return {s: n / total for s, n in held.items()}
 
 
 def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None, block: int = BLOCK,
@@ -135,6 +137,6 @@ def mixed_documents(docs: DataFrame, weights: dict[str | None, float] | None = N
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place every document in a mix in which no source exceeds three tenths."""
+    """Place every document in a mix that holds a dominant source to three tenths."""
     docs = load(spark, data_dir, "documents").select("doc_id", "source", F.xxhash64("text").alias("text"))
     return mix_sources(docs).select("doc.doc_id", "doc.source", "mix.*")

@@ -48,3 +48,16 @@ def test_only_a_dominant_source_gives_way(spark):
     sizes = {r.source: r["count"] for r in kept.groupBy("source").count().collect()}
     assert sizes == {"a": 128, "bb": 100, "ccc": 100, "dddd": 100}
     assert mixed_documents(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("sizes", [{"a": 900, "bb": 100}, {"a": 400, "bb": 400, None: 5}, {"a": 400, "bb": 400, "ccc": 400, None: 1}])
+def test_small_sources_do_not_shrink_the_mix(spark, sizes):
+    total = sum(sizes.values())
+    assert natural_weights(sizes) == pytest.approx({s: n / total for s, n in sizes.items()})
+    assert mixed_documents(corpus(spark, sizes)).count() == total
+
+
+def test_surplus_is_bounded_by_the_other_sources(spark):
+    sizes = {"a": 900, "bb": 10, "ccc": 10, None: 10}
+    kept = mixed_documents(corpus(spark, sizes)).groupBy("source").count().collect()
+    assert {r.source: r["count"] for r in kept} == {**sizes, "a": 840}
