@@ -6,9 +6,11 @@ have had it by turn (i + 1) / w, rounded up.  Giving each turn to the block
 with the earliest deadline among those released meets every deadline, so at
 any point of the mix each source is less than one block away from its share.
 
-Weights are whole numbers of turns in a period, and a period's schedule
+Each source has a whole number of turns in a period, and a period's schedule
 repeats; the schedule is therefore worked out once for one period, whatever
-the size of the tables.
+the size of the tables.  What rounding to whole turns adds to a source's share
+or takes from it is made up by the size of its blocks, so that every period
+holds the exact weights and nothing adds up over the periods.
 """
 
 from __future__ import annotations
@@ -84,7 +86,7 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     """Add each document's place in the mix: a struct ``mix`` beside a struct ``doc`` of all columns.
 
     ``mix`` holds the source's ``weight``, the document's ``block`` within its
-    source (from 0), the block's ``release``, ``deadline`` and ``turn``, the
+    source (from 0; ``block`` documents at most), the block's ``release``, ``deadline`` and ``turn``, the
     ``position`` that orders the mix, and ``in_mix``.  The last is true for the
     largest part of the corpus that has the target weights without repeating a
     document; what a source holds beyond its share follows the same schedule
@@ -110,20 +112,23 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     turns = turns_of(weights, period)
     length = sum(turns.values())
     largest = min(sizes[s] * total / w for s, w in weights.items())
+    per_turn = {s: w / total * length / turns[s] for s, w in weights.items()}
+    fullest = max(per_turn.values())
     plan = spark.createDataFrame(
-        [(s, w / total, turns[s], int(largest * w / total + 1e-6)) for s, w in weights.items()],
-        "source string, weight double, turns int, quota long")
+        [(s, w / total, turns[s], block * per_turn[s] / fullest, int(largest * w / total + 1e-6)) for s, w in weights.items()],
+        "source string, weight double, turns int, room double, quota long")
     once = schedule(spark, turns).withColumnRenamed("source", "of").join(plan, F.col("of").eqNullSafe(F.col("source")))
-    number, own = F.col("number"), F.floor(F.col("number") / block)
-    numbered = numbered.withColumn("own", own).join(
-        plan.select("source", F.col("turns").alias("every")), F.col("doc.source").eqNullSafe(F.col("source")), "left")
+    number = F.col("number")
+    numbered = numbered.join(plan.select("source", F.col("turns").alias("every"), F.col("room").alias("holds")),
+                             F.col("doc.source").eqNullSafe(F.col("source")), "left")
+    numbered = numbered.withColumn("own", F.coalesce(F.floor(number / F.col("holds")), F.floor(number / block)))
     numbered = numbered.withColumn("at", F.col("own") % F.col("every")).drop("source")
     placed = numbered.join(once, F.col("doc.source").eqNullSafe(F.col("source")) & (F.col("at") == F.col("nth")), "left")
     cycle = F.floor(F.col("own") / F.col("every")) * length
     return placed.select("doc", F.struct(
         "weight", F.col("own").alias("block"), (cycle + F.col("release")).alias("release"),
         (cycle + F.col("deadline")).alias("deadline"), (cycle + F.col("turn")).alias("turn"),
-        ((cycle + F.col("turn")) * block + number % block).alias("position"),
+        ((cycle + F.col("turn")) * (block + 1) + number % (block + 1)).alias("position"),
         F.coalesce(number < F.col("quota"), F.lit(False)).alias("in_mix")).alias("mix"))
 
 

@@ -61,3 +61,14 @@ def test_surplus_is_bounded_by_the_other_sources(spark):
     sizes = {"a": 900, "bb": 10, "ccc": 10, None: 10}
     kept = mixed_documents(corpus(spark, sizes)).groupBy("source").count().collect()
     assert {r.source: r["count"] for r in kept} == {**sizes, "a": 840}
+
+
+@pytest.mark.parametrize("sizes", [{"a": 600, "bb": 350, "ccc": 350, "dddd": 350, None: 350}, {"a": 1180, "bb": 800, None: 20}])
+def test_shares_hold_over_many_periods(spark, sizes):
+    total, block = sum(sizes.values()), 4
+    rows = mix_sources(corpus(spark, sizes), {s: n / total for s, n in sizes.items()}, block=block, period=10).collect()
+    assert all(r.mix.in_mix for r in rows) and len({r.mix.position for r in rows}) == total
+    done = dict.fromkeys(sizes, 0)
+    for upto, r in enumerate(sorted(rows, key=lambda r: r.mix.position), 1):
+        done[r.doc.source] += 1
+        assert all(abs(n - upto * sizes[s] / total) <= block + 1 for s, n in done.items())
