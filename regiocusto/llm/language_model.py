@@ -84,7 +84,13 @@ def counted(keys: np.ndarray, counts: np.ndarray, starts: np.ndarray) -> pd.Data
 
 
 def summed(parts: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Add up the counts of equal keys over the parts of a shard."""
+    """Add up the counts of equal keys over the parts of a shard, whose order does not matter.
+
+    Empty parts only mark the shard and count for nothing.
+    """
+    parts = parts[parts["keys"].map(len) > 0]
+    if parts.empty:
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
     keys = np.concatenate([unpack_keys(k) for k in parts["keys"]])
     counts = np.concatenate([np.frombuffer(c, np.uint32) for c in parts["counts"]])
     order = np.argsort(keys, kind="stable")
@@ -171,6 +177,26 @@ def shard_starts(shards: int) -> np.ndarray:
     return (np.arange(shards, dtype=np.uint64) * np.uint64((1 << 64) // shards if shards > 1 else 0)).astype(np.uint64)
 
 
+def write_pairs(parts: pd.DataFrame, trie: Trie) -> pd.DataFrame:
+    """Write the pairs of one shard, counted in parts, beside the words of ``trie``."""
+    s = int(parts.shard.iloc[0])
+    keys, counts = summed(parts)
+    often = counts >= LEAST_PAIRS
+    keys, counts = keys[often], counts[often]
+    own = (keys // np.uint64(max(trie.words, 1))).astype(np.int64) - trie.base[s]
+    second = (keys % np.uint64(max(trie.words, 1))).astype(np.int64)
+    seen = trie.shard("words", s)["counts"]
+    rest = 1 - np.bincount(own, counts - DISCOUNT, len(seen)) / seen
+    p = (counts - DISCOUNT) / seen[own] + rest[own] * trie.single(trie.counts(second))
+    codes, book = quantise(np.log10(p))
+    rest_codes, rest_book = quantise(np.log10(rest))
+    pointers = np.concatenate(([0], np.cumsum(np.bincount(own, minlength=len(seen))))).astype(np.uint64)
+    relative = (own * trie.words + second).astype(np.uint64)
+    save_arrays(os.path.join(trie.folder, "pairs", str(s)), encode(pointers, "pointer") | encode(relative, "word") | {
+        "probability": codes, "book": book, "rest": rest_codes, "rest_book": rest_book})
+    return pd.DataFrame({"shard": [s]})
+
+
 def build_trie(texts: DataFrame, folder: str) -> Trie:
     """Count the words and pairs of the column ``text`` and write their trie.
 
@@ -213,27 +239,12 @@ def build_trie(texts: DataFrame, folder: str) -> Trie:
                 if len(keys):
                     yield counted(keys, counts, (trie.base[:-1] * trie.words).astype(np.uint64))
 
-    def write_pairs(parts: pd.DataFrame) -> pd.DataFrame:
-        trie, s = Trie(folder, sizes, total), int(parts.shard.iloc[0])
-        keys, counts = summed(parts) if len(parts["keys"].iloc[0]) else (np.empty(0, np.uint64), np.empty(0, np.int64))
-        often = counts >= LEAST_PAIRS
-        keys, counts = keys[often], counts[often]
-        own = (keys // np.uint64(max(trie.words, 1))).astype(np.int64) - trie.base[s]
-        second = (keys % np.uint64(max(trie.words, 1))).astype(np.int64)
-        seen = trie.shard("words", s)["counts"]
-        rest = 1 - np.bincount(own, counts - DISCOUNT, len(seen)) / seen
-        p = (counts - DISCOUNT) / seen[own] + rest[own] * trie.single(trie.counts(second))
-        codes, book = quantise(np.log10(p))
-        rest_codes, rest_book = quantise(np.log10(rest))
-        pointers = np.concatenate(([0], np.cumsum(np.bincount(own, minlength=len(seen))))).astype(np.uint64)
-        relative = (own * trie.words + second).astype(np.uint64)
-        save_arrays(os.path.join(folder, "pairs", str(s)), encode(pointers, "pointer") | encode(relative, "word") | {
-            "probability": codes, "book": book, "rest": rest_codes, "rest_book": rest_book})
-        return pd.DataFrame({"shard": [s]})
+    def write_shard(parts: pd.DataFrame) -> pd.DataFrame:
+        return write_pairs(parts, Trie(folder, sizes, total))
 
     # A shard without any pair still gets its level: an empty part for each.
     empty = only.sparkSession.createDataFrame([(s, b"", b"") for s, n in enumerate(sizes) if n], schema)
-    only.mapInPandas(count_pairs, schema).union(empty).groupBy("shard").applyInPandas(write_pairs, "shard int").collect()
+    only.mapInPandas(count_pairs, schema).union(empty).groupBy("shard").applyInPandas(write_shard, "shard int").collect()
     return Trie(folder, sizes, total)
 
 

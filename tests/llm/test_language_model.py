@@ -6,6 +6,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,3 +72,17 @@ def test_packed_keys_and_quantised_values():
     values = rng.normal(size=20_000)
     codes, book = lm.quantise(values)
     assert np.abs(book[codes] - values).mean() < 0.02
+
+
+@pytest.mark.parametrize("marker_at", [0, 1, 2])
+def test_pairs_count_wherever_the_empty_part_lies(tmp_path, marker_at):
+    words = np.array([10, 20, 30], np.uint64)
+    lm.save_arrays(str(tmp_path / "words" / "0"), lm.encode(words, "hash") | {"counts": np.array([4, 4, 4])})
+    trie = lm.Trie(str(tmp_path), [3], 12)
+    parts = [(0, lm.pack_keys(np.array([k], np.uint64)), np.array([2], np.uint32).tobytes()) for k in (1, 5)]
+    parts.insert(marker_at, (0, b"", b""))
+    lm.write_pairs(pd.DataFrame(parts, columns=["shard", "keys", "counts"]), trie)
+    first, second = np.array([0, 1]), np.array([1, 2])
+    alone = trie.single(trie.counts(second))
+    rest = 1 - (2 - lm.DISCOUNT) / 4
+    assert trie.following(first, second, alone) == pytest.approx(np.log10((2 - lm.DISCOUNT) / 4 + rest * alone))
