@@ -30,8 +30,6 @@ from regiocusto.llm.elias_fano import Ascending, encode, map_array, save_arrays
 from regiocusto.session import scratch_dir, ship_package
 from regiocusto.tables import load
 
-# A pair seen once says little and costs most of the space: its share goes to the single words.
-LEAST_PAIRS = 2
 DISCOUNT = 0.5
 # Tokens that a task handles at once: some 150 MB with all intermediate arrays.
 TOKENS = 500_000
@@ -181,8 +179,6 @@ def write_pairs(parts: pd.DataFrame, trie: Trie) -> pd.DataFrame:
     """Write the pairs of one shard, counted in parts, beside the words of ``trie``."""
     s = int(parts.shard.iloc[0])
     keys, counts = summed(parts)
-    often = counts >= LEAST_PAIRS
-    keys, counts = keys[often], counts[often]
     own = (keys // np.uint64(max(trie.words, 1))).astype(np.int64) - trie.base[s]
     second = (keys % np.uint64(max(trie.words, 1))).astype(np.int64)
     seen = trie.shard("words", s)["counts"]

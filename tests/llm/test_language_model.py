@@ -26,7 +26,6 @@ def plain_scores(training, texts):
     for t in map(tokens, training):
         single.update(t)
         pairs.update(zip(t, t[1:], strict=False))
-    pairs = {p: n for p, n in pairs.items() if n >= lm.LEAST_PAIRS}
     total, words = sum(single.values()), len(single)
     alone = lambda w: (single[w] + 1) / (total + words + 1)
     rest = {a: 1 - sum(n - lm.DISCOUNT for (x, _), n in pairs.items() if x == a) / single[a] for a in single}
