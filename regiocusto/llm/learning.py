@@ -35,14 +35,15 @@ def bounded_sample(rows: DataFrame, label: str, per_label: int) -> DataFrame:
 
     ``rows`` has ``doc_id`` and the label column.  Labels with fewer rows are
     taken whole.  The choice is by a hash of the id, so it does not
-    depend on partitioning.
+    depend on partitioning.  All 64 bits of the hash count, so a label keeps
+    its sample however many rows it has.
     """
     sizes = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
     if not sizes:
         return rows
-    million = 1_000_000
-    share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(million, per_label * million // n))])
-    return rows.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(million)) < share[F.col(label)])
+    last = {k: min(1 << 64, (per_label << 64) // n) - (1 << 63) - 1 for k, n in sizes.items()}
+    limit = F.create_map(*[x for k, most in last.items() for x in (F.lit(k), F.lit(most).cast("long"))])
+    return rows.where(F.xxhash64("doc_id", F.lit("sample")) <= limit[F.col(label)])
 
 
 def fit_in_task(sample: DataFrame, fit: Callable[[Iterator[pd.DataFrame]], dict]) -> dict[str, np.ndarray]:

@@ -37,6 +37,11 @@ def test_sample_is_bounded_and_repeatable(spark):
     assert sorted(one) == sorted(again) and all(850 < r["count"] < 1150 for r in one)
 
 
+def test_huge_label_keeps_its_sample(spark):
+    rows = spark.range(21_000_000).select(F.col("id").alias("doc_id"), F.lit("a").alias("y"))
+    assert 5 < bounded_sample(rows, "y", 20).count() < 40
+
+
 @pytest.mark.parametrize("languages", [2, 4, 6, 30])
 def test_codewords_differ(languages):
     code = language_id.codewords(languages)
