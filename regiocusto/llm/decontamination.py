@@ -67,7 +67,8 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONT
     ``containment`` is the share of the item's distinct shingles that occur
     anywhere in the document.  Null texts and texts of fewer than five words
     have no shingles: they contain nothing and are contained nowhere.
-    ``text_key`` is a hash of the text and tells rows with the same id apart.
+    ``text_key`` is a hash of the text and tells rows with the same id, or
+    without one, apart.
     A sketch table too large for one broadcast is matched in blocks.
     """
     shingles = materialize(item_shingles(items, shingle))
@@ -81,10 +82,12 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONT
         hits = hashes.join(part, "hash").select("doc_id", "text_key", "item_id")
         met = hits if met is None else met.union(hits)
     candidates = materialize(met.distinct())
-    suspects = keyed.join(candidates.select("doc_id", "text_key").distinct(), ["doc_id", "text_key"], "semi")
+    named = candidates.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), F.col("item_id").alias("item"))
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
+    suspects = keyed.join(named.select("id", "key").distinct(), same, "semi")
     own = shingle_rows(suspects, ["doc_id", "text_key"], shingle).distinct()
     columns = [f"w{i}" for i in range(shingle)]
-    shared = own.join(shingles, columns).join(candidates, ["doc_id", "text_key", "item_id"], "semi")
+    shared = own.join(shingles, columns).join(named, same & (F.col("item_id") == F.col("item")), "semi")
     counted = shared.groupBy("doc_id", "text_key", "item_id", "size").agg(F.count(F.lit(1)).alias("shared"))
     share = F.col("shared") / F.col("size")
     return counted.select("doc_id", "text_key", "item_id", "shared", "size", share.alias("containment")).where(
@@ -95,7 +98,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, containment: float = CO
     """The documents that contain no item, all columns kept."""
     found = contained_items(docs, items, containment).select("doc_id", "text_key").distinct()
     keyed = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"))
-    leaked = (F.col("id") == F.col("doc_id")) & (F.col("key") == F.col("text_key"))
+    leaked = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key"))
     return keyed.join(found, leaked, "anti").select("doc.*")
 
 

@@ -47,3 +47,12 @@ def test_empty_tables(spark):
     docs, benchmark = documents(spark, ["a b c d e f"]), spark.createDataFrame([], "item_id long, text string")
     assert drop_contaminated(docs, benchmark).count() == 1
     assert drop_contaminated(docs.limit(0), benchmark).count() == 0
+
+
+def test_document_without_an_id(spark):
+    item = prose(1, 20)
+    docs = documents(spark, [f"{prose(2, 30)} {item}", prose(3, 50), item]).selectExpr("if(doc_id < 3, null, doc_id) as doc_id", "text")
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    found = contained_items(docs, benchmark).collect()
+    assert sorted((r.doc_id or 0, r.item_id) for r in found) == [(0, 7), (3, 7)]
+    assert [r.text for r in drop_contaminated(docs, benchmark).collect()] == [prose(3, 50)]
