@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from regiocusto.functions.numeric import round_half_even
 from regiocusto.functions.periods import year_from_name
-from regiocusto.functions.text import base_name, is_plain_number, strip_edges, to_number
+from regiocusto.functions.text import base_name, is_plain_number, strip_edges, to_number, unaccent
 
 # Number of city columns after the label column that a dense row is judged on.
 CITY_COLUMNS = 27
@@ -77,6 +77,47 @@ def label_columns_by_position(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return cells.join(lab, "pos")
 
 
+def file_headers(grid: DataFrame) -> DataFrame:
+    """Row 0 of every file with its cells trimmed, blank ones null: ``file, header``."""
+    cells = F.transform("cells", lambda x: F.nullif(strip_edges(x), F.lit("")))
+    return grid.where(F.col("row_idx") == 0).groupBy("file").agg(F.min(cells).alias("header"))
+
+
+def reference_labels(headers: DataFrame) -> DataFrame:
+    """City labels by position from the fullest header: ``position, city``.
+
+    The reference is the file whose row 0 names most columns after the first;
+    of equals the one with the least path.
+    """
+    named = F.size(F.filter(F.slice("header", 2, 1 << 30), lambda x: x.isNotNull()))
+    best = headers.where(F.size("header") > 0).agg(F.min(F.struct((-named).alias("n"), "file", "header")).alias("best"))
+    return best.select(F.posexplode("best.header").alias("position", "city"))
+
+
+def same_city(a, b):
+    """Compares city names without regard to case, accents and white space."""
+    a, b = (F.regexp_replace(unaccent(F.lower(strip_edges(c))), r"(?U)\s+", " ") for c in (a, b))
+    return a == b
+
+
+def label_audit(grid: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every value of the long table with the city it was credited to and the cities the headers name.
+
+    ``cidade_tabela`` comes from the label table by position, ``cidade_arquivo``
+    from the file's own header and ``cidade_referencia`` from the reference
+    file's; ``divergente`` says that the first two differ and is null where the
+    file names no city.
+    """
+    headers = file_headers(grid)
+    cells = label_columns_by_position(dense_rows(grid).select("file", "cells"), labels).where(plausible(F.col("cell")))
+    reference = reference_labels(headers).select(F.col("position").alias("pos"), F.col("city").alias("cidade_referencia"))
+    named = cells.join(headers, "file", "left").withColumn("cidade_arquivo", F.get("header", F.col("pos"))).join(reference, "pos", "left")
+    return named.select(F.col("file").alias("arquivo"), F.col("pos").cast("int").alias("coluna"),
+                        round_half_even(to_number(F.col("cell"))).alias("valor"), F.col("cidade").alias("cidade_tabela"),
+                        "cidade_arquivo", "cidade_referencia",
+                        (~same_city(F.col("cidade_arquivo"), F.col("cidade"))).alias("divergente"))
+
+
 def long_table(grid: DataFrame, labels: DataFrame, run_time: dt.datetime | None = None,
                rows: str = "dense") -> DataFrame:
     """One value per labelled city column of each file's dense row (``rows='all'``: of every data row).

@@ -125,6 +125,19 @@ def validate_payloads(payloads: DataFrame) -> DataFrame:
     return df.withColumn("valid", reason.isNull()).withColumn("reason", reason)
 
 
+def workbook_report(payloads: DataFrame, contents: DataFrame) -> DataFrame:
+    """Per landed file the reason why it can't be used, or what the workbook holds.
+
+    ``contents`` has one row per decoded workbook (``file`` and its columns).  A
+    valid file without decoded rows has the error 'leitura'.
+    """
+    judged = validate_payloads(payloads).select("path", "reason")
+    found = judged.join(contents.withColumnRenamed("file", "path"), "path", "left")
+    error = F.when(F.col("reason").isNotNull(), F.col("reason")).when(F.col("linhas").isNull(), F.lit("leitura"))
+    own = [c for c in contents.columns if c != "file"]
+    return found.withColumn("erro", error).select("path", "erro", *[F.when(F.col("erro").isNull(), F.col(c)).alias(c) for c in own])
+
+
 def route_payloads(payloads: DataFrame) -> DataFrame:
     """Files, bytes and valid files per kind, unknown kinds kept apart."""
     v = validate_payloads(payloads)

@@ -104,6 +104,11 @@ def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return basket.distinct_values(basket_long(spark, data_dir))
 
 
+def basket_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reported basket value with the city of the label table beside those the workbooks' headers name."""
+    return basket.label_audit(_grid(spark, data_dir), _labels(spark, data_dir))
+
+
 def write_basket_report(spark: SparkSession, data_dir: str, out_dir: str,
                         run_time: dt.datetime | None = None, mode: str = "errorifexists") -> dict:
     """Write the report bundle: long table, pivot, yearly statistics, ranking, summary.
@@ -159,6 +164,25 @@ FROM c WHERE v > 0 AND v < 10000
 
 BASKET_LONG_SQL = _LONG
 
+
+def _folded(x: str) -> str:
+    return f"regexp_replace(strip_accents(lower({q.strip(x)})), '{q.WS}+', ' ', 'g')"
+
+
+BASKET_LABEL_AUDIT_SQL = f"""
+WITH g AS ({_GRID}), r AS (
+  SELECT file, row_idx, {_PLAUS} AS plausible FROM g WHERE ano IS NOT NULL AND row_idx >= 1
+), d AS (SELECT file, min(row_idx) AS row_idx FROM r WHERE plausible >= 10 GROUP BY file),
+h AS (SELECT file, list_transform(cells, lambda x: nullif({q.strip('x')}, '')) AS header FROM g WHERE row_idx = 0),
+ref AS (SELECT header FROM h ORDER BY len(list_filter(header[2:], lambda x: x IS NOT NULL)) DESC, file LIMIT 1)
+SELECT d.file AS arquivo, CAST(l.position AS INTEGER) AS coluna, {q.round_even(q.num('g.cells[l.position + 1]'))} AS valor,
+       l.city AS cidade_tabela, h.header[l.position + 1] AS cidade_arquivo, ref.header[l.position + 1] AS cidade_referencia,
+       {_folded('h.header[l.position + 1]')} <> {_folded('l.city')} AS divergente
+FROM d JOIN g ON g.file = d.file AND g.row_idx = d.row_idx JOIN basket_labels l ON l.position BETWEEN 1 AND len(g.cells) - 1
+LEFT JOIN h ON h.file = d.file LEFT JOIN ref ON true
+WHERE {q.num('g.cells[l.position + 1]')} > 0 AND {q.num('g.cells[l.position + 1]')} < 10000
+"""
+
 YEARLY_STATS_SQL = f"""
 SELECT ano, {q.round_even('avg(valor_cesta_basica)')} AS Media, {q.round_even('min(valor_cesta_basica)')} AS Minimo,
        {q.round_even('max(valor_cesta_basica)')} AS Maximo, {q.round_even('stddev_samp(valor_cesta_basica)')} AS Desvio_Padrao,

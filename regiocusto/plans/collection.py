@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from regiocusto import tables
 from regiocusto.operators import collection as ops
 from regiocusto.plans import sqlbits as q
+from regiocusto.sources.grids import NUMBER, STATION_MARKERS, SUMMARY_MARKERS, workbook_contents
 
 
 def _payloads(spark, data_dir):
@@ -49,6 +50,12 @@ def payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.validate_payloads(_payloads(spark, data_dir))
 
 
+def landed_workbook_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed file with its error, or its rows, columns, column types and nulls."""
+    grid = tables.load(spark, data_dir, "survey_cells").unionByName(tables.load(spark, data_dir, "basket_cells"))
+    return ops.workbook_report(_payloads(spark, data_dir), workbook_contents(grid))
+
+
 def payload_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files, bytes and valid files per kind of landed file, unknown kinds kept apart."""
     return ops.route_payloads(_payloads(spark, data_dir))
@@ -161,6 +168,34 @@ WITH p AS (
 SELECT path, kind, format, length, status, reason IS NULL AS valid, reason FROM r
 """
 
+def _marked_sql(markers) -> str:
+    return f"len(list_filter(cells, lambda x: lower(x) IN ({', '.join(repr(m) for m in markers)}))) > 0"
+
+
+LANDED_WORKBOOK_REPORT_SQL = f"""
+WITH g AS (SELECT file, row_idx, cells FROM survey_cells UNION ALL SELECT file, row_idx, cells FROM basket_cells),
+i AS (SELECT file, coalesce(min(row_idx) FILTER (WHERE CASE WHEN contains({q.base('file')}, 'resumo') THEN {_marked_sql(SUMMARY_MARKERS)}
+               WHEN contains({q.base('file')}, 'revendas') THEN {_marked_sql(STATION_MARKERS)} END), 0) AS cabecalho,
+             max(len(cells)) AS colunas FROM g GROUP BY file),
+h AS (SELECT i.file, cabecalho, colunas, cells AS header FROM i LEFT JOIN g ON g.file = i.file AND g.row_idx = cabecalho),
+n AS (SELECT h.file, count(*) FILTER (WHERE g.row_idx > cabecalho) AS linhas FROM h JOIN g ON g.file = h.file GROUP BY h.file),
+c AS (SELECT h.file, j AS pos, count(g.cells[j]) AS filled,
+             count(*) FILTER (WHERE regexp_full_match({q.strip('g.cells[j]')}, '{NUMBER}')) AS numbers
+      FROM h JOIN g ON g.file = h.file AND g.row_idx > cabecalho, range(1, colunas + 1) t(j) GROUP BY h.file, j),
+k AS (SELECT h.file, coalesce(list(header[j] ORDER BY j), []) AS nomes,
+             list(CASE WHEN coalesce(filled, 0) = 0 THEN 'vazio' WHEN numbers = filled THEN 'numero' WHEN numbers = 0 THEN 'texto'
+                       ELSE 'misto' END ORDER BY j) AS tipos,
+             list(n.linhas - coalesce(filled, 0) ORDER BY j) AS nulos
+      FROM h JOIN n ON n.file = h.file, range(1, colunas + 1) t(j) LEFT JOIN c ON c.file = h.file AND c.pos = j GROUP BY h.file),
+p AS (SELECT path, coalesce(reason, CASE WHEN h.file IS NULL THEN 'leitura' END) AS erro, h.*
+      FROM ({PAYLOAD_VALIDATION_SQL}) LEFT JOIN h ON h.file = path)
+SELECT path, erro, CAST(cabecalho AS INTEGER) AS cabecalho, linhas, CAST(colunas AS INTEGER) AS colunas, nomes, tipos, nulos
+FROM (SELECT p.path, p.erro, CASE WHEN erro IS NULL THEN cabecalho END AS cabecalho, CASE WHEN erro IS NULL THEN linhas END AS linhas,
+             CASE WHEN erro IS NULL THEN colunas END AS colunas, CASE WHEN erro IS NULL THEN nomes END AS nomes,
+             CASE WHEN erro IS NULL THEN tipos END AS tipos, CASE WHEN erro IS NULL THEN nulos END AS nulos
+      FROM p LEFT JOIN n ON n.file = p.path LEFT JOIN k ON k.file = p.path)
+"""
+
 PAYLOAD_ROUTING_SQL = f"""
 SELECT kind, count(*) AS files, sum(length) AS total_bytes, count(*) FILTER (WHERE valid) AS valid_files
 FROM ({PAYLOAD_VALIDATION_SQL}) GROUP BY kind

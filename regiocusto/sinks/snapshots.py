@@ -4,7 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+# Quotes are doubled, and edges, line breaks and microseconds stay as they are.
+CSV = {"header": True, "encoding": "UTF-8", "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+       "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def stamp(run_time: dt.datetime | None = None) -> str:
@@ -20,10 +26,19 @@ def write_snapshot(df: DataFrame, out_dir: str, name: str, run_time: dt.datetime
     """
     path = f"{out_dir.rstrip('/')}/{name}_{stamp(run_time)}"
     out = df.coalesce(1) if single_file else df
-    out.write.mode("errorifexists").option("header", True).option("encoding", "UTF-8").csv(path)
+    out.write.mode("errorifexists").options(**CSV).csv(path)
     return path
 
 
+def read_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a snapshot back with the columns it was written with.
+
+    Nothing between two commas is a null, a pair of quotes an empty text; the
+    reader tells them apart when nulls have another mark than the empty text.
+    """
+    return spark.read.schema(schema).options(**CSV, multiLine=True, nullValue="\0").csv(path)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet",
                 mode: str = "errorifexists") -> str:
     """Write a table as Parquet (or CSV with a header when asked).

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regiocusto.functions.periods import period_from_name
-from regiocusto.functions.text import base_name, clean_header, normalise_name
+from regiocusto.functions.text import base_name, clean_header, normalise_name, strip_edges
 
 # Header markers: a header row has a cell equal (after lower-casing only) to one of these.
 SUMMARY_MARKERS = ("região", "estado", "uf")
@@ -115,6 +115,18 @@ def survey_headers(grid: DataFrame) -> DataFrame:
     return _header_per_file(typed, marked, keys=("file", "tipo"))
 
 
+def workbook_headers(grid: DataFrame) -> DataFrame:
+    """Header row of every workbook: ``file, header_row_idx, marcador, header``.
+
+    Survey files are searched for the markers of their kind; any other file
+    has its header in row 0.
+    """
+    kind = survey_kind(F.col("file"))
+    marked = F.when(kind == "resumo", has_marker(F.col("cells"), SUMMARY_MARKERS)).when(
+        kind == "revendas", has_marker(F.col("cells"), STATION_MARKERS)).otherwise(False)
+    return _header_per_file(grid, marked)
+
+
 def promoted_headers(grid: DataFrame) -> DataFrame:
     """Header row of every survey file: ``file, tipo, header_row_idx, marcador, colunas``."""
     return survey_headers(grid).select(
@@ -243,6 +255,40 @@ def file_structure(grid: DataFrame, first_rows: int = 3) -> DataFrame:
         F.filter("nomes", lambda x: _contains_any(F.lower(x), STRUCTURE_PRICE)).alias("precos"))
 
 
+# A minus sign, digits, and a decimal comma or point with more digits.
+NUMBER = r"-?[0-9]+([.,][0-9]+)?"
+
+
+def workbook_contents(grid: DataFrame) -> DataFrame:
+    """What every workbook holds below its header: ``file, cabecalho, linhas, colunas, nomes, tipos, nulos``.
+
+    ``nomes``, ``tipos`` and ``nulos`` have one element per column: the header
+    cell, the type ('numero', 'texto', 'misto', or 'vazio' without any cell) and
+    the number of null or missing cells.  Cells are counted per file and
+    position with combining aggregates, so a file may hold most of the grid.
+    """
+    headers = workbook_headers(grid).select("file", "header_row_idx", "header")
+    rows = grid.select("file", "row_idx", "cells").join(headers.select("file", "header_row_idx"), "file")
+    below = F.col("row_idx") > F.col("header_row_idx")
+    shape = rows.groupBy("file").agg(F.count_if(below).alias("linhas"), F.max(F.size("cells")).alias("colunas"))
+    cells = rows.where(below).select("file", F.posexplode("cells").alias("pos", "cell")).where(F.col("cell").isNotNull())
+    counts = cells.groupBy("file", "pos").agg(
+        F.count(F.lit(1)).alias("filled"), F.count_if(strip_edges("cell").rlike(f"^{NUMBER}$")).alias("numbers"))
+    columns = counts.groupBy("file").agg(F.map_from_entries(F.collect_list(F.struct("pos", F.struct("filled", "numbers")))).alias("counts"))
+    found = shape.join(headers, "file").join(columns, "file", "left")
+    own = F.transform(F.when(F.col("colunas") > 0, F.sequence(F.lit(0), F.col("colunas") - 1)).otherwise(F.array().cast("array<int>")),
+                      lambda j: F.struct(F.get("header", j).alias("name"), F.try_element_at("counts", j).alias("n")))
+
+    def kind(n: Column) -> Column:
+        return F.when(n["filled"].isNull(), "vazio").when(n["numbers"] == n["filled"], "numero").when(
+            n["numbers"] == 0, "texto").otherwise("misto")
+
+    return found.withColumn("own", own).select(
+        "file", F.col("header_row_idx").cast("int").alias("cabecalho"), "linhas", "colunas",
+        F.transform("own", lambda c: c["name"]).alias("nomes"), F.transform("own", lambda c: kind(c["n"])).alias("tipos"),
+        F.transform("own", lambda c: F.col("linhas") - F.coalesce(c["n"]["filled"], F.lit(0))).alias("nulos"))
+
+
 def survey_tables(grid: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both survey kinds in two passes over the grid.
 
