@@ -1,16 +1,21 @@
 """Benchmark decontamination: short test items inside long documents.
 
-Both sides become sets of five-word shingles.  A document's own signature
-would drown a short item, so only the items are sketched: the smallest hashes
-of an item's shingles form its sketch, and a document is a candidate when it
-holds any of them.  Items are partitioned by size, and each partition's
-sketches are long enough that an item contained to the required degree cannot
-miss: it lacks fewer shingles than its sketch has.  Candidates are then
-verified by counting the item's shingles in the document word by word.
+Both sides become sets of five-word shingles; an item of fewer words is one
+shingle as a whole.  A document's own signature would drown a short item, so
+only the items are sketched: a few of an item's shingles form its sketch, and a
+document is a candidate when it holds any of them.  Items are partitioned by
+size, and each partition's sketches are long enough that an item contained to
+the required degree cannot miss: it lacks fewer shingles than its sketch has.
+A sketch takes the shingles that the fewest items share, then those with the
+smallest hashes, so a phrase common to all items makes no candidates.
+Candidates are then verified by counting the item's shingles in the document
+word by word.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,45 +24,68 @@ from regiocusto.tables import load
 
 SHINGLE = 5
 CONTAINMENT = 0.8
-# Sketch entries that one broadcast may hold: 24 bytes each, some 50 MB in all.
+# Rows that one broadcast may hold: 24 bytes each, some 50 MB in all.
 BROADCAST_ROWS = 2_000_000
 
 
 def words(text: Column) -> Column:
-    """Lower-case words: runs of letters and digits."""
+    """Lower-case words: runs of letters and digits.  Marks at the edges of the text leave an empty word there."""
     return F.split(F.lower(text), r"[^\p{L}\p{N}]+")
 
 
-def shingle_rows(rows: DataFrame, keys: list[str], shingle: int = SHINGLE) -> DataFrame:
-    """One row for each shingle of the column ``text``, its words in ``w0``, ``w1`` and so on."""
-    tail = [F.slice("words", i + 1, F.greatest(F.size("words") - shingle + 1, F.lit(0))).alias(f"w{i}") for i in range(shingle)]
-    split = rows.select(*keys, words(F.col("text")).alias("words")).where(F.size("words") >= shingle)
-    return split.select(*keys, F.inline(F.arrays_zip(*tail)))
+def shingle_rows(rows: DataFrame, keys: list[str], lengths: list[int], value: Callable[..., Column]) -> DataFrame:
+    """One row for each shingle of the column ``words``, as the keys, its ``length`` and ``value`` of its words in ``gram``."""
+    most = max(lengths)
+    n = F.size("words")
+    tails = [F.slice("words", i + 1, F.greatest(n - i, F.lit(0))).alias(f"w{i}") for i in range(most)]
+    placed = rows.select(*keys, F.inline(F.arrays_zip(*tails)))
+
+    def gram(length: int) -> Column:
+        return value(*[F.col(f"w{i}") for i in range(length)])
 
+    if len(lengths) == 1:
+        return placed.where(F.col(f"w{most - 1}").isNotNull()).select(*keys, F.lit(most).alias("length"), gram(most).alias("gram"))
+    every = F.array(*[F.when(F.col(f"w{k - 1}").isNotNull(), F.struct(F.lit(k).alias("length"), gram(k).alias("gram"))) for k in lengths])
+    return placed.select(*keys, F.inline(F.filter(every, lambda g: g.isNotNull())))
 
-def shingle_hash(shingle: int = SHINGLE) -> Column:
-    return F.xxhash64(*[F.col(f"w{i}") for i in range(shingle)])
+
+def joined(*parts: Column) -> Column:
+    return F.concat_ws(" ", *parts)
 
 
 def item_shingles(items: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """The distinct shingles of every item with its hash and the number of them, ``size``."""
-    cleaned = items.select("item_id", F.trim(F.regexp_replace("text", r"[^\p{L}\p{N}]+", " ")).alias("text"))
-    found = shingle_rows(cleaned, ["item_id"], shingle).distinct().withColumn("hash", shingle_hash(shingle))
-    sizes = found.groupBy("item_id").agg(F.count(F.lit(1)).alias("size"))
-    return found.join(sizes, "item_id")
+    """The distinct shingles of every different item, as (item, length, gram, hash, size).
+
+    ``item`` is a hash of the item's words, ``size`` the number of its shingles.
+    """
+    own = F.least(F.size("words"), F.lit(shingle))
+    different = items.select("words").distinct().select(F.xxhash64("words").alias("item"), own.alias("own"), "words")
+    both = shingle_rows(different, ["item", "own"], list(range(1, shingle + 1)),
+                        lambda *w: F.struct(joined(*w).alias("gram"), F.xxhash64(*w).alias("hash")))
+    found = both.where("length = own").select("item", "length", "gram.gram", "gram.hash").distinct()
+    sizes = found.groupBy("item").agg(F.count(F.lit(1)).alias("size"))
+    return found.join(sizes, "item")
 
 
 def sketches(shingles: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
-    """The smallest hashes of every item, as (item_id, hash).
+    """The shingles that stand for every item, as (item, length, hash).
 
     Items of 2^k to 2^(k+1) - 1 shingles form a partition.  The largest item of
     a partition may lack its size times (1 - containment) shingles; its sketches
     hold one more than that.
     """
     largest = F.pow(F.lit(2), F.floor(F.log2("size")) + 1) - 1
-    length = (F.floor(largest * (1 - containment) + 1e-9) + 1).cast("int")
-    return shingles.groupBy("item_id", length.alias("length")).agg(F.array_sort(F.collect_set("hash")).alias("hashes")).select(
-        "item_id", F.explode(F.slice("hashes", F.lit(1), F.col("length"))).alias("hash"))
+    entries = (F.floor(largest * (1 - containment) + 1e-9) + 1).cast("int")
+    common = shingles.groupBy("hash").agg(F.count(F.lit(1)).alias("items"))
+    ranked = shingles.join(common, "hash").groupBy("item", "length", entries.alias("entries")).agg(
+        F.array_sort(F.collect_set(F.struct("items", "hash"))).alias("hashes"))
+    return ranked.select("item", "length", F.explode(F.slice("hashes", F.lit(1), F.col("entries"))).alias("entry")).select(
+        "item", "length", "entry.hash")
+
+
+def small_side(rows: DataFrame, most: int) -> DataFrame:
+    """The written rows, marked for a broadcast join unless there are more than ``most``."""
+    return F.broadcast(rows) if rows.count() <= most else rows
 
 
 def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT, shingle: int = SHINGLE,
@@ -65,41 +93,40 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONT
     """Every item that a document contains, as (doc_id, text_key, item_id, shared, size, containment).
 
     ``containment`` is the share of the item's distinct shingles that occur
-    anywhere in the document.  Null texts and texts of fewer than five words
-    have no shingles: they contain nothing and are contained nowhere.
-    ``text_key`` is a hash of the text and tells rows with the same id, or
-    without one, apart.
-    A sketch table too large for one broadcast is matched in blocks.
+    anywhere in the document.  Null texts and texts without words contain
+    nothing and are contained nowhere.  ``text_key`` is a hash of the text and
+    tells documents with the same id, or without one, apart.  Items are told
+    apart by their words: different items under one id, or without an id, are
+    each looked for, and repeated items are found once for each id.  Documents
+    are cut into shingles once; up to ``broadcast_rows`` sketch entries go to
+    every task, more are joined by a shuffle.
     """
-    shingles = materialize(item_shingles(items, shingle))
+    named = items.select("item_id", F.filter(words(F.col("text")), lambda w: w != "").alias("words")).where(F.size("words") > 0)
+    shingles = materialize(item_shingles(named, shingle))
     sketch = materialize(sketches(shingles, containment))
-    blocks = sketch.count() // broadcast_rows + 1
-    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    hashes = shingle_rows(keyed, ["doc_id", "text_key"], shingle).select("doc_id", "text_key", shingle_hash(shingle).alias("hash"))
-    met = None
-    for b in range(blocks):
-        part = F.broadcast(sketch.where(F.pmod("hash", F.lit(blocks)) == b))
-        hits = hashes.join(part, "hash").select("doc_id", "text_key", "item_id")
-        met = hits if met is None else met.union(hits)
-    candidates = materialize(met.distinct())
-    named = candidates.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), F.col("item_id").alias("item"))
+    lengths = sorted(r.length for r in sketch.select("length").distinct().collect()) or [shingle]
+    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), words(F.col("text")).alias("words"))
+    key = ["doc_id", "text_key"]
+    hashes = shingle_rows(keyed, key, lengths, F.xxhash64).withColumnRenamed("gram", "hash")
+    candidates = materialize(hashes.join(small_side(sketch, broadcast_rows), ["length", "hash"]).select(*key, "item").distinct())
+    places = candidates.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "item")
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
-    suspects = keyed.join(named.select("id", "key").distinct(), same, "semi")
-    own = shingle_rows(suspects, ["doc_id", "text_key"], shingle).distinct()
-    columns = [f"w{i}" for i in range(shingle)]
-    shared = own.join(shingles, columns).join(named, same & (F.col("item_id") == F.col("item")), "semi")
-    counted = shared.groupBy("doc_id", "text_key", "item_id", "size").agg(F.count(F.lit(1)).alias("shared"))
+    suspects = keyed.join(small_side(materialize(places.select("id", "key").distinct()), broadcast_rows), same, "semi")
+    own = shingle_rows(suspects, key, lengths, joined).distinct()
+    wanted = places.join(shingles, "item").withColumnsRenamed({"length": "own", "gram": "own_gram"})
+    shared = wanted.join(own, same & (F.col("own") == F.col("length")) & (F.col("own_gram") == F.col("gram")))
     share = F.col("shared") / F.col("size")
-    return counted.select("doc_id", "text_key", "item_id", "shared", "size", share.alias("containment")).where(
-        share >= containment - 1e-9)
+    counted = shared.groupBy(*key, "item", "size").agg(F.count(F.lit(1)).alias("shared")).where(share >= containment - 1e-9)
+    ids = named.select("item_id", F.xxhash64("words").alias("item")).distinct()
+    return counted.join(ids, "item").select(*key, "item_id", "shared", "size", share.alias("containment"))
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
+def drop_contaminated(docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """The documents that contain no item, all columns kept."""
-    found = contained_items(docs, items, containment).select("doc_id", "text_key").distinct()
+    found = materialize(contained_items(docs, items, containment, broadcast_rows=broadcast_rows).select("doc_id", "text_key").distinct())
     keyed = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"))
     leaked = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key"))
-    return keyed.join(found, leaked, "anti").select("doc.*")
+    return keyed.join(small_side(found, broadcast_rows), leaked, "anti").select("doc.*")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,6 @@ from regiocusto.session import ship_package
 from regiocusto.tables import load
 
 BITS = 16
-PIECE = 400
 READ = 1 << 20
 # Everything in ASCII that is not a letter separates words.
 LETTERS = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
@@ -60,36 +59,38 @@ def plain(text: str | None) -> bytes:
     return b" ".join((text or "").lower().encode("utf-8", "replace").translate(LETTERS).split())
 
 
+def ngrams_in_pieces(data: bytes) -> Iterator[np.ndarray]:
+    """The buckets of a whole text, some at a time to bound memory."""
+    return (ngram_buckets(data[start:start + READ]) for start in range(0, max(len(data), 1), READ))
+
+
 def bit_margins(text: str, weights: np.ndarray) -> np.ndarray:
-    """Mean margin of each bit over the whole text, read in pieces to bound memory."""
-    data, total, n = plain(text), 0.0, 0
-    for start in range(0, max(len(data), 1), READ):
-        at = ngram_buckets(data[start:start + READ])
+    """Mean margin of each bit over the whole text."""
+    total, n = 0.0, 0
+    for at in ngrams_in_pieces(plain(text)):
         total, n = total + weights.take(at, axis=0).sum(axis=0, dtype=np.float64), n + len(at)
     return total * (10 / n)
 
 
-def fit_codes(batches: Iterator[pd.DataFrame], epochs: int = 2) -> dict:
+def fit_codes(batches: Iterator[pd.DataFrame], epochs: int = 1) -> dict:
     """Learn the bit classifiers on four fifths of the sample, their weights in decoding on the rest."""
     rows = []
     for batch in batches:
         for text, lang in zip(batch.text, batch.lang, strict=True):
-            data = plain(text)
-            # A piece in place of a long text: short texts have to be told apart as well.
-            start = len(data) * len(rows) % max(1, len(data) - PIECE)
-            at, counts = np.unique(ngram_buckets(data[start:start + PIECE]), return_counts=True)
-            rows.append((at, counts / counts.sum() * 10, lang))
+            counts = sum(np.bincount(at, minlength=1 << BITS) for at in ngrams_in_pieces(plain(text)))
+            at = np.flatnonzero(counts)
+            rows.append((at.astype(np.uint16), (counts[at] * (10 / counts.sum())).astype(np.float32), lang))
     names = sorted({r[2] for r in rows})
     code = codewords(len(names))
-    learners = [FollowTheLeader(1 << BITS, rate=0.5, l1=0.0) for _ in range(code.shape[1])]
+    learner = FollowTheLeader((1 << BITS, code.shape[1]), rate=0.5, l1=0.0)
     place = {name: k for k, name in enumerate(names)}
     for _ in range(epochs):
         for i, (at, x, lang) in enumerate(rows):
             if i % 5:
-                for learner, sign in zip(learners, code[place[lang]], strict=True):
-                    margin = np.clip(sign * (learner.weights(at) @ x), -30, 30)
-                    learner.update(at, -sign / (1 + np.exp(margin)) * x)
-    weights = np.stack([learner.weights() for learner in learners], axis=1) if rows else np.zeros((1 << BITS, 1))
+                signs = code[place[lang]]
+                margins = np.clip(signs * (x @ learner.weights(at)), -30, 30)
+                learner.update(at, x[:, None] * (-signs / (1 + np.exp(margins))))
+    weights = learner.weights() if rows else np.zeros((1 << BITS, 1))
     right, seen = np.ones(code.shape), np.ones((len(names), 1))
     for at, x, lang in rows[::5]:
         k = place[lang]
@@ -103,7 +104,7 @@ def fit_codes(batches: Iterator[pd.DataFrame], epochs: int = 2) -> dict:
 def fit_languages(docs: DataFrame, per_language: int = 2000) -> dict[str, np.ndarray]:
     """Learn from ``doc_id``, ``text`` and ``lang`` of documents that are not held out.
 
-    At most about ``per_language`` documents of each language are used.
+    At most about ``per_language`` documents of each language are used, with their whole texts.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~is_held_out(F.col("doc_id")))
     return fit_in_task(bounded_sample(known.select("doc_id", "text", "lang"), "lang", per_language), fit_codes)

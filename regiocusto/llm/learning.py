@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from regiocusto.session import ship_package
 
 FOLDS = 5
+# Rows that one task learns from.
+SAMPLE = 20_000
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -30,8 +32,8 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % FOLDS == 0, F.lit(True))
 
 
-def bounded_sample(rows: DataFrame, label: str, per_label: int) -> DataFrame:
-    """About ``per_label`` rows of each label at most, the same ones every time.
+def bounded_sample(rows: DataFrame, label: str, per_label: int, most: int = SAMPLE) -> DataFrame:
+    """About ``per_label`` rows of each label and ``most`` in all at most, the same ones every time.
 
     ``rows`` has ``doc_id`` and the label column.  Labels with fewer rows are
     taken whole.  The choice is by a hash of the id, so it does not
@@ -41,6 +43,7 @@ def bounded_sample(rows: DataFrame, label: str, per_label: int) -> DataFrame:
     sizes = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
     if not sizes:
         return rows
+    per_label = min(per_label, max(1, most // len(sizes)))
     last = {k: min(1 << 64, (per_label << 64) // n) - (1 << 63) - 1 for k, n in sizes.items()}
     limit = F.create_map(*[x for k, most in last.items() for x in (F.lit(k), F.lit(most).cast("long"))])
     return rows.where(F.xxhash64("doc_id", F.lit("sample")) <= limit[F.col(label)])
@@ -71,10 +74,11 @@ class FollowTheLeader:
     """Follow-the-regularised-leader learner over hashed features.
 
     Each weight has its own learning rate, and the absolute penalty keeps the
-    weights of uninformative features at exactly zero.
+    weights of uninformative features at exactly zero.  With a ``size`` of two
+    numbers it learns several tasks side by side, one for each column.
     """
 
-    def __init__(self, size: int, rate: float, l1: float, l2: float = 1.0):
+    def __init__(self, size: int | tuple[int, int], rate: float, l1: float, l2: float = 1.0):
         self.z, self.n = np.zeros(size), np.zeros(size)
         self.rate, self.l1, self.l2 = rate, l1, l2
 

@@ -23,8 +23,8 @@ from regiocusto.tables import load
 
 BLOCK = 16
 PERIOD = 1000
-TOP_SHARE = 0.3
-MOST_SURPLUS = 2
+# Weights grow with this power of a source's size; 1 keeps the natural shares.
+POWER = 0.7
 
 
 def turns_of(weights: dict[str | None, float], period: int = PERIOD) -> dict[str | None, int]:
@@ -62,23 +62,13 @@ def schedule(spark: SparkSession, turns: dict[str | None, int]) -> DataFrame:
                          F.ceil((F.col("nth") + 1) * period / size).alias("deadline"))
 
 
-def natural_weights(sizes: dict[str | None, int], top_share: float = TOP_SHARE) -> dict[str | None, float]:
-    """Weights in proportion to the sources' sizes, except that a dominant source is held to ``top_share``.
+def tempered_weights(sizes: dict[str | None, int], power: float = POWER) -> dict[str | None, float]:
+    """Weights in proportion to a power of the sources' sizes.
 
-    Only the largest source can be dominant, and only its surplus has no place
-    in the mix.  The limit gives way where the other sources are too small to
-    fill the rest: the largest source is not cut below the next one, and gives
-    up at most ``MOST_SURPLUS`` times what all others hold.  When the sources
-    are too few for the limit, all keep their natural sizes.
+    A power below 1 moves a mix from the large sources towards the small ones.
     """
-    held = dict(sizes)
-    if len(sizes) * top_share > 1:
-        top, second = sorted(sizes, key=sizes.__getitem__, reverse=True)[:2]
-        others = sum(sizes.values()) - sizes[top]
-        limit = max(others * top_share / (1 - top_share), sizes[second], sizes[top] - MOST_SURPLUS * others)
-        held[top] = min(sizes[top], limit)
-    total = sum(held.values())
-    return {s: n / total for s, n in held.items()}
+    total = sum(n**power for n in sizes.values())
+    return {s: n**power / total for s, n in sizes.items()}
 
 
 def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None, block: int = BLOCK,
@@ -87,19 +77,19 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
 
     ``mix`` holds the source's ``weight``, the document's ``block`` within its
     source (from 0; ``block`` documents at most), the block's ``release``, ``deadline`` and ``turn``, the
-    ``position`` that orders the mix, and ``in_mix``.  The last is true for the
-    largest part of the corpus that has the target weights without repeating a
-    document; what a source holds beyond its share follows the same schedule
-    but is not in the mix.  No document is left out of the result, and a null
-    source is a source of its own.  Sources without a weight are not in the
-    mix and have no turn.
-
-    By default the weights are ``natural_weights``.  Within a source documents
+    ``position`` that orders the mix, and ``in_mix``.  The last is true up to
+    where the first source runs out: so far the mix has the target weights
+    without repeating a document.  From there on the remaining sources follow
+    the same schedule and keep their proportions to each other.  No document is
+    left out of the result, and a null source is a source of its own.  Sources
+    without a weight are not in the mix and have no turn.
+
+    By default the weights are ``tempered_weights``.  Within a source documents
     are taken in an order that depends on a hash of their ids.
     """
     spark = docs.sparkSession
     sizes = {r.source: r["count"] for r in docs.groupBy("source").count().collect()}
-    weights = {s: w for s, w in (weights or natural_weights(sizes)).items() if s in sizes and w > 0}
+    weights = {s: w for s, w in (weights or tempered_weights(sizes)).items() if s in sizes and w > 0}
     packed = docs.select(F.struct("*").alias("doc"))
     order = [F.xxhash64("doc.doc_id", F.lit("mix")), F.col("doc.doc_id"), F.xxhash64("doc.text")]
     numbered = number_rows(packed, "number", order, [F.col("doc.source")])
@@ -133,15 +123,15 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
 
 
 def mixed_documents(docs: DataFrame, weights: dict[str | None, float] | None = None) -> DataFrame:
-    """The documents that make up the mix, all columns kept, sorted by their position in it.
+    """All documents, all columns kept, sorted by their position in the mix; those without a weight come last.
 
     Each partition, and so each written file, is one stretch of the schedule.
     """
-    mixed = mix_sources(docs, weights).where("mix.in_mix")
-    return mixed.repartitionByRange("mix.position").sortWithinPartitions("mix.position").select("doc.*")
+    place = F.col("mix.position").asc_nulls_last()
+    return mix_sources(docs, weights).repartitionByRange(place).sortWithinPartitions(place).select("doc.*")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place every document in a mix that holds a dominant source to three tenths."""
+    """Place every document in a mix that gives small sources more than their natural share."""
     docs = load(spark, data_dir, "documents").select("doc_id", "source", F.xxhash64("text").alias("text"))
     return mix_sources(docs).select("doc.doc_id", "doc.source", "mix.*")

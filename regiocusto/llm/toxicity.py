@@ -24,9 +24,10 @@ from regiocusto.tables import load
 
 BITS = 18
 BUCKETS = 1 << BITS
-START = -9.0
-# Sentences less likely to be toxic than this do not add up.
-DOUBT = 0.05
+# The logit of a sentence without any telling word.  It is not learned: ten thousand such sentences have to stay clean.
+START = -16.0
+# Learning begins at this logit: blame then spreads over all sentences of a toxic text before it settles on the right ones.
+GENTLE = -9.0
 # A feature counts only when this many toxic training documents have it.
 SUPPORT = 3
 RATE = 2.0
@@ -56,7 +57,8 @@ def sentence_words(text: bytes) -> list[set[bytes]]:
     return [words for s in dict.fromkeys(text.split(b".")) if (words := set(s.split()))]
 
 
-def fit_weights(batches: Iterator[pd.DataFrame], epochs: int = 4) -> dict:
+def fit_weights(batches: Iterator[pd.DataFrame], epochs: int = 4, steps: int = 20_000) -> dict:
+    """Learn in ``epochs`` passes over the sample, or in more until there were ``steps`` of them."""
     codes, rows = Memo(word_features), []
     for batch in batches:
         for text, label in zip(batch.text, batch.toxic, strict=True):
@@ -70,18 +72,16 @@ def fit_weights(batches: Iterator[pd.DataFrame], epochs: int = 4) -> dict:
     for at, _, _, label in rows:
         support[at] += label
     counts = support >= SUPPORT
-    learner, bias, steps = FollowTheLeader(BUCKETS, rate=RATE, l1=L1), START, 1.0
-    for _ in range(epochs):
+    learner = FollowTheLeader(BUCKETS, rate=RATE, l1=L1)
+    for start in np.linspace(GENTLE, START, max(epochs, steps // max(len(rows), 1))):
         for at, slot, owner, label in rows:
             word = (np.maximum(learner.weights(at), 0) * counts[at])[slot].sum(axis=0)
-            z = np.clip(bias + np.bincount(owner, word), -30, 30)
+            z = np.clip(start + np.bincount(owner, word), -30, 30)
             single = 1 / (1 + np.exp(-z))
             clean = np.exp(-np.logaddexp(0, z).sum())
             push = single if label == 0 else -single * clean / max(1 - clean, 1e-9)
             learner.update(at, np.bincount(slot.ravel(), np.tile(push[owner], 3), minlength=len(at)))
-            steps += push.sum() ** 2
-            bias -= 0.1 * push.sum() / np.sqrt(steps)
-    return {"weights": np.append(np.maximum(learner.weights(), 0) * counts, bias if rows else 0.0).astype(np.float32)}
+    return {"weights": (np.maximum(learner.weights(), 0) * counts).astype(np.float32)}
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 5000) -> np.ndarray:
@@ -97,7 +97,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 5000) -> n
 
 def word_weights(weights: np.ndarray) -> Memo:
     """A cache of each word's share in its sentence's logit."""
-    known = {int(i): float(weights[i]) for i in np.flatnonzero(weights[:BUCKETS])}
+    known = {int(i): float(weights[i]) for i in np.flatnonzero(weights)}
 
     def weight(word: bytes) -> float:
         packed = word_features(word)
@@ -106,69 +106,66 @@ def word_weights(weights: np.ndarray) -> Memo:
     return Memo(weight)
 
 
-def noisy_or(text: str | None, words: Memo, bias: float) -> float:
-    """Probability that at least one sentence of the text is toxic.
-
-    A sentence below ``DOUBT`` counts as clean, so a clean text stays clean
-    however long it is.
-    """
+def sentence_logits(text: str | None, words: Memo) -> np.ndarray:
+    """The logit of every distinct sentence of the text."""
     data = plain(text)
     telling = {w for w in set(data.replace(b".", b" ").split()) if words[w]}
+    sentences = [s for s in dict.fromkeys(data.split(b".")) if not s.isspace() and s]
     if not telling:
-        return 0.0
-    logits = np.array([bias + sum(map(words.__getitem__, own)) for s in sentence_words(data) if (own := s & telling)])
-    return float(-np.expm1(-np.logaddexp(0, logits[logits > np.log(DOUBT / (1 - DOUBT))]).sum()))
+        return np.full(len(sentences), START)
+    return np.array([START + sum(map(words.__getitem__, telling.intersection(s.split()))) for s in sentences])
 
 
-def toxicity_score(text: Column, weights: np.ndarray) -> Column:
-    """Noisy-or of the sentences' probabilities; 0 for a text without words or a null."""
+def noisy_or(logits: np.ndarray) -> float:
+    """Probability that at least one sentence is toxic."""
+    return float(-np.expm1(-np.logaddexp(0, logits).sum()))
 
-    @F.pandas_udf("double")
-    def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        words, bias = word_weights(weights), float(weights[BUCKETS])
-        for batch in texts:
-            yield pd.Series([noisy_or(text, words, bias) for text in batch], dtype="float64")
 
-    return score(text)
+def located(text: str, words: Memo, threshold: float) -> list[dict]:
+    """The sentences whose own probability reaches the threshold, with their place in characters."""
+    found = []
+    for m in SENTENCE.finditer(text):
+        logits = sentence_logits(m[0], words)
+        p = float(1 / (1 + np.exp(-logits.max()))) if len(logits) else 0.0
+        if p >= threshold:
+            found.append({"start": m.start(), "end": m.end(), "sentence": m[0].strip(), "score": p})
+    return found
 
 
-def offending_sentences(text: Column, weights: np.ndarray, threshold: float = 0.5) -> Column:
-    """The sentences whose own probability reaches the threshold, with their place.
+def toxicity(text: Column, weights: np.ndarray, threshold: float = 0.5) -> Column:
+    """The text's ``score`` and its offending ``sentences``, as one struct.
 
-    Gives an array of (start, end, sentence, score); offsets count characters.
-    It is empty for null texts and for texts without such a sentence.
+    The score is the noisy-or of all sentences' probabilities; 0 for a text
+    without words or a null.  ``sentences`` are those whose own probability
+    reaches the threshold, as (start, end, sentence, score) with offsets in
+    characters; it is empty where there are none.
     """
 
-    @F.pandas_udf("array<struct<start:int,end:int,sentence:string,score:double>>")
-    def locate(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        words, bias = word_weights(weights), float(weights[BUCKETS])
+    @F.pandas_udf("score double, sentences array<struct<start:int,end:int,sentence:string,score:double>>")
+    def judge(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        words, least = word_weights(weights), np.log(threshold / (1 - threshold))
         for batch in texts:
             out = []
-            for value in batch:
-                found = []
-                for m in SENTENCE.finditer(value or ""):
-                    for own in sentence_words(plain(m[0])):
-                        p = 1 / (1 + np.exp(-np.clip(bias + sum(map(words.__getitem__, own)), -30, 30)))
-                        if p >= threshold:
-                            found.append({"start": m.start(), "end": m.end(), "sentence": m[0].strip(), "score": float(p)})
-                out.append(found)
-            yield pd.Series(out)
+            for text in batch:
+                logits = sentence_logits(text, words)
+                out.append((noisy_or(logits), located(text, words, threshold) if logits.max(initial=-np.inf) >= least else []))
+            yield pd.DataFrame(out, columns=["score", "sentences"])
 
-    return locate(text)
+    return judge(text)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document; ``predicted`` is 1 from a score of 0.5 on."""
+    """Score every document and name its offending sentences; ``predicted`` is 1 from a score of 0.5 on."""
     ship_package(spark)
     docs = load(spark, data_dir, "documents")
     weights = fit_toxicity(docs, load(spark, data_dir, "labels"))
     scored = docs.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"),
-                         toxicity_score(F.col("text"), weights).alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+                         toxicity(F.col("text"), weights).alias("found"))
+    return scored.select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.5).cast("int").alias("predicted"), "found.sentences")
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The documents whose toxicity stays below the threshold, all columns kept."""
     ship_package(docs.sparkSession)
     weights = fit_toxicity(docs, labels)
-    return docs.where(toxicity_score(F.col("text"), weights) < threshold)
+    return docs.where(toxicity(F.col("text"), weights)["score"] < threshold)

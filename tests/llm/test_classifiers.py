@@ -101,8 +101,8 @@ def test_toxic_sentences_are_located(spark):
 
     docs, labels, rows = labelled(spark, make, "toxic")
     weights = toxicity.fit_toxicity(docs, labels)
-    found = {r.doc_id: r for r in docs.select("doc_id", "text", toxicity.toxicity_score(F.col("text"), weights).alias("s"),
-                                              toxicity.offending_sentences(F.col("text"), weights).alias("where")).collect()}
+    found = {r.doc_id: r for r in docs.select("doc_id", "text", toxicity.toxicity(F.col("text"), weights).alias("f")).selectExpr(
+        "doc_id", "text", "f.score as s", "f.sentences as where").collect()}
     assert sum((found[i].s >= 0.5) != y for i, _, y in rows if held(i)) <= 2
     located = [w for i, _, y in rows if y and held(i) for w in found[i]["where"]]
     assert located and all("nitwit" in w.sentence or "blockhead" in w.sentence for w in located)

@@ -5,13 +5,13 @@ from __future__ import annotations
 import random
 import re
 
-from regiocusto.llm.decontamination import contained_items, drop_contaminated
+from regiocusto.llm.decontamination import contained_items, drop_contaminated, item_shingles, sketches
 from tests.llm.rows import documents, prose
 
 
 def shingles(text):
     words = [w for w in re.split(r"[^a-z0-9]+", (text or "").lower()) if w]
-    return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+    return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
 def cases():
@@ -35,7 +35,7 @@ def test_every_contained_item_is_found(spark):
     assert 10 < len(expected) < 60
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     docs = documents(spark, texts)
-    for limit in (2_000_000, 40):  # in one broadcast and in blocks
+    for limit in (2_000_000, 40):  # by a broadcast and by a shuffle
         found = contained_items(docs, benchmark, broadcast_rows=limit).collect()
         assert sorted((r.doc_id, r.item_id) for r in found) == sorted(expected)
     clean = drop_contaminated(docs.selectExpr("*", "1 as item_id", "'x' as key"), benchmark)
@@ -56,3 +56,24 @@ def test_document_without_an_id(spark):
     found = contained_items(docs, benchmark).collect()
     assert sorted((r.doc_id or 0, r.item_id) for r in found) == [(0, 7), (3, 7)]
     assert [r.text for r in drop_contaminated(docs, benchmark).collect()] == [prose(3, 50)]
+
+
+def test_items_are_told_apart_by_their_words(spark):
+    one, two, three, phrase = prose(1, 20), prose(2, 20), "Zebra, quartz", "which of the following is"
+    similar = [f"{phrase} {prose(50 + i, 12)}" for i in range(40)]
+    benchmark = spark.createDataFrame(
+        [(7, one), (7, two), (None, prose(3, 9)), (None, prose(4, 9)), (8, three), (9, one), (9, one), *[(100 + i, t) for i, t in enumerate(similar)]],
+        "item_id long, text string")
+    docs = documents(spark, [f"{prose(600, 30)} {x} {prose(601, 30)}" for x in (one, two, prose(3, 9), prose(4, 9), "zebra QUARTZ", "quartz zebra",
+                                                                             phrase, similar[5])])
+    found = contained_items(docs, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id or 0) for r in found) == [(1, 7), (1, 9), (2, 7), (3, 0), (4, 0), (5, 8), (8, 105)]
+    assert sorted(r.doc_id for r in drop_contaminated(docs, benchmark).collect()) == [6, 7]
+
+
+def test_a_common_phrase_makes_no_candidates(spark):
+    phrase = "which of the following is"
+    items = spark.createDataFrame([(i, f"{phrase} {prose(i, 12)}") for i in range(30)], "item_id long, text string")
+    shingles = item_shingles(items.selectExpr("split(text, ' ') as words"))
+    common = shingles.where(f"gram = '{phrase}'").select("hash")
+    assert common.count() == 30 and sketches(shingles).join(common, "hash").count() == 0

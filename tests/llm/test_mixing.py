@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from regiocusto.llm.mixing import mix_sources, mixed_documents, natural_weights, schedule, turns_of
+from regiocusto.llm.mixing import mix_sources, mixed_documents, schedule, source_mix, tempered_weights, turns_of
 from tests.llm.rows import DOC
 
 
@@ -39,28 +39,23 @@ def test_mix_has_target_weights_and_keeps_every_row(spark):
         assert abs(sum(r.doc.source == "a" for r in part) - upto * 0.5) <= 4
 
 
-def test_only_a_dominant_source_gives_way(spark):
-    weights = natural_weights({"big": 700, **{f"s{i}": 30 for i in range(10)}})
-    assert weights["big"] == pytest.approx(0.3) and weights["s1"] == pytest.approx(0.07)
-    docs = corpus(spark, {"a": 300, "bb": 100, "ccc": 100, "dddd": 100})
-    kept = mixed_documents(docs)
-    assert kept.columns == docs.columns
-    sizes = {r.source: r["count"] for r in kept.groupBy("source").count().collect()}
-    assert sizes == {"a": 128, "bb": 100, "ccc": 100, "dddd": 100}
-    assert mixed_documents(docs.limit(0)).count() == 0
-
-
-@pytest.mark.parametrize("sizes", [{"a": 900, "bb": 100}, {"a": 400, "bb": 400, None: 5}, {"a": 400, "bb": 400, "ccc": 400, None: 1}])
-def test_small_sources_do_not_shrink_the_mix(spark, sizes):
-    total = sum(sizes.values())
-    assert natural_weights(sizes) == pytest.approx({s: n / total for s, n in sizes.items()})
-    assert mixed_documents(corpus(spark, sizes)).count() == total
+def test_weights_follow_one_rule_for_all_sizes():
+    for sizes in ({"a": 900, None: 1}, {"a": 10**12, "b": 10**6, "c": 1}, {str(i): 7 for i in range(50)}):
+        weights = tempered_weights(sizes)
+        assert sum(weights.values()) == pytest.approx(1)
+        assert all(weights[s] / weights[t] == pytest.approx((sizes[s] / sizes[t])**0.7) for s in sizes for t in sizes)
 
 
-def test_surplus_is_bounded_by_the_other_sources(spark):
-    sizes = {"a": 900, "bb": 10, "ccc": 10, None: 10}
-    kept = mixed_documents(corpus(spark, sizes)).groupBy("source").count().collect()
-    assert {r.source: r["count"] for r in kept} == {**sizes, "a": 840}
+@pytest.mark.parametrize("sizes", [{"a": 300, "bb": 100, "ccc": 100, "dddd": 100}, {"a": 900, "bb": 100}, {"a": 400, "bb": 400, None: 5}])
+def test_no_document_is_lost(spark, sizes):
+    docs = corpus(spark, sizes)
+    mixed = mixed_documents(docs)
+    rows = mixed.collect()
+    assert mixed.columns == docs.columns and sorted(rows) == sorted(docs.collect())
+    assert mixed_documents(docs.limit(0)).count() == 0
+    # The order of the files is that of the schedule.
+    place = {r.doc.doc_id: r.mix.position for r in mix_sources(docs).collect()}
+    assert [place[r.doc_id] for r in rows] == sorted(place.values())
 
 
 @pytest.mark.parametrize("sizes", [{"a": 600, "bb": 350, "ccc": 350, "dddd": 350, None: 350}, {"a": 1180, "bb": 800, None: 20}])
@@ -72,3 +67,11 @@ def test_shares_hold_over_many_periods(spark, sizes):
     for upto, r in enumerate(sorted(rows, key=lambda r: r.mix.position), 1):
         done[r.doc.source] += 1
         assert all(abs(n - upto * sizes[s] / total) <= block + 1 for s, n in done.items())
+
+
+def test_registered_mix(spark, tmp_path):
+    corpus(spark, {"a": 80, "bb": 40, None: 10}).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = source_mix(spark, str(tmp_path)).collect()
+    assert len({r.doc_id for r in rows}) == len({r.position for r in rows}) == 130
+    assert {r.source: round(r.weight, 3) for r in rows} == {s: round(w, 3) for s, w in tempered_weights({"a": 80, "bb": 40, None: 10}).items()}
+    assert all(r.release <= r.turn < r.deadline for r in rows)
