@@ -2,29 +2,39 @@
 
 from __future__ import annotations
 
+import json
 import os
-import shutil
 import uuid
 
 import numpy as np
 
 
-def save_arrays(folder: str, arrays: dict[str, np.ndarray]) -> None:
-    """Write arrays to a new folder at once; a task that runs twice leaves one whole copy."""
-    own = f"{folder}.{uuid.uuid4().hex}"
-    os.makedirs(own)
-    for name, values in arrays.items():
-        np.save(os.path.join(own, name + ".npy"), values)
-    try:
-        os.rename(own, folder)
-    except OSError:
-        if not os.path.isdir(folder):
-            raise
-        shutil.rmtree(own)
-
+def save_arrays(path: str, arrays: dict[str, np.ndarray]) -> None:
+    """Write arrays into one new file at once; a task that runs twice leaves one whole copy.
 
-def map_array(folder: str, name: str) -> np.ndarray:
-    return np.load(os.path.join(folder, name + ".npy"), mmap_mode="r")
+    The file begins with the length of a table that has each array's name,
+    type, place and size; all arrays begin at multiples of eight bytes.
+    """
+    table, at = {}, 0
+    for name, values in arrays.items():
+        table[name] = [values.dtype.str, at, len(values)]
+        at += -(-values.nbytes // 8) * 8
+    head = json.dumps(table).encode()
+    head += b" " * (-len(head) % 8)
+    own = f"{path}.{uuid.uuid4().hex}"
+    with open(own, "wb") as out:
+        out.write(len(head).to_bytes(8, "little") + head)
+        for values in arrays.values():
+            out.write(values.tobytes() + bytes(-values.nbytes % 8))
+    os.replace(own, path)
+
+
+def map_arrays(path: str) -> dict[str, np.ndarray]:
+    """All arrays of a file, mapped into memory by a single mapping."""
+    data = np.memmap(path, np.uint8, "r")
+    start = 8 + int.from_bytes(data[:8].tobytes(), "little")
+    table = json.loads(data[8:start].tobytes())
+    return {name: np.frombuffer(data, np.dtype(kind), n, start + at) for name, (kind, at, n) in table.items()}
 
 
 def _words(bits: np.ndarray) -> np.ndarray:
@@ -55,9 +65,9 @@ def encode(values: np.ndarray, name: str) -> dict[str, np.ndarray]:
 class Ascending:
     """Reads and searches encoded numbers, many positions at a time."""
 
-    def __init__(self, folder: str, name: str):
-        self.low, self.high, self.ones = (map_array(folder, f"{name}_{x}") for x in ("low", "high", "ones"))
-        self.n, self.width, self.top = map(int, map_array(folder, f"{name}_size"))
+    def __init__(self, arrays: dict[str, np.ndarray], name: str):
+        self.low, self.high, self.ones = (arrays[f"{name}_{x}"] for x in ("low", "high", "ones"))
+        self.n, self.width, self.top = map(int, arrays[f"{name}_size"])
 
     def _select(self, rank: np.ndarray, bit: int) -> np.ndarray:
         """Positions of the rank-th ones or zeros (from 0) of the high part."""

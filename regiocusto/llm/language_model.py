@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiocusto.llm.elias_fano import Ascending, encode, map_array, save_arrays
+from regiocusto.llm.elias_fano import Ascending, encode, map_arrays, save_arrays
 from regiocusto.session import scratch_dir, ship_package
 from regiocusto.tables import load
 
@@ -34,6 +34,8 @@ DISCOUNT = 0.5
 # Tokens that a task handles at once: some 150 MB with all intermediate arrays.
 TOKENS = 500_000
 ROWS_OF_SHARD = 1 << 13
+# Files that a task keeps mapped; the least recently used one is let go.
+MAPPED_FILES = 64
 # White space ends words, so no word is equal to the end mark.
 END = b" "
 
@@ -119,12 +121,16 @@ class Trie:
         self.shards: dict[tuple[str, int], dict] = {}
 
     def shard(self, level: str, s: int) -> dict:
-        if (level, s) not in self.shards:
-            folder = os.path.join(self.folder, level, str(s))
-            names = {"words": ("counts",), "pairs": ("probability", "book", "rest", "rest_book")}[level]
+        """A shard's arrays; however many shards there are, only ``MAPPED_FILES`` are open at a time."""
+        found = self.shards.pop((level, s), None)
+        if found is None:
+            while len(self.shards) >= MAPPED_FILES:
+                del self.shards[next(iter(self.shards))]
+            arrays = map_arrays(os.path.join(self.folder, level, str(s)))
             orders = {"words": ("hash",), "pairs": ("pointer", "word")}[level]
-            self.shards[level, s] = {n: map_array(folder, n) for n in names} | {o: Ascending(folder, o) for o in orders}
-        return self.shards[level, s]
+            found = arrays | {o: Ascending(arrays, o) for o in orders}
+        self.shards[level, s] = found
+        return found
 
     def _by_shard(self, sorted_keys: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, slice]]:
         cuts = [*np.searchsorted(sorted_keys, starts).tolist(), len(sorted_keys)]

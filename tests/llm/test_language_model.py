@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import os
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -44,9 +46,10 @@ def plain_scores(training, texts):
     return total, out
 
 
-@pytest.mark.parametrize("rows_of_shard", [1 << 14, 4])
-def test_scores_match_dictionaries(spark, tmp_path, monkeypatch, rows_of_shard):
+@pytest.mark.parametrize(("rows_of_shard", "files"), [(1 << 14, 64), (4, 64), (4, 2)])
+def test_scores_match_dictionaries(spark, tmp_path, monkeypatch, rows_of_shard, files):
     monkeypatch.setattr(lm, "ROWS_OF_SHARD", rows_of_shard)
+    monkeypatch.setattr(lm, "MAPPED_FILES", files)
     texts = [*TEXTS, "never seen words", "the cat saw a dog"]
     trie = lm.build_trie(documents(spark, TEXTS).repartition(3), str(tmp_path / "model"))
     total, expected = plain_scores(TEXTS, texts)
@@ -76,6 +79,8 @@ def test_packed_keys_and_quantised_values():
 @pytest.mark.parametrize("marker_at", [0, 1, 2])
 def test_pairs_count_wherever_the_empty_part_lies(tmp_path, marker_at):
     words = np.array([10, 20, 30], np.uint64)
+    (tmp_path / "words").mkdir()
+    (tmp_path / "pairs").mkdir()
     lm.save_arrays(str(tmp_path / "words" / "0"), lm.encode(words, "hash") | {"counts": np.array([4, 4, 4])})
     trie = lm.Trie(str(tmp_path), [3], 12)
     parts = [(0, lm.pack_keys(np.array([k], np.uint64)), np.array([2], np.uint32).tobytes()) for k in (1, 5)]
@@ -85,3 +90,32 @@ def test_pairs_count_wherever_the_empty_part_lies(tmp_path, marker_at):
     alone = trie.single(trie.counts(second))
     rest = 1 - (2 - lm.DISCOUNT) / 4
     assert trie.following(first, second, alone) == pytest.approx(np.log10((2 - lm.DISCOUNT) / 4 + rest * alone))
+
+
+def test_open_files_are_bounded(tmp_path):
+    shards, words = 300, 4
+    for level in ("words", "pairs"):
+        (tmp_path / level).mkdir()
+    starts = lm.shard_starts(shards)
+    for s in range(shards):
+        lm.save_arrays(str(tmp_path / "words" / str(s)), lm.encode(starts[s] + np.arange(words, dtype=np.uint64), "hash") | {
+            "counts": np.full(words, s + 1)})
+    trie = lm.Trie(str(tmp_path), [words] * shards, shards * words)
+    before = len(os.listdir("/proc/self/fd"))
+    for _ in range(2):
+        found = trie.look_up(np.concatenate([starts, starts + np.uint64(3), starts + np.uint64(9)]))
+        assert found.tolist() == [*range(0, shards * words, words), *range(3, shards * words, words), *[-1] * shards]
+        assert trie.counts(found[:shards]).tolist() == list(range(1, shards + 1))
+        assert len(os.listdir("/proc/self/fd")) <= before + lm.MAPPED_FILES + 1
+
+
+def test_registered_scores(spark, tmp_path):
+    documents(spark, [*TEXTS, *TEXTS]).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = {r.doc_id: r for r in lm.language_model_scores(spark, str(tmp_path)).collect()}
+    held = {i for i in rows if zlib.crc32(str(i).encode()) % 7 == 2}
+    texts = [*TEXTS, *TEXTS]
+    total, expected = plain_scores([t for i, t in enumerate(texts, 1) if i not in held], texts)
+    assert held and len(rows) == len(texts)
+    for i, r in rows.items():
+        assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (i in held, *expected[i - 1][:2], total)
+        assert (r.base_score, r.score) == (pytest.approx(expected[i - 1][2]), pytest.approx(expected[i - 1][3], rel=1e-4))
