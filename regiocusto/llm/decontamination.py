@@ -19,13 +19,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regiocusto.llm.joins import BROADCAST_ROWS, small_side
 from regiocusto.session import materialize
 from regiocusto.tables import load
 
 SHINGLE = 5
 CONTAINMENT = 0.8
-# Rows that one broadcast may hold: 24 bytes each, some 50 MB in all.
-BROADCAST_ROWS = 2_000_000
 
 
 def words(text: Column) -> Column:
@@ -83,11 +82,6 @@ def sketches(shingles: DataFrame, containment: float = CONTAINMENT) -> DataFrame
         "item", "length", "entry.hash")
 
 
-def small_side(rows: DataFrame, most: int) -> DataFrame:
-    """The written rows, marked for a broadcast join unless there are more than ``most``."""
-    return F.broadcast(rows) if rows.count() <= most else rows
-
-
 def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT, shingle: int = SHINGLE,
                     broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Every item that a document contains, as (doc_id, text_key, item_id, shared, size, containment).

@@ -10,19 +10,22 @@ import numpy as np
 import pytest
 
 from regiocusto.llm.exact_dedup import (
-    EXACT_DUPLICATES_SQL, build_filter, exact_duplicate_documents, exact_duplicates, filter_items, merge_items, repeated_fingerprints,
+    EXACT_DUPLICATES_SQL, FAN_BITS, build_filter, exact_duplicate_documents, exact_duplicates, filter_items, merge_items,
+    partition_filters, print_bits, repeated_fingerprints,
 )
+from regiocusto.llm.joins import spread_join
 from regiocusto.tables import table_path
 from tests.compare import assert_same
 from tests.llm.rows import documents, prose
 
 
+@pytest.mark.parametrize("bits", [3, 20, 32, 45, 63])
 @pytest.mark.parametrize("size", [0, 1, 300, 70_000])
-def test_filter_keeps_every_fingerprint_and_count(size):
+def test_filter_keeps_every_fingerprint_and_count(size, bits):
     rng = np.random.default_rng(size)
-    keys = np.unique(rng.integers(0, 1 << 32, size, dtype=np.uint64))
+    keys = np.unique(rng.integers(0, 1 << bits, size, dtype=np.uint64))
     counts = rng.integers(1, 4, len(keys)) ** 9
-    again, numbers = filter_items(build_filter(keys, counts))
+    again, numbers = filter_items(build_filter(keys, counts, bits), bits)
     assert (again == keys).all() and (numbers == counts).all()
 
 
@@ -37,10 +40,29 @@ def test_merged_filters_equal_one_of_all():
     assert dict(zip(keys, counts, strict=True)) == total
 
 
-def test_only_repeated_fingerprints_return(spark):
-    values = [5, 5, 1 << 33, (1 << 33) + 5, 7, 7, 7, 0]
-    found = repeated_fingerprints(spark.createDataFrame([(v,) for v in values], "print long").repartition(4))
-    assert sorted(r["print"] for r in found.collect()) == [5, 7]
+@pytest.mark.parametrize("rows", [8, 10**8, 10**10, 5 * 10**12])
+def test_only_repeated_fingerprints_return(spark, rows):
+    """However many rows are assumed, and so however deep the tree is."""
+    bits = print_bits(rows)
+    rng = np.random.default_rng(1)
+    values = [*rng.integers(0, 1 << bits, 3000).tolist(), 5, 5, 7, 7, 7, 0, (1 << bits) - 1, (1 << bits) - 1, 1 << (bits - 1)]
+    prints = spark.createDataFrame([(v,) for v in values], "print long").repartition(4)
+    found = repeated_fingerprints(prints, bits, rows)
+    assert sorted(r["print"] for r in found.collect()) == [5, 7, (1 << bits) - 1]
+
+
+def test_partitions_write_few_filters(spark):
+    bits = print_bits(50 * 10**9)
+    prints = spark.range(20_000, numPartitions=4).selectExpr(f"shiftrightunsigned(xxhash64(id), {64 - bits}) as print")
+    assert partition_filters(prints, bits, FAN_BITS, 1024).count() <= 4 * 256
+
+
+@pytest.mark.parametrize("most", [10**6, 0])
+@pytest.mark.parametrize("how", ["left", "semi"])
+def test_spread_join_is_a_join(spark, how, most):
+    rows = spark.range(300).selectExpr("id", "if(id % 3 = 0, 1, id) as k")
+    few = spark.createDataFrame([(1, "a"), (5, "b"), (999, "c")], "k long, v string")
+    assert sorted(map(str, spread_join(rows, few, "k", how, most).collect())) == sorted(map(str, rows.join(few, "k", how).collect()))
 
 
 def test_groups_match_a_plain_grouping(spark):
