@@ -55,10 +55,12 @@ def encode(values: np.ndarray, name: str) -> dict[str, np.ndarray]:
     high = (values >> np.uint64(width)).astype(np.int64)
     upper = np.zeros(n + (top >> width) + 1, np.uint8)
     upper[high + np.arange(n)] = 1
-    lower = values[:, None] >> np.arange(width, dtype=np.uint64) & np.uint64(1)
+    lower = np.empty((n, width), np.uint8)
+    for bit in range(width):
+        lower[:, bit] = values >> np.uint64(bit) & np.uint64(1)
     packed = _words(upper)
     ones = np.concatenate(([0], np.cumsum(np.bitwise_count(packed), dtype=np.int64)[:-1]))
-    return {f"{name}_low": _words(lower.astype(np.uint8).ravel()), f"{name}_high": packed, f"{name}_ones": ones.astype(np.uint32),
+    return {f"{name}_low": _words(lower.ravel()), f"{name}_high": packed, f"{name}_ones": ones.astype(np.uint32),
             f"{name}_size": np.array([n, width, top >> width])}
 
 

@@ -1,12 +1,15 @@
-"""Scores texts with a word-pair language model held in an Elias-Fano trie.
-
-The trie has two levels: the words of the corpus, sorted by hash, and under
-each word the words seen after it.  Monotone pointers lead from a word to its
-successors, whose numbers are stored relative to that word, so one sorted
-sequence serves the whole level.  Probabilities are discounted, interpolated
-with the single words' and quantised to one byte.
-
-Words and pairs are counted over all training texts.  Each shard of the trie
+"""Scores texts with a language model of up to three words held in an Elias-Fano trie.
+
+The trie has three levels: the words of the corpus, sorted by hash, under each
+word the words seen after it, and under each pair of words those seen after
+both.  Monotone pointers lead from a word to its successors, whose numbers are
+stored relative to that word, so one sorted sequence serves the whole level.
+The third level stores last words relative to the place of their pair in a
+sorted sequence, scattered so that no frequent word fills one shard.  Probabilities are
+discounted, interpolated with those of the level above and quantised to one
+byte.
+
+Words, pairs and triples are counted over all training texts.  Each shard of the trie
 is built by its own task and written as plain arrays into a shared folder;
 scoring tasks map these files into memory and touch only the pages they need.
 Neither the counts nor the model pass through the driver.
@@ -16,12 +19,13 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections import defaultdict
 from collections.abc import Iterator
 from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,56 +35,74 @@ from regiocusto.session import scratch_dir, ship_package
 from regiocusto.tables import load
 
 DISCOUNT = 0.5
-# Tokens that a task handles at once: some 150 MB with all intermediate arrays.
-TOKENS = 500_000
+# Triples that occur once say less about the next text than such pairs.
+TRIPLE_DISCOUNT = 0.8
+# Bytes of text that a task handles at once: some 400,000 words.
+TEXT_BYTES = 3_000_000
 ROWS_OF_SHARD = 1 << 13
 # Files that a task keeps mapped; the least recently used one is let go.
 MAPPED_FILES = 64
 # White space ends words, so no word is equal to the end mark.
 END = b" "
+# An odd number near 2^64 over the golden ratio: multiples of it spread evenly over all 64-bit numbers.
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def token_batches(texts, most: int = TOKENS) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def token_batches(texts, most: int = TEXT_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Texts as (token, length, hash): numbered tokens of consecutive texts, tokens in each text, hash of each number.
 
     Letters A to Z are lowered, words end at ASCII white space, and each text
-    ends with an end token.  A null text has the end token only.
+    ends with an end token, whose number is 0.  A null text has the end token
+    only.
     """
-    def packed():
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, numbers), np.uint64, len(numbers))
-        return np.concatenate(tokens), np.array([len(t) for t in tokens]), hashes
-
-    numbers, tokens, held = defaultdict(), [], 0
-    numbers.default_factory = numbers.__len__
-    for text in texts:
-        words = (text or "").encode("utf-8", "replace").lower().split()
-        words.append(END)
-        tokens.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
-        held += len(words)
-        if held >= most:
-            yield packed()
-            numbers, tokens, held = defaultdict(), [], 0
-            numbers.default_factory = numbers.__len__
-    if tokens:
-        yield packed()
+    texts = pc.fill_null(pa.array(texts, pa.large_string(), from_pandas=True), "")
+    block = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False) + 1) // most
+    cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(texts)]
+    for start, end in zip(cuts, cuts[1:], strict=False):
+        if end == start:
+            continue
+        split = pc.ascii_split_whitespace(pc.ascii_lower(texts[start:end]))
+        # White space at either end of a text leaves an empty word, numbered 0 here and left out below.
+        numbered = pa.concat_arrays([pa.array([""], pa.large_string()), split.flatten()]).dictionary_encode()
+        tokens = numbered.indices.to_numpy()[1:].astype(np.int64)
+        text = np.repeat(np.arange(end - start), pc.list_value_length(split).to_numpy(zero_copy_only=False))
+        lengths = np.bincount(text[tokens > 0], minlength=end - start) + 1
+        ended = np.zeros(lengths.sum(), np.int64)
+        inner = np.ones(len(ended), bool)
+        inner[np.cumsum(lengths) - 1] = False
+        ended[inner] = tokens[tokens > 0]
+        words = [END, *numbered.dictionary.cast(pa.large_binary()).to_pylist()[1:]]
+        yield ended, lengths, np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+
+
+def pack(values: np.ndarray) -> bytes:
+    """64-bit numbers with their first bytes side by side, then the second ones: the shuffle compresses that well."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
 
 def pack_keys(keys: np.ndarray) -> bytes:
-    """Sorted keys as differences, equal bytes side by side: the shuffle compresses that well."""
-    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Sorted keys, packed as differences."""
+    return pack(np.diff(keys, prepend=np.uint64(0)))
 
 
 def unpack_keys(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(8, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
+    return np.cumsum(unpack(data), dtype=np.uint64)
 
 
-def counted(keys: np.ndarray, counts: np.ndarray, starts: np.ndarray) -> pd.DataFrame:
-    """Sorted keys and counts cut into shards that begin at the given keys."""
+def counted(level: str, keys: np.ndarray, counts: np.ndarray, starts: np.ndarray, after: np.ndarray | None = None) -> pd.DataFrame:
+    """Sorted keys and counts cut into shards that begin at the given keys.
+
+    ``after`` has the last word of each triple, whose key is its first two.
+    """
     cuts = [*np.searchsorted(keys, starts).tolist(), len(keys)]
-    return pd.DataFrame([(s, pack_keys(keys[a:b]), counts[a:b].astype(np.uint32).tobytes())
+    return pd.DataFrame([(level, s, pack_keys(keys[a:b]), b"" if after is None else pack(after[a:b]),
+                          counts[a:b].astype(np.uint32).tobytes())
                          for s, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a],
-                        columns=["shard", "keys", "counts"])
+                        columns=["level", "shard", "keys", "after", "counts"])
 
 
 def summed(parts: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -127,7 +149,7 @@ class Trie:
             while len(self.shards) >= MAPPED_FILES:
                 del self.shards[next(iter(self.shards))]
             arrays = map_arrays(os.path.join(self.folder, level, str(s)))
-            orders = {"words": ("hash",), "pairs": ("pointer", "word")}[level]
+            orders = {"words": ("hash",), "pairs": ("pointer", "word"), "triples": ("pair", "word")}[level]
             found = arrays | {o: Ascending(arrays, o) for o in orders}
         self.shards[level, s] = found
         return found
@@ -177,6 +199,29 @@ class Trie:
         return found
 
 
+    def after_pairs(self, first: np.ndarray, second: np.ndarray, third: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+        """Log10 probability of ``third`` after two words, given ``shorter``, that after the second word alone."""
+        found, at = shorter.copy(), np.flatnonzero((first >= 0) & (second >= 0))
+        pairs = scattered(first[at] * self.words + second[at])
+        order = np.argsort(pairs)
+        at, pairs = at[order], pairs[order]
+        for s, part in self._by_shard(pairs, shard_starts(len(self.base) - 1)):
+            level = self.shard("triples", s)
+            own = level["pair"].find(pairs[part])
+            here, own = at[part][own >= 0], own[own >= 0]
+            p = 10 ** (shorter[here] + level["rest_book"][level["rest"][own]])
+            ask = np.flatnonzero(third[here] >= 0)
+            place = level["word"].find((own[ask] * self.words + third[here[ask]]).astype(np.uint64))
+            p[ask[place >= 0]] += 10 ** level["book"][level["share"][place[place >= 0]]].astype(float)
+            found[here] = np.log10(p)
+        return found
+
+
+def scattered(pairs: np.ndarray) -> np.ndarray:
+    """Numbers of word pairs spread over all 64-bit numbers; different pairs stay different."""
+    return pairs.astype(np.uint64) * SPREAD
+
+
 def shard_starts(shards: int) -> np.ndarray:
     return (np.arange(shards, dtype=np.uint64) * np.uint64((1 << 64) // shards if shards > 1 else 0)).astype(np.uint64)
 
@@ -199,8 +244,29 @@ def write_pairs(parts: pd.DataFrame, trie: Trie) -> pd.DataFrame:
     return pd.DataFrame({"shard": [s]})
 
 
+def write_triples(parts: pd.DataFrame, trie: Trie) -> pd.DataFrame:
+    """Write one shard of the triples, counted in parts: the share of each last word and what is left to shorter contexts."""
+    s, words = int(parts.shard.iloc[0]), np.uint64(max(trie.words, 1))
+    pairs, own = np.unique(np.concatenate([unpack_keys(k) for k in parts["keys"]]), return_inverse=True)
+    keys = own.astype(np.uint64) * words + np.concatenate([unpack(a) for a in parts["after"]])
+    counts = np.concatenate([np.frombuffer(c, np.uint32) for c in parts["counts"]])
+    order = np.argsort(keys)
+    keys, counts = keys[order], counts[order]
+    first = np.flatnonzero(np.diff(keys, prepend=keys[:1] + np.uint64(1)))
+    keys = keys[first]
+    counts = np.add.reduceat(counts, first, dtype=np.int64) if len(first) else np.empty(0, np.int64)
+    own = (keys // words).astype(np.int64)
+    seen = np.bincount(own, counts, len(pairs))
+    codes, book = quantise(np.log10((counts - TRIPLE_DISCOUNT) / seen[own]))
+    following = np.bincount(own, minlength=len(pairs))
+    rest_codes, rest_book = quantise(np.log10(TRIPLE_DISCOUNT * following / seen))
+    save_arrays(os.path.join(trie.folder, "triples", str(s)), encode(pairs, "pair") | encode(keys, "word") | {
+        "share": codes, "book": book, "rest": rest_codes, "rest_book": rest_book})
+    return pd.DataFrame({"shard": [s]})
+
+
 def build_trie(texts: DataFrame, folder: str) -> Trie:
-    """Count the words and pairs of the column ``text`` and write their trie.
+    """Count the words, pairs and triples of the column ``text`` and write their trie.
 
     ``folder`` is a new folder that all machines see under the same path, such
     as a mounted network or object store.  The number of shards grows with the
@@ -208,28 +274,28 @@ def build_trie(texts: DataFrame, folder: str) -> Trie:
     """
     ship_package(texts.sparkSession)
     shards = 1 + texts.count() // ROWS_OF_SHARD
-    schema = "shard int, keys binary, counts binary"
+    schema = "level string, shard int, keys binary, after binary, counts binary"
 
     def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for tokens, _, hashes in token_batches(batch.text):
                 order = np.argsort(hashes)
-                yield counted(hashes[order], np.bincount(tokens, minlength=len(hashes))[order], shard_starts(shards))
+                yield counted("words", hashes[order], np.bincount(tokens, minlength=len(hashes))[order], shard_starts(shards))
 
     def write_words(parts: pd.DataFrame) -> pd.DataFrame:
         keys, counts = summed(parts)
         save_arrays(os.path.join(folder, "words", str(parts.shard.iloc[0])), encode(keys, "hash") | {"counts": counts})
         return pd.DataFrame({"shard": parts.shard[:1], "words": len(keys), "total": counts.sum()})
 
-    os.makedirs(os.path.join(folder, "words"), exist_ok=True)
-    os.makedirs(os.path.join(folder, "pairs"), exist_ok=True)
+    for level in ("words", "pairs", "triples"):
+        os.makedirs(os.path.join(folder, level), exist_ok=True)
     only = texts.select("text")
     done = {r.shard: r for r in only.mapInPandas(count_words, schema).groupBy("shard").applyInPandas(
         write_words, "shard int, words long, total long").collect()}
     sizes = [done[s].words if s in done else 0 for s in range(shards)]
     total = sum(r.total for r in done.values())
 
-    def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count_chains(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         trie = Trie(folder, sizes, total)
         for batch in batches:
             for tokens, lengths, hashes in token_batches(batch.text):
@@ -237,16 +303,26 @@ def build_trie(texts: DataFrame, folder: str) -> Trie:
                 inner = np.ones(len(words), bool)
                 inner[np.cumsum(lengths) - 1] = False
                 first = np.flatnonzero(inner)
-                keys, counts = np.unique((words[first] * trie.words + words[first + 1]).astype(np.uint64), return_counts=True)
-                if len(keys):
-                    yield counted(keys, counts, (trie.base[:-1] * trie.words).astype(np.uint64))
+                pairs, own, counts = np.unique((words[first] * trie.words + words[first + 1]).astype(np.uint64),
+                                               return_inverse=True, return_counts=True)
+                if not len(pairs):
+                    continue
+                yield counted("pairs", pairs, counts, (trie.base[:-1] * trie.words).astype(np.uint64))
+                longer = inner[first + 1]
+                if longer.any():
+                    triples, counts = np.unique(own[longer] * trie.words + words[first[longer] + 2], return_counts=True)
+                    keys = scattered(pairs)[triples // trie.words]
+                    order = np.argsort(keys)
+                    yield counted("triples", keys[order], counts[order], shard_starts(shards), (triples % trie.words)[order])
 
     def write_shard(parts: pd.DataFrame) -> pd.DataFrame:
-        return write_pairs(parts, Trie(folder, sizes, total))
+        write = {"pairs": write_pairs, "triples": write_triples}[parts.level.iloc[0]]
+        return write(parts, Trie(folder, sizes, total))
 
-    # A shard without any pair still gets its level: an empty part for each.
-    empty = only.sparkSession.createDataFrame([(s, b"", b"") for s, n in enumerate(sizes) if n], schema)
-    only.mapInPandas(count_pairs, schema).union(empty).groupBy("shard").applyInPandas(write_shard, "shard int").collect()
+    # A shard without any pair or triple still gets its level: an empty part for each.
+    empty = only.sparkSession.createDataFrame([("pairs", s, b"", b"", b"") for s, n in enumerate(sizes) if n]
+                                              + [("triples", s, b"", b"", b"") for s in range(shards)], schema)
+    only.mapInPandas(count_chains, schema).union(empty).groupBy("level", "shard").applyInPandas(write_shard, "shard int").collect()
     return Trie(folder, sizes, total)
 
 
@@ -271,7 +347,9 @@ def text_score(text: Column, trie: Trie) -> Column:
                 starts = np.cumsum(lengths) - lengths
                 before = np.concatenate(([-1], words[:-1]))
                 before[starts] = -1
-                full = model.following(before, words, single[tokens])
+                earlier = np.concatenate(([-1], before[:-1]))
+                earlier[starts] = -1
+                full = model.after_pairs(earlier, before, words, model.following(before, words, single[tokens]))
                 out.append(np.stack([lengths, np.add.reduceat((counts > 0)[tokens], starts, dtype=np.int64),
                                      np.add.reduceat(np.log10(single)[tokens], starts), np.add.reduceat(full, starts)]))
             n, hit, base, own = np.concatenate(out, axis=1)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
@@ -24,10 +25,11 @@ def tokens(text):
 
 
 def plain_scores(training, texts):
-    single, pairs = Counter(), Counter()
+    single, pairs, triples = Counter(), Counter(), Counter()
     for t in map(tokens, training):
         single.update(t)
         pairs.update(zip(t, t[1:], strict=False))
+        triples.update(zip(t, t[1:], t[2:], strict=False))
     total, words = sum(single.values()), len(single)
     alone = lambda w: (single[w] + 1) / (total + words + 1)
     rest = {a: 1 - sum(n - lm.DISCOUNT for (x, _), n in pairs.items() if x == a) / single[a] for a in single}
@@ -37,11 +39,25 @@ def plain_scores(training, texts):
             return (pairs[a, b] - lm.DISCOUNT) / single[a] + rest[a] * alone(b)
         return rest.get(a, 1) * alone(b)
 
+    successors = defaultdict(Counter)
+    for (a, b, c), n in triples.items():
+        successors[a, b][c] = n
+
+    def after_two(a, b, c):
+        if (a, b) not in successors:
+            return after(b, c)
+        seen = successors[a, b]
+        rest = lm.TRIPLE_DISCOUNT * len(seen) / seen.total()
+        return max(seen[c] - lm.TRIPLE_DISCOUNT, 0) / seen.total() + rest * after(b, c)
+
     for a in list(single)[:5]:
         assert sum(after(a, b) for b in single) + after(a, "unknown word") == pytest.approx(1)
+    for a, b in list(successors)[:5]:
+        assert sum(after_two(a, b, c) for c in single) + after_two(a, b, "unknown word") == pytest.approx(1)
     out = []
     for t in map(tokens, texts):
-        chain = [alone(t[0])] + [after(a, b) for a, b in zip(t, t[1:], strict=False)]
+        chain = [alone(t[0])] + [after(a, b) for a, b in zip(t, t[1:2], strict=False)]
+        chain += [after_two(*x) for x in zip(t, t[1:], t[2:], strict=False)]
         out.append((len(t), sum(w in single for w in t), sum(math.log10(alone(w)) for w in t), sum(map(math.log10, chain))))
     return total, out
 
@@ -119,3 +135,16 @@ def test_registered_scores(spark, tmp_path):
     for i, r in rows.items():
         assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (i in held, *expected[i - 1][:2], total)
         assert (r.base_score, r.score) == (pytest.approx(expected[i - 1][2]), pytest.approx(expected[i - 1][3], rel=1e-4))
+
+
+def test_words_end_at_ascii_white_space():
+    rng = random.Random(3)
+    texts = [None, "", " ", *("".join(rng.choices(" \t\n\r\x0b\x0c\x1c\x85\u3000aÉBz", k=rng.randint(1, 30))) for _ in range(500)), "Long " * 400]
+    numbers, at = {}, 0
+    for tokens, lengths, hashes in lm.token_batches(texts, 700):
+        for part in np.split(hashes[tokens], np.cumsum(lengths)[:-1]):
+            words = [*(texts[at] or "").encode().lower().split(), lm.END]
+            assert len(part) == len(words)
+            assert all(numbers.setdefault(w, h) == h for w, h in zip(words, part.tolist(), strict=True))
+            at += 1
+    assert at == len(texts) and len(set(numbers.values())) == len(numbers)
