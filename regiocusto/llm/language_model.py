@@ -34,8 +34,8 @@ from regiocusto.llm.elias_fano import Ascending, encode, map_arrays, save_arrays
 from regiocusto.session import scratch_dir, ship_package
 from regiocusto.tables import load
 
-DISCOUNT = 0.5
-# Triples that occur once say less about the next text than such pairs.
+# Taken off each count of a pair or triple: the share of those seen once among all seen once or twice, the latter counted double.
+DISCOUNT = 0.75
 TRIPLE_DISCOUNT = 0.8
 # Bytes of text that a task handles at once: some 400,000 words.
 TEXT_BYTES = 3_000_000
