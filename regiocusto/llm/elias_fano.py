@@ -9,6 +9,12 @@ import uuid
 import numpy as np
 
 
+# A one in each byte of a 64-bit number, and the top bit of each byte.
+EACH_BYTE, TOP_BITS = np.uint64(0x0101010101010101), np.uint64(0x8080808080808080)
+# Place of the n-th one (from 0) in each byte value; 0 where there are fewer.
+ONE_IN_BYTE = np.array([([i for i in range(8) if value >> i & 1] + [0] * 8)[:8] for value in range(256)], np.uint8).ravel()
+
+
 def save_arrays(path: str, arrays: dict[str, np.ndarray]) -> None:
     """Write arrays into one new file at once; a task that runs twice leaves one whole copy.
 
@@ -77,13 +83,12 @@ class Ascending:
         word = np.searchsorted(before, rank, side="right") - 1
         left = rank - before[word].astype(np.int64)
         bits = self.high[word] if bit else ~self.high[word]
-        place = np.zeros(len(rank), np.int64)
-        for step in (32, 16, 8, 4, 2, 1):
-            inside = np.bitwise_count(bits & np.uint64((1 << step) - 1)).astype(np.int64)
-            over = left >= inside
-            left, place = left - inside * over, place + step * over
-            bits = bits >> (step * over).astype(np.uint64)
-        return word * 64 + place
+        # Each byte holds the ones up to its end; bytes with too few of them are skipped.
+        upto = np.bitwise_count(bits.view(np.uint8)).view(np.uint64) * EACH_BYTE
+        skipped = np.bitwise_count(((left.astype(np.uint64) * EACH_BYTE | TOP_BITS) - upto) & TOP_BITS)
+        shift = skipped.astype(np.uint64) << np.uint64(3)
+        left -= ((upto << np.uint64(8)) >> shift & np.uint64(255)).astype(np.int64)
+        return word * 64 + skipped * np.int64(8) + ONE_IN_BYTE[(bits >> shift & np.uint64(255)).astype(np.int64) * 8 + left]
 
     def _lower(self, at: np.ndarray) -> np.ndarray:
         if not self.width:
@@ -98,22 +103,30 @@ class Ascending:
     def find(self, wanted: np.ndarray) -> np.ndarray:
         """Position of each wanted number, -1 where it is absent.
 
-        The high part leads to a short stretch, in which the first number not
-        below the wanted one is searched by its low part.
+        The high part leads to a short stretch, which is halved until its
+        low part is the wanted one or nothing is left.
         """
         high = (wanted >> np.uint64(self.width)).astype(np.int64)
         found = np.full(len(wanted), -1, np.int64)
         inside = np.flatnonzero(high <= self.top) if self.n else np.empty(0, np.int64)
         high, low = high[inside], wanted[inside] & np.uint64((1 << self.width) - 1)
-        end = self._select(high, 0) - high
-        start = np.where(high > 0, self._select(np.maximum(high - 1, 0), 0) - high + 1, 0)
-        last = end.copy()
-        while (open_ := np.flatnonzero(start < end)).size:
-            middle = (start[open_] + end[open_]) // 2
-            below = self._lower(middle) < low[open_]
-            start[open_[below]] = middle[below] + 1
-            end[open_[~below]] = middle[~below]
-        hit = np.flatnonzero(start < last)
-        hit = hit[self._lower(start[hit]) == low[hit]]
-        found[inside[hit]] = start[hit]
+        # The stretch lies between the zero before it and the next one, mostly within 64 bits.
+        begin = np.where(high > 0, self._select(np.maximum(high - 1, 0), 0) + 1, 0)
+        word, shift = begin >> 6, (begin & 63).astype(np.uint64)
+        zeros = ~self.high[word] >> shift
+        length = np.bitwise_count((zeros & (~zeros + np.uint64(1))) - np.uint64(1)).astype(np.int64)
+        start = begin - high
+        end = start + length
+        crossing = np.flatnonzero(zeros == 0)
+        end[crossing] = self._select(high[crossing], 0) - high[crossing]
+        open_ = np.flatnonzero(start < end)
+        while open_.size:
+            left, right, sought = start[open_], end[open_], low[open_]
+            middle = (left + right) // 2
+            value = self._lower(middle)
+            hit, below = value == sought, value < sought
+            found[inside[open_[hit]]] = middle[hit]
+            left, right = np.where(below, middle + 1, left), np.where(below, right, middle)
+            start[open_], end[open_] = left, right
+            open_ = open_[~hit & (left < right)]
         return found

@@ -40,6 +40,8 @@ TRIPLE_DISCOUNT = 0.8
 # Bytes of text that a task handles at once: some 400,000 words.
 TEXT_BYTES = 3_000_000
 ROWS_OF_SHARD = 1 << 13
+# Shards of triples for each shard of words and pairs, as there are more triples.
+TRIPLE_SHARDS = 2
 # Files that a task keeps mapped; the least recently used one is let go.
 MAPPED_FILES = 64
 # White space ends words, so no word is equal to the end mark.
@@ -205,7 +207,7 @@ class Trie:
         pairs = scattered(first[at] * self.words + second[at])
         order = np.argsort(pairs)
         at, pairs = at[order], pairs[order]
-        for s, part in self._by_shard(pairs, shard_starts(len(self.base) - 1)):
+        for s, part in self._by_shard(pairs, shard_starts(TRIPLE_SHARDS * (len(self.base) - 1))):
             level = self.shard("triples", s)
             own = level["pair"].find(pairs[part])
             here, own = at[part][own >= 0], own[own >= 0]
@@ -247,11 +249,13 @@ def write_pairs(parts: pd.DataFrame, trie: Trie) -> pd.DataFrame:
 def write_triples(parts: pd.DataFrame, trie: Trie) -> pd.DataFrame:
     """Write one shard of the triples, counted in parts: the share of each last word and what is left to shorter contexts."""
     s, words = int(parts.shard.iloc[0]), np.uint64(max(trie.words, 1))
-    pairs, own = np.unique(np.concatenate([unpack_keys(k) for k in parts["keys"]]), return_inverse=True)
-    keys = own.astype(np.uint64) * words + np.concatenate([unpack(a) for a in parts["after"]])
-    counts = np.concatenate([np.frombuffer(c, np.uint32) for c in parts["counts"]])
+    pairs, keys = np.unique(np.concatenate([unpack_keys(k) for k in parts["keys"]]), return_inverse=True)
+    keys = keys.astype(np.uint64)
+    keys *= words
+    keys += np.concatenate([unpack(a) for a in parts["after"]])
     order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
+    keys, counts = keys[order], np.concatenate([np.frombuffer(c, np.uint32) for c in parts["counts"]])[order]
+    del order
     first = np.flatnonzero(np.diff(keys, prepend=keys[:1] + np.uint64(1)))
     keys = keys[first]
     counts = np.add.reduceat(counts, first, dtype=np.int64) if len(first) else np.empty(0, np.int64)
@@ -313,7 +317,7 @@ def build_trie(texts: DataFrame, folder: str) -> Trie:
                     triples, counts = np.unique(own[longer] * trie.words + words[first[longer] + 2], return_counts=True)
                     keys = scattered(pairs)[triples // trie.words]
                     order = np.argsort(keys)
-                    yield counted("triples", keys[order], counts[order], shard_starts(shards), (triples % trie.words)[order])
+                    yield counted("triples", keys[order], counts[order], shard_starts(TRIPLE_SHARDS * shards), (triples % trie.words)[order])
 
     def write_shard(parts: pd.DataFrame) -> pd.DataFrame:
         write = {"pairs": write_pairs, "triples": write_triples}[parts.level.iloc[0]]
@@ -321,7 +325,7 @@ def build_trie(texts: DataFrame, folder: str) -> Trie:
 
     # A shard without any pair or triple still gets its level: an empty part for each.
     empty = only.sparkSession.createDataFrame([("pairs", s, b"", b"", b"") for s, n in enumerate(sizes) if n]
-                                              + [("triples", s, b"", b"", b"") for s in range(shards)], schema)
+                                              + [("triples", s, b"", b"", b"") for s in range(TRIPLE_SHARDS * shards)], schema)
     only.mapInPandas(count_chains, schema).union(empty).groupBy("level", "shard").applyInPandas(write_shard, "shard int").collect()
     return Trie(folder, sizes, total)
 
