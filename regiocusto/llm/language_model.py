@@ -46,8 +46,6 @@ TRIPLE_SHARDS = 2
 MAPPED_FILES = 64
 # White space ends words, so no word is equal to the end mark.
 END = b" "
-# An odd number near 2^64 over the golden ratio: multiples of it spread evenly over all 64-bit numbers.
-SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def token_batches(texts, most: int = TEXT_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -204,12 +202,13 @@ class Trie:
     def after_pairs(self, first: np.ndarray, second: np.ndarray, third: np.ndarray, shorter: np.ndarray) -> np.ndarray:
         """Log10 probability of ``third`` after two words, given ``shorter``, that after the second word alone."""
         found, at = shorter.copy(), np.flatnonzero((first >= 0) & (second >= 0))
-        pairs = scattered(first[at] * self.words + second[at])
+        pairs = scattered(first[at], second[at], self.words)
         order = np.argsort(pairs)
         at, pairs = at[order], pairs[order]
-        for s, part in self._by_shard(pairs, shard_starts(TRIPLE_SHARDS * (len(self.base) - 1))):
+        new = np.diff(pairs, prepend=pairs[:1] + np.uint64(1)) != 0
+        for s, part in self._by_shard(pairs, triple_starts(len(self.base) - 1, self.words)):
             level = self.shard("triples", s)
-            own = level["pair"].find(pairs[part])
+            own = level["pair"].find(pairs[part][new[part]])[np.cumsum(new[part]) - 1]
             here, own = at[part][own >= 0], own[own >= 0]
             p = 10 ** (shorter[here] + level["rest_book"][level["rest"][own]])
             ask = np.flatnonzero(third[here] >= 0)
@@ -219,9 +218,17 @@ class Trie:
         return found
 
 
-def scattered(pairs: np.ndarray) -> np.ndarray:
-    """Numbers of word pairs spread over all 64-bit numbers; different pairs stay different."""
-    return pairs.astype(np.uint64) * SPREAD
+def scattered(first: np.ndarray, second: np.ndarray, words: int) -> np.ndarray:
+    """A number for each word pair, below the square of ``words``.
+
+    Neither the pairs of one first word nor those of one second word lie together.
+    """
+    return ((first + second) % max(words, 1) * words + second).astype(np.uint64)
+
+
+def triple_starts(shards: int, words: int) -> np.ndarray:
+    """First pair of each shard of triples."""
+    return (np.arange(shards * TRIPLE_SHARDS) * words // (shards * TRIPLE_SHARDS) * words).astype(np.uint64)
 
 
 def shard_starts(shards: int) -> np.ndarray:
@@ -315,9 +322,10 @@ def build_trie(texts: DataFrame, folder: str) -> Trie:
                 longer = inner[first + 1]
                 if longer.any():
                     triples, counts = np.unique(own[longer] * trie.words + words[first[longer] + 2], return_counts=True)
-                    keys = scattered(pairs)[triples // trie.words]
+                    pair = pairs.astype(np.int64)[triples // trie.words]
+                    keys = scattered(pair // trie.words, pair % trie.words, trie.words)
                     order = np.argsort(keys)
-                    yield counted("triples", keys[order], counts[order], shard_starts(TRIPLE_SHARDS * shards), (triples % trie.words)[order])
+                    yield counted("triples", keys[order], counts[order], triple_starts(shards, trie.words), (triples % trie.words)[order])
 
     def write_shard(parts: pd.DataFrame) -> pd.DataFrame:
         write = {"pairs": write_pairs, "triples": write_triples}[parts.level.iloc[0]]
@@ -353,7 +361,12 @@ def text_score(text: Column, trie: Trie) -> Column:
                 before[starts] = -1
                 earlier = np.concatenate(([-1], before[:-1]))
                 earlier[starts] = -1
-                full = model.after_pairs(earlier, before, words, model.following(before, words, single[tokens]))
+                # Many pairs repeat within a batch: each is searched once, by any of its places.
+                pairs, same = np.unique((before + 1) * (model.words + 1) + words + 1, return_inverse=True)
+                place = np.empty(len(pairs), np.int64)
+                place[same] = np.arange(len(same))
+                shorter = model.following(before[place], words[place], single[tokens[place]])[same]
+                full = model.after_pairs(earlier, before, words, shorter)
                 out.append(np.stack([lengths, np.add.reduceat((counts > 0)[tokens], starts, dtype=np.int64),
                                      np.add.reduceat(np.log10(single)[tokens], starts), np.add.reduceat(full, starts)]))
             n, hit, base, own = np.concatenate(out, axis=1)
