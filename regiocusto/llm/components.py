@@ -21,6 +21,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     them back, so no neighbourhood is gathered in one place; the number of
     rounds grows with the logarithm of the longest chain.  Each round is
     written to the checkpoint folder, so a lost executor costs one round.
+    Both sides of every join grow with the links, so the joins merge sorted
+    partitions; a broadcast would pass one side whole through the driver.
     """
     edges = materialize(links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
                         .distinct())
@@ -32,8 +34,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = state
         both = edges.union(edges.select("root", "node"))
         least = both.groupBy("node").agg(F.least("node", F.min("root")).alias("low"))
-        large = both.join(least, "node").where("root > node").select(F.col("root").alias("node"), F.col("low").alias("root"))
+        large = both.join(least.hint("merge"), "node").where("root > node").select(F.col("root").alias("node"), F.col("low").alias("root"))
         large = large.distinct()
         least = large.groupBy("node").agg(F.min("root").alias("low"))
-        below = large.join(least, "node").where("root <> low").select(F.col("root").alias("node"), F.col("low").alias("root"))
+        below = large.join(least.hint("merge"), "node").where("root <> low").select(F.col("root").alias("node"), F.col("low").alias("root"))
         edges = materialize(below.union(least).distinct())

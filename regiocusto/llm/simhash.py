@@ -6,6 +6,9 @@ bits.  Candidate pairs come from a covering family of bit masks: whichever
 bits two fingerprints within the radius differ in, at least one mask leaves
 all of them out, so the pair meets in that mask's table.  No linked pair can
 be missed.
+
+Every table of fingerprints grows with the corpus.  They are joined by merging
+sorted partitions, since a broadcast would pass one whole through the driver.
 """
 
 from __future__ import annotations
@@ -113,7 +116,7 @@ def near_links(marks: DataFrame, max_bits: int = MAX_BITS, crowd: int = CROWD) -
             out.append([{"a": int(r), "b": int(m)} for r, m in zip(root, members, strict=True) if r != m])
         return pd.Series(out)
 
-    shared = keyed.join(buckets.where("n > 2").select("mask", "key", "n"), ["mask", "key"])
+    shared = keyed.join(buckets.where("n > 2").select("mask", "key", "n").hint("merge"), ["mask", "key"])
     grouped = shared.where(F.col("n") <= crowd).groupBy("mask", "key").agg(F.collect_list("mark").alias("members"))
     forests = grouped.select(F.inline(spanning_forest("members")))
 
@@ -121,7 +124,7 @@ def near_links(marks: DataFrame, max_bits: int = MAX_BITS, crowd: int = CROWD) -
     around = shared.where(F.col("n") > crowd).select("mark").distinct().select(
         "mark", F.explode(F.transform(F.array(*map(F.lit, half)), lambda m: F.col("mark").bitwiseXOR(m))).alias("centre"))
     lowest = around.groupBy("centre").agg(F.min("mark").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    balls = around.join(lowest, "centre").where("a <> mark").select("a", F.col("mark").alias("b"))
+    balls = around.join(lowest.hint("merge"), "centre").where("a <> mark").select("a", F.col("mark").alias("b"))
     return pairs.union(forests).union(balls).distinct()
 
 
@@ -129,7 +132,7 @@ def near_duplicate_groups(marks: DataFrame, max_bits: int = MAX_BITS) -> DataFra
     """Map every fingerprint in ``mark`` to the root of its group, as (mark, root)."""
     distinct = marks.select("mark").distinct()
     roots = connected_components(near_links(distinct, max_bits)).withColumnRenamed("node", "mark")
-    return distinct.join(roots, "mark", "left").select("mark", F.coalesce("root", "mark").alias("root"))
+    return distinct.join(roots.hint("merge"), "mark", "left").select("mark", F.coalesce("root", "mark").alias("root"))
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
@@ -142,10 +145,10 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX
     ship_package(docs.sparkSession)
     marks = materialize(docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("mark")))
     first = marks.groupBy("mark").agg(F.min("doc_id").alias("doc_id"))
-    groups = materialize(near_duplicate_groups(first, max_bits).join(first, "mark"))
+    groups = materialize(near_duplicate_groups(first, max_bits).join(first.hint("merge"), "mark"))
     lowest = groups.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    named = groups.join(lowest, "root").select("mark", "component_id")
-    return marks.join(named, "mark").select(
+    named = groups.join(lowest.hint("merge"), "root").select("mark", "component_id")
+    return marks.join(named.hint("merge"), "mark").select(
         "doc_id", F.lower(F.lpad(F.hex("mark"), 16, "0")).alias("fingerprint"), "component_id")
 
 
@@ -159,8 +162,8 @@ def keep_one_of_each_group(docs: DataFrame, shingle: int = SHINGLE, max_bits: in
     row = [F.coalesce("doc_id", F.lit(-(1 << 63))).alias("id"), F.xxhash64("text").alias("key")]
     marks = materialize(docs.select(*row, fingerprint(F.col("text"), shingle).alias("mark")))
     first = marks.groupBy("mark").agg(F.min(F.struct("id", "key")).alias("first"))
-    stay = near_duplicate_groups(first, max_bits).join(first, "mark").groupBy("root").agg(F.min("first").alias("first"))
-    kept = docs.select(F.struct("*").alias("doc"), *row).join(stay.select("first.id", "first.key"), ["id", "key"], "semi")
+    stay = near_duplicate_groups(first, max_bits).join(first.hint("merge"), "mark").groupBy("root").agg(F.min("first").alias("first"))
+    kept = docs.select(F.struct("*").alias("doc"), *row).join(stay.select("first.id", "first.key").hint("merge"), ["id", "key"], "semi")
     return kept.dropDuplicates(["id", "key"]).select("doc.*")
 
 

@@ -89,3 +89,13 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == twice.columns
     assert sorted(r.doc_id for r in kept.collect()) == [1, 4, 6, 8, 9]
     assert keep_one_of_each_group(docs.limit(0)).count() == 0
+
+
+def test_no_table_passes_through_the_driver(spark):
+    """Also where every table is small enough for a broadcast."""
+    rng = random.Random(3)
+    marks = [rng.getrandbits(63) for _ in range(40)]
+    links = near_links(spark.createDataFrame([(m ^ (1 << i % 3),) for m in marks for i in range(3)], "mark long"), crowd=2)
+    for table in (links, keep_one_of_each_group(documents(spark, [prose(i % 30, 20) for i in range(40)]))):
+        assert table.collect()
+        assert "Broadcast" not in table._jdf.queryExecution().executedPlan().toString()
