@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regiocusto.session import scratch_dir
 from regiocusto.streaming import attempts_monitor, survey_load
+from regiocusto.tables import stream_path
 
 
 def survey_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +27,7 @@ def survey_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def attempts_stream_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly attempt counts and success rate per run from the streaming monitor."""
     work = scratch_dir(spark, f"attempts-monitor-{uuid.uuid4().hex}")
-    q = attempts_monitor.start_attempts_monitor(spark, data_dir, work, glob="attempts.parquet")
+    q = attempts_monitor.start_attempts_monitor(spark, stream_path(data_dir, "attempts"), work)
     q.awaitTermination()
     return attempts_monitor.read_result(spark, work)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from regiocusto.plans import fuel, streams
@@ -112,3 +113,12 @@ def test_bounded_monitor_emits_final_hours(spark, sf_dir, duck, tmp_path):
     # The first delivery is in time order, so no row is late; every emitted hour is final and exact.
     assert emitted and set(emitted) <= set(expected)
     assert len(emitted) == len(set(emitted))
+
+
+@pytest.mark.parametrize("job,table", [
+    (streams.attempts_stream_monitor, "attempts"),
+], ids=lambda x: x if isinstance(x, str) else "")
+def test_streams_read_tables_of_several_files(spark, small_dir, tmp_path, job, table):
+    spark.read.parquet(f"{small_dir}/{table}.parquet").repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
+    got = spark_rows(job(spark, str(tmp_path)))
+    assert got and Counter(got) == Counter(spark_rows(job(spark, small_dir)))
