@@ -48,6 +48,6 @@ def sliding_30d_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thirty-day sliding repayment metrics maintained by the repayments stream."""
     from regiocusto.streaming import repayment_metrics
     work = scratch_dir(spark, f"repayment-metrics-{uuid.uuid4().hex}")
-    q = repayment_metrics.start_repayment_metrics(spark, data_dir, work, glob="repayments.parquet")
+    q = repayment_metrics.start_repayment_metrics(spark, stream_path(data_dir, "repayments"), work)
     q.awaitTermination()
     return repayment_metrics.read_metrics(spark, work)
