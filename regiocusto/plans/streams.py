@@ -19,7 +19,7 @@ from regiocusto.tables import stream_path
 def survey_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary survey table built by the incremental streaming load."""
     work = scratch_dir(spark, f"survey-load-{uuid.uuid4().hex}")
-    q = survey_load.start_survey_load(spark, data_dir, work, glob="survey_cells.parquet")
+    q = survey_load.start_survey_load(spark, stream_path(data_dir, "survey_cells"), work)
     q.awaitTermination()
     return survey_load.read_target(spark, work)
 

@@ -118,6 +118,7 @@ def test_bounded_monitor_emits_final_hours(spark, sf_dir, duck, tmp_path):
 @pytest.mark.parametrize("job,table", [
     (streams.attempts_stream_monitor, "attempts"),
     (streams.sliding_30d_metrics_stream, "repayments"),
+    (streams.survey_incremental_load, "survey_cells"),
 ], ids=lambda x: x if isinstance(x, str) else "")
 def test_streams_read_tables_of_several_files(spark, small_dir, tmp_path, job, table):
     spark.read.parquet(f"{small_dir}/{table}.parquet").repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
