@@ -70,3 +70,17 @@ def test_pivot_fails_when_one_file_repeats_a_city(spark):
     ok = ops.pivot_year_city(long.where(F.col("valor_cesta_basica") > 1.5), ["B", "A"])
     assert ok.columns == ["ano", "arquivo_origem", "A", "B"]
     assert [tuple(r) for r in ok.collect()] == [(2020, "f", 2.0, None), (2020, "g", 4.0, None), (2021, "h", None, 3.0)]
+
+
+def test_files_of_one_name_have_a_row_each(spark, tmp_path):
+    """Made-up workbooks of the same name in two folders."""
+    name = "cesta_basica_dieese_2020_012020_122020.xls"
+    _grid(spark, [(f"{d}/{name}", "S", 1, ["01-2020"] + [str(v)] * 12) for d, v in (("a", 100), ("b", 200))]).write.parquet(
+        str(tmp_path / "basket_cells.parquet"))
+    spark.createDataFrame([(1, "Natal", "RN"), (2, "Belém", "PA")], "position int, city string, uf string").write.parquet(
+        str(tmp_path / "basket_labels.parquet"))
+    rows = basket.pivot_year_city(spark, str(tmp_path))
+    assert rows.columns == ["ano", "arquivo_origem", "Belém", "Natal"]
+    assert [tuple(r) for r in rows.collect()] == [(2020, name, 100.0, 100.0), (2020, name, 200.0, 200.0)]
+    written = basket.write_basket_report(spark, str(tmp_path), str(tmp_path / "out"))
+    assert spark.read.parquet(written["pivot"]).count() == 2
