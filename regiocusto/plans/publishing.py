@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from regiocusto import tables
 from regiocusto.operators import basket as basket_ops
 from regiocusto.plans import basket, collection, macro, web
-from regiocusto.session import scratch_dir
+from regiocusto.session import materialize, scratch_dir
 from regiocusto.sinks.outputs import write_report_bundle, write_run_log
 from regiocusto.sinks.snapshots import read_snapshot, write_snapshot
 
@@ -49,8 +49,8 @@ def publish(bundle: str, name: str, table: DataFrame, write: Callable[[DataFrame
 def publish_outputs(spark: SparkSession, data_dir: str, out_dir: str, run_time: dt.datetime | None = None) -> DataFrame:
     """Write all published tables under ``out_dir`` and report each as it reads back.
 
-    The long basket table is written first, and the other tables of its report
-    are computed from the written copy.
+    The long basket table is computed once, and all tables of its report come
+    from that copy.
     """
     run_time = run_time or dt.datetime.now()
 
@@ -61,8 +61,8 @@ def publish_outputs(spark: SparkSession, data_dir: str, out_dir: str, run_time:
         return publish("indicadores", name, table, lambda df: write_snapshot(df, f"{out_dir}/indicadores", name, run_time),
                        lambda path: read_snapshot(spark, path, table.schema))
 
-    report = [sheet("dados_historicos", basket.basket_long(spark, data_dir, run_time))]
-    long = spark.read.parquet(f"{out_dir}/cesta/dados_historicos")
+    long = materialize(basket.basket_long(spark, data_dir, run_time, paths=True))
+    report = [sheet("dados_historicos", long.drop("caminho"))]
     cities = [r[0] for r in tables.load(spark, data_dir, "basket_labels").select("city").distinct().collect()]
     report += [sheet("tabela_dinamica", basket_ops.pivot_year_city(long, cities)),
                sheet("estatisticas_por_ano", basket_ops.yearly_stats(long)),
