@@ -2,7 +2,8 @@
 
 Toxic documents go; of each group of near duplicates one document stays;
 documents that contain a benchmark item go; the sources are mixed to their
-target weights; and the rest is dealt to shards in shuffled order.  Every
+target weights; and the rest is dealt to shards that each keep this mix from
+their first document on, shuffled within short stretches.  Every
 stage is written as Parquet before the next one reads it, so a failure costs
 one stage at most.
 """
@@ -18,6 +19,10 @@ from regiocusto.session import scratch_dir
 from regiocusto.tables import load
 
 
+# Carries the mix from one stage to the next.
+PLACE = "mix_position"
+
+
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that a model of the labelled documents finds toxic."""
     return toxicity.drop_toxic(docs, load(spark, data_dir, "labels"))
@@ -35,12 +40,12 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Interleave all sources by their target weights; every document stays."""
-    return mixing.mixed_documents(docs)
+    return mixing.mixed_documents(docs, position=PLACE)
 
 
 def sharded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add each document's shard and its slot there."""
-    return sharding.shard_documents(docs)
+    """Add each document's shard and its slot there, in the order of the mix."""
+    return sharding.shard_documents(docs, order=PLACE).drop(PLACE)
 
 
 STAGES = [

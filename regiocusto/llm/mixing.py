@@ -122,13 +122,17 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
         F.coalesce(number < F.col("quota"), F.lit(False)).alias("in_mix")).alias("mix"))
 
 
-def mixed_documents(docs: DataFrame, weights: dict[str | None, float] | None = None) -> DataFrame:
+def mixed_documents(docs: DataFrame, weights: dict[str | None, float] | None = None, position: str | None = None) -> DataFrame:
     """All documents, all columns kept, sorted by their position in the mix; those without a weight come last.
 
     Each partition, and so each written file, is one stretch of the schedule.
+    ``position`` names a column for the position, so that later steps can keep
+    the mix; an existing column of that name is replaced.
     """
+    docs = docs.drop(position) if position else docs
     place = F.col("mix.position").asc_nulls_last()
-    return mix_sources(docs, weights).repartitionByRange(place).sortWithinPartitions(place).select("doc.*")
+    return mix_sources(docs, weights).repartitionByRange(place).sortWithinPartitions(place).select(
+        "doc.*", *[F.col("mix.position").alias(position)] * bool(position))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

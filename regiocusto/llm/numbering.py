@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def number_rows(rows: DataFrame, name: str, order: list[Column], within: list[Column] | None = None) -> DataFrame:
+def number_rows(rows: DataFrame, name: str, order: list[Column], within: list[Column] | None = None,
+                group: Column | None = None) -> DataFrame:
     """Add the column ``name``: row numbers from 0, gapless over all rows or within each key.
 
     The numbers follow from the values of ``order`` alone, not from how the
@@ -18,12 +19,16 @@ def number_rows(rows: DataFrame, name: str, order: list[Column], within: list[Co
     group, so neither a group nor the list of groups is ever large, and a key
     that holds most of the table is numbered by many tasks.  The columns of ``rows`` may have
     any names but ``name``.
+
+    With ``group``, a whole number, rows are dealt to groups by it and numbered
+    in the order of the groups, then by ``order``.
     """
-    groups = max(1, isqrt(rows.count()))
+    if group is None:
+        group = F.pmod(F.xxhash64(*order), F.lit(max(1, isqrt(rows.count()))))
     keys = [F.coalesce(F.concat(F.lit("="), c.cast("string")), F.lit("")) for c in within or []]
     dealt = rows.select(F.struct("*").alias("row"), F.struct(*order).alias("by"),
                         F.struct(F.lit(0), *keys).alias("key"),
-                        F.pmod(F.xxhash64(*order), F.lit(groups)).alias("group"))
+                        group.alias("group"))
     sizes = dealt.groupBy("key", "group").count()
     before = sizes.select("key", "group", F.coalesce(F.sum("count").over(
         Window.partitionBy("key").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))

@@ -9,6 +9,8 @@ which row lies in a given slot, without a look at the data.
 
 from __future__ import annotations
 
+from math import isqrt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from regiocusto.tables import load
 SHARDS = 24
 ROUNDS = 4
 WALKS = 96
+# A given order is shuffled within stretches of so many slots of every shard.
+STRETCH = 16
 
 
 def _network(number: Column, rows: int, seed: int, inverse: bool) -> Column:
@@ -56,7 +60,10 @@ def permuted(number: Column, rows: int, seed: int = 0, inverse: bool = False) ->
 
 def shard_and_slot(number: Column, rows: int, shards: int = SHARDS, seed: int = 0) -> Column:
     """A struct of the row's ``shard`` (int) and ``slot`` (long)."""
-    place = permuted(number, rows, seed)
+    return _dealt(permuted(number, rows, seed), shards)
+
+
+def _dealt(place: Column, shards: int) -> Column:
     return F.transform(F.array(place), lambda p: F.struct(
         (p % shards).cast("int").alias("shard"), F.floor(p / shards).alias("slot")))[0]
 
@@ -66,18 +73,38 @@ def row_at(shard: Column, slot: Column, rows: int, shards: int = SHARDS, seed: i
     return permuted(slot * shards + shard, rows, seed, inverse=True)
 
 
-def shard_documents(docs: DataFrame, shards: int = SHARDS, seed: int = 0) -> DataFrame:
+def shuffled_within(number: Column, rows: int, stretch: int, seed: int = 0) -> Column:
+    """The place of each row number when every ``stretch`` rows are shuffled among themselves, as is the rest at the end."""
+    inside, rest = number % stretch, rows % stretch
+    place = permuted(inside, stretch, seed)
+    if rest:
+        place = F.when(number >= rows - rest, permuted(F.least(inside, F.lit(rest - 1)), rest, seed)).otherwise(place)
+    return number - inside + place
+
+
+def shard_documents(docs: DataFrame, shards: int = SHARDS, seed: int = 0, order: str | None = None) -> DataFrame:
     """Add ``shard`` and ``slot`` to the documents; existing columns of these names are replaced.
 
     Shards differ in size by one row at most, and slots run from 0 without a
     gap.  Rows are numbered by id and text, so the result does not depend on
     how the table is stored; fully repeated rows each get a slot.
+
+    ``order`` names a column of distinct whole numbers from 0, such as the
+    position in a mix.  The shards then follow that order and are shuffled only
+    within short stretches of it, so that each has the same mix at any point.
+    Rows without a number come last.
     """
     plain = docs.drop("shard", "slot")
     rows = plain.count()
-    numbered = number_rows(plain.select(F.struct("*").alias("doc")), "number",
-                           [F.col("doc.doc_id"), F.xxhash64("doc.text")])
-    return numbered.select("doc.*", F.inline(F.array(shard_and_slot(F.col("number"), rows, shards, seed))))
+    packed, by, number = plain.select(F.struct("*").alias("doc")), [F.col("doc.doc_id"), F.xxhash64("doc.text")], F.col("number")
+    if order is None:
+        return number_rows(packed, "number", by).select("doc.*", F.inline(F.array(shard_and_slot(number, rows, shards, seed))))
+    # Ranges of about as many numbers as there are ranges.
+    width = isqrt(plain.agg(F.max(order)).first()[0] or 0) + 1
+    place = F.col("doc").getField(order)
+    ranges = F.coalesce(F.floor(place / width), width + 1 + F.pmod(F.xxhash64(*by), F.lit(width)))
+    numbered = number_rows(packed, "number", [place, *by], group=ranges)
+    return numbered.select("doc.*", F.inline(F.array(_dealt(shuffled_within(number, rows, shards * STRETCH, seed), shards))))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
