@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from regiocusto.plans import fuel
+from regiocusto.sources import grids
 from tests.compare import assert_same
 
 CASES = [
@@ -87,3 +88,25 @@ def test_one_pass_tables_equal_per_kind_tables(spark, request, folder):
         assert Counter(spark_rows(grids.select_kind(rows, kind))) == Counter(spark_rows(grids.survey_table(grid, kind)))
     expected = {r.file for k in ("resumo", "revendas") for r in grids.skipped_survey_files(grid, k).collect()}
     assert {r.file for r in skipped.collect()} == expected
+
+
+@pytest.mark.parametrize("job", [
+    fuel.approx_monthly_index,
+], ids=lambda job: job.__name__)
+def test_rows_are_not_gathered_by_file(spark, small_dir, job):
+    """One workbook may hold much of the grid, and would fill one task."""
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert "hashpartitioning(file" not in plan
+
+
+def test_more_files_than_a_broadcast_holds(spark):
+    rows = spark.createDataFrame([(f, i) for f in "ab" for i in range(4)], "file string, row_idx int")
+    heads = spark.createDataFrame([("a", 1), ("b", 2)], "file string, header_row_idx int")
+    found = [sorted((r.file, r.row_idx) for r in grids.with_positions(rows, heads, most).collect()) for most in (0, 2)]
+    assert found[0] == found[1] == [("a", 2), ("a", 3), ("b", 3)]
