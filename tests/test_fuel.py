@@ -93,6 +93,7 @@ def test_one_pass_tables_equal_per_kind_tables(spark, request, folder):
 @pytest.mark.parametrize("job", [
     fuel.approx_monthly_index,
     fuel.coverage_summary,
+    fuel.fuel_monthly_index,
 ], ids=lambda job: job.__name__)
 def test_rows_are_not_gathered_by_file(spark, small_dir, job):
     """One workbook may hold much of the grid, and would fill one task."""
