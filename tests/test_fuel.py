@@ -94,6 +94,7 @@ def test_one_pass_tables_equal_per_kind_tables(spark, request, folder):
     fuel.approx_monthly_index,
     fuel.coverage_summary,
     fuel.fuel_monthly_index,
+    fuel.fuel_price_yoy,
 ], ids=lambda job: job.__name__)
 def test_rows_are_not_gathered_by_file(spark, small_dir, job):
     """One workbook may hold much of the grid, and would fill one task."""
