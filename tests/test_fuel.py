@@ -96,6 +96,7 @@ def test_one_pass_tables_equal_per_kind_tables(spark, request, folder):
     fuel.fuel_monthly_index,
     fuel.fuel_price_yoy,
     fuel.regional_price_index,
+    fuel.survey_summary_ingest,
 ], ids=lambda job: job.__name__)
 def test_rows_are_not_gathered_by_file(spark, small_dir, job):
     """One workbook may hold much of the grid, and would fill one task."""
