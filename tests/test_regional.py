@@ -77,7 +77,7 @@ def test_features_use_only_earlier_figures(spark):
 
     watched = survey.mapInArrow(counted, survey.schema)
     got = {r.row_id: r for r in regional.loan_features(book, stress, watched, index, inflation).collect()}
-    assert read.value == survey.count()  # cities and states are averaged from one reading
+    assert read.value == survey.count()  # one reading serves both cities and states
     assert (got[1].gasolina_cidade, got[1].gasolina_uf, got[1].idhm_cidade, got[1].inflacao_12m, got[1].renda) == (5.0, 4.0, 0.7, 0.05, 1000.0)
     assert (got[2].gasolina_cidade, got[2].gasolina_uf, got[2].idhm_cidade, got[2].valor) == (None, 4.0, None, None)
     assert (got[3].gasolina_cidade, got[3].inflacao_12m, got[3].idhm_cidade) == (None, None, 0.7)
