@@ -132,7 +132,7 @@ def mixed_documents(docs: DataFrame, weights: dict[str | None, float] | None = N
     docs = docs.drop(position) if position else docs
     place = F.col("mix.position").asc_nulls_last()
     return mix_sources(docs, weights).repartitionByRange(place).sortWithinPartitions(place).select(
-        "doc.*", *[F.col("mix.position").alias(position)] * bool(position))
+        "doc.*", *([F.col("mix.position").alias(position)] if position else []))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
